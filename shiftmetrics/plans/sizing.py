@@ -1,0 +1,19 @@
+"""Join sizing: broadcast a side only when its size is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_bounded(df: DataFrame, row_bound: int, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when ``row_bound`` (a proven upper bound on its
+    rows, e.g. a count of the dimension tables it derives from) is at most
+    ``max_rows``. Otherwise return it unchanged, so the planner uses a shuffle
+    join and adaptive execution can split skewed partitions."""
+    return F.broadcast(df) if row_bound <= max_rows else df
+
+
+def dimension_rows(*tables: DataFrame) -> int:
+    """Total rows of small dimension tables: a bound for lookups derived from them."""
+    return sum(t.count() for t in tables)
