@@ -99,21 +99,21 @@ def weekday_name(d: Column | str, names: list[str] | None = None) -> Column:
     """Finnish weekday name of a date, ``Tuntematon`` when the date is NULL."""
     names = names or config.WEEKDAY_NAMES_FI
     arr = F.array(*[F.lit(n) for n in names])
-    return F.coalesce(F.element_at(arr, F.weekday(_col(d)) + 1), F.lit(config.UNKNOWN_DAY_NAME))
+    return F.coalesce(F.try_element_at(arr, F.weekday(_col(d)) + 1), F.lit(config.UNKNOWN_DAY_NAME))
 
 
 def month_name(month: Column | str, names: list[str] | None = None) -> Column:
     """Finnish month name for a month number 1..12."""
     names = names or config.MONTH_NAMES_FI
     arr = F.array(*[F.lit(n) for n in names])
-    return F.element_at(arr, _col(month))
+    return F.try_element_at(arr, _col(month))
 
 
 def weekday_short(idx: Column | str, names: list[str] | None = None) -> Column:
     """Finnish weekday abbreviation for a Monday-based index 0..6."""
     names = names or config.WEEKDAY_SHORT_FI
     arr = F.array(*[F.lit(n) for n in names])
-    return F.element_at(arr, _col(idx) + 1)
+    return F.try_element_at(arr, _col(idx) + 1)
 
 
 def iso_text(d: Column | str) -> Column:

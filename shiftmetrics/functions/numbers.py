@@ -42,6 +42,17 @@ def numeral_value(c: Column | str) -> Column:
     return F.when(text.rlike(NUMERAL_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
+def snap(x: Column | str) -> Column:
+    """A mean snapped to 9 decimals before it is rounded or compared.
+
+    Floating-point sums depend on the order rows arrive in, which Spark does
+    not fix; the noise is far below 1e-9, so snapping makes a mean that is
+    exactly on a rounding tie (8.875) or on a target (5.0) come out the same in
+    every run and every engine.
+    """
+    return F.round(_col(x), 9)
+
+
 def normalize_zero(x: Column) -> Column:
     """Replace negative zero with zero, leaving every other value unchanged."""
     return F.when(x == 0, F.lit(0.0)).otherwise(x)

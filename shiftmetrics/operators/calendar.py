@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shiftmetrics.functions.dates import month_name, weekday_short
 from shiftmetrics.operators.daily import status_expr
+from shiftmetrics.operators.sql_parts import DAILY, MONTHS, SHORT_DAYS, UP_TO_MEASURED, status, with_ctes
 
 GRID_COLUMNS = ("team_id", "year", "month", "month_name", "week_row", "weekday_idx",
                 "weekday_short", "date", "day")
@@ -76,3 +77,44 @@ def calendar_status(daily: DataFrame, months: str = "first") -> DataFrame:
               .when(F.col("day_status").isNull(), F.lit("no_data"))
               .otherwise(F.col("day_status")))
     return joined.select(*CALENDAR_COLUMNS[:-1], status.alias("status"))
+
+
+# Reference SQL (DuckDB, over the raw tables) restating what the jobs return.
+def _grid_parts(months: str) -> list[str]:
+    if months == "first":
+        pick = "SELECT team_id, CAST(date_trunc('month', min(date)) AS DATE) AS month_start FROM daily GROUP BY team_id"
+    else:
+        pick = """
+  SELECT team_id, CAST(unnest(generate_series(CAST(f AS TIMESTAMP), CAST(l AS TIMESTAMP), INTERVAL 1 MONTH))
+                       AS DATE) AS month_start
+  FROM (SELECT team_id, date_trunc('month', min(date)) AS f, date_trunc('month', max(date)) AS l
+        FROM daily GROUP BY team_id)"""
+    return UP_TO_MEASURED + [DAILY, f"""
+months AS ({pick}),
+bounds AS (
+  SELECT team_id, month_start, month_start - CAST(isodow(month_start) - 1 AS INTEGER) AS gs,
+         last_day(month_start) + CAST(7 - isodow(last_day(month_start)) AS INTEGER) AS ge
+  FROM months
+),
+grid AS (
+  SELECT team_id, CAST(year(month_start) AS INTEGER) AS year, CAST(month(month_start) AS INTEGER) AS month,
+         {MONTHS}[month(month_start)] AS month_name,
+         CAST(pos // 7 AS INTEGER) AS week_row, CAST(pos % 7 AS INTEGER) AS weekday_idx,
+         {SHORT_DAYS}[pos % 7 + 1] AS weekday_short,
+         CASE WHEN month(gs + pos) = month(month_start) THEN gs + pos END AS date,
+         CAST(CASE WHEN month(gs + pos) = month(month_start) THEN day(gs + pos) ELSE 0 END AS INTEGER) AS day
+  FROM (SELECT *, CAST(unnest(range(0, ge - gs + 1)) AS INTEGER) AS pos FROM bounds)
+)"""]
+
+
+MONTH_GRID_SQL = with_ctes(_grid_parts("all"), f"SELECT {', '.join(GRID_COLUMNS)} FROM grid")
+
+_CALENDAR_SELECT = f"""
+SELECT g.team_id, g.year, g.month, g.week_row, g.weekday_idx, g.date, g.day,
+       d.total_incidents, d.day_shift_avg, d.night_shift_avg,
+       CASE WHEN g.date IS NULL THEN 'padding' WHEN d.date IS NULL THEN 'no_data'
+            ELSE {status('d.day_target_met', 'd.night_target_met')} END AS status
+FROM grid g LEFT JOIN daily d ON d.team_id = g.team_id AND d.date = g.date"""
+
+CALENDAR_STATUS_SQL = with_ctes(_grid_parts("first"), _CALENDAR_SELECT)
+CALENDAR_ALL_MONTHS_SQL = with_ctes(_grid_parts("all"), _CALENDAR_SELECT)

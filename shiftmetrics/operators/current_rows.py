@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftmetrics.operators.sql_parts import CURRENT, with_ctes
 from shiftmetrics.sources.tables import HOURLY_KEY, HOURLY_VERSION
 
 CURRENT_ROW_COLUMNS = (
@@ -71,3 +72,27 @@ def reupload_changes(raw: DataFrame) -> DataFrame:
     return (per_row.where(F.col("versions") > 1)
             .withColumn("changed",
                         ~F.col("first_incidents_text").eqNullSafe(F.col("current_incidents_text"))))
+
+
+# Reference SQL (DuckDB, over the raw tables) restating what the jobs return.
+CURRENT_HOURLY_ROWS_SQL = with_ctes([CURRENT], f"SELECT {', '.join(CURRENT_ROW_COLUMNS)} FROM cur")
+
+REUPLOAD_CHANGES_SQL = """
+WITH v AS (
+  SELECT DISTINCT team_id, source_file, source_row, row_id, loaded_at, incidents_text FROM hourly_counts
+),
+r AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY team_id, source_file, source_row ORDER BY loaded_at, row_id) AS a,
+    row_number() OVER (PARTITION BY team_id, source_file, source_row
+                       ORDER BY loaded_at DESC, row_id DESC) AS b,
+    count(*) OVER (PARTITION BY team_id, source_file, source_row) AS versions
+  FROM v
+)
+SELECT f.team_id, f.source_file, f.source_row, f.versions,
+       f.incidents_text AS first_incidents_text, l.incidents_text AS current_incidents_text,
+       f.incidents_text IS DISTINCT FROM l.incidents_text AS changed
+FROM r f JOIN r l
+  ON f.team_id = l.team_id AND f.source_file = l.source_file AND f.source_row = l.source_row AND l.b = 1
+WHERE f.a = 1 AND f.versions > 1
+"""

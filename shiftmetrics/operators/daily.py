@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from shiftmetrics import config
 from shiftmetrics.functions.bands import DAY, NIGHT
 from shiftmetrics.functions.dates import weekday_name
-from shiftmetrics.functions.numbers import fixed2, percent, round2
+from shiftmetrics.functions.numbers import fixed2, percent, round2, snap
 from shiftmetrics.operators.observations import resolve_group_dates
+from shiftmetrics.operators.sql_parts import DAILY, UP_TO_MEASURED, r1, r2, status, with_ctes
 
 DAILY_COLUMNS = ("team_id", "date", "day_name", "day", "total_incidents", "day_shift_avg",
                  "night_shift_avg", "day_target_met", "night_target_met")
@@ -58,7 +59,7 @@ def dated_partials(partials: DataFrame, default_date: _dt.date | None) -> DataFr
 
 
 def _mean(sum_col: str, n_col: str) -> Column:
-    return F.when(F.col(n_col) > 0, F.col(sum_col) / F.col(n_col)).otherwise(F.lit(0.0))
+    return F.when(F.col(n_col) > 0, snap(F.col(sum_col) / F.col(n_col))).otherwise(F.lit(0.0))
 
 
 def daily_full(dated: DataFrame) -> DataFrame:
@@ -213,3 +214,92 @@ def approx_daily_total_quantiles(daily: DataFrame, accuracy: int = 10000) -> Dat
             .agg(F.count(F.lit(1)).alias("days"), q.alias("q"))
             .select("year", "month", "days", F.col("q")[0].alias("p50"),
                     F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
+
+
+# Reference SQL (DuckDB, over the raw tables) restating what the jobs return.
+_DAILY_PARTS = UP_TO_MEASURED + [DAILY]
+
+DAILY_STATS_SQL = with_ctes(_DAILY_PARTS, f"SELECT {', '.join(DAILY_COLUMNS)} FROM daily")
+
+DAY_STATUS_SQL = with_ctes(_DAILY_PARTS, f"SELECT team_id, date, {status()} AS status FROM daily")
+
+STATUS_COUNTS_SQL = with_ctes(_DAILY_PARTS, f"""
+SELECT team_id, count(*) FILTER (WHERE s = 'both') AS both_days,
+       count(*) FILTER (WHERE s = 'one') AS one_days,
+       count(*) FILTER (WHERE s = 'neither') AS neither_days
+FROM (SELECT team_id, {status()} AS s FROM daily) GROUP BY team_id""")
+
+_ATTAIN = """
+SELECT {keys}, 'day' AS band, count(*) FILTER (WHERE day_target_met) AS days_met, count(*) AS total_days,
+       {pct_day} AS pct_met
+FROM daily GROUP BY {keys}
+UNION ALL
+SELECT {keys}, 'night', count(*) FILTER (WHERE night_target_met), count(*), {pct_night}
+FROM daily GROUP BY {keys}"""
+
+
+def _pct_sql(flag: str) -> str:
+    return r1(f"100.0::DOUBLE * count(*) FILTER (WHERE {flag}) / count(*)")
+
+
+def _attain_sql(keys: str) -> str:
+    return _ATTAIN.format(keys=keys, pct_day=_pct_sql("day_target_met"),
+                          pct_night=_pct_sql("night_target_met"))
+
+
+TARGET_ATTAINMENT_SQL = with_ctes(_DAILY_PARTS, _attain_sql("team_id"))
+
+MONTHLY_ATTAINMENT_SQL = with_ctes(
+    _DAILY_PARTS,
+    "SELECT team_id, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, band, days_met, "
+    "total_days, pct_met FROM (" + _attain_sql("team_id, year(date) AS year, month(date) AS month")
+    .replace("GROUP BY team_id, year(date) AS year, month(date) AS month",
+             "GROUP BY team_id, year(date), month(date)") + ")")
+
+DATE_SPAN_SQL = with_ctes(_DAILY_PARTS, """
+SELECT team_id, min(date) AS first_date, max(date) AS last_date,
+       CAST(year(min(date)) AS INTEGER) AS report_year, CAST(month(min(date)) AS INTEGER) AS report_month
+FROM daily GROUP BY team_id""")
+
+_EXTREME = """
+SELECT team_id, date, day, day_name, total_incidents FROM (
+  SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY total_incidents {direction}, date) AS k
+  FROM daily) WHERE k = 1"""
+
+BUSIEST_DAY_SQL = with_ctes(_DAILY_PARTS, _EXTREME.format(direction="DESC"))
+QUIETEST_DAY_SQL = with_ctes(_DAILY_PARTS, _EXTREME.format(direction="ASC"))
+
+DAILY_TREND_SQL = with_ctes(_DAILY_PARTS, """
+SELECT team_id, date, 'day' AS band, day_shift_avg AS value, dt AS target FROM daily
+UNION ALL
+SELECT team_id, date, 'night', night_shift_avg, nt FROM daily""")
+
+DAILY_REPORT_SQL = with_ctes(_DAILY_PARTS, """
+SELECT team_id, date, day_name, total_incidents,
+       printf('%.2f', day_shift_avg) || ' ' || CASE WHEN day_target_met THEN '✅' ELSE '❌' END AS day_result,
+       printf('%.2f', night_shift_avg) || ' ' || CASE WHEN night_target_met THEN '✅' ELSE '❌' END
+         AS night_result
+FROM daily""")
+
+MISSING_HOURS_SQL = with_ctes(_DAILY_PARTS + ["""
+seen AS (SELECT DISTINCT team_id, obs_date, CAST(floor(hour) AS INTEGER) AS h FROM obs
+         WHERE obs_date IS NOT NULL)"""], """
+SELECT d.team_id, d.date, CAST(count(*) FILTER (WHERE s.h IS NULL) AS INTEGER) AS missing_count,
+       coalesce(list(CAST(g.range AS INTEGER) ORDER BY g.range) FILTER (WHERE s.h IS NULL),
+                []::INTEGER[]) AS missing
+FROM daily d CROSS JOIN range(24) g
+LEFT JOIN seen s ON s.team_id = d.team_id AND s.obs_date = d.date AND s.h = g.range
+GROUP BY d.team_id, d.date""")
+
+MONTHLY_SCORECARD_SQL = with_ctes(UP_TO_MEASURED + [f"""
+m0 AS (
+  SELECT team_id, CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month,
+         coalesce(round(avg(CASE WHEN band = 'day' THEN ipw END), 9), 0) AS dm,
+         coalesce(round(avg(CASE WHEN band = 'night' THEN ipw END), 9), 0) AS nm,
+         max(day_target) AS dt, max(night_target) AS nt
+  FROM obs WHERE obs_date IS NOT NULL GROUP BY ALL
+)"""], f"""
+SELECT team_id, year, month, 'day' AS band, {r2('dm')} AS avg_per_worker, dt AS target,
+       dm >= dt AS target_met, {r2('round(dm - dt, 9)')} AS gap FROM m0
+UNION ALL
+SELECT team_id, year, month, 'night', {r2('nm')}, nt, nm >= nt, {r2('round(nm - nt, 9)')} FROM m0""")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from shiftmetrics import config
 from shiftmetrics.functions.bands import DAY, NIGHT, band_of, band_target, hour_label
-from shiftmetrics.functions.numbers import fixed2, percent, round2
+from shiftmetrics.functions.numbers import fixed2, percent, round2, snap
+from shiftmetrics.operators.sql_parts import HOURLY, UP_TO_MEASURED, r1, r2, with_ctes
 
 PROFILE_COLUMNS = ("hour", "hour_str", "avg_incidents", "worker_count",
                    "incidents_per_worker", "days_count")
@@ -25,7 +26,7 @@ def hourly_aggregate(measured: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per (team, *by, whole hour): unrounded mean incidents, staff, samples, targets."""
     whole = measured.where(F.col("hour") == F.floor("hour"))
     return (whole.groupBy("team_id", *by, F.col("hour").cast("int").alias("hour"))
-            .agg(F.avg("incidents").alias("mean_incidents"),
+            .agg(snap(F.avg("incidents")).alias("mean_incidents"),
                  F.max("workers").alias("worker_count"),
                  F.count(F.lit(1)).alias("days_count"),
                  F.max("day_target").alias("day_target"),
@@ -34,7 +35,7 @@ def hourly_aggregate(measured: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _ratio(agg: DataFrame):
     return F.when(F.col("worker_count") > 0,
-                  round2(F.col("mean_incidents") / F.col("worker_count")))
+                  round2(snap(F.col("mean_incidents") / F.col("worker_count"))))
 
 
 def hourly_profile(agg: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -107,7 +108,7 @@ def headcount_for_target(agg: DataFrame) -> DataFrame:
     """
     band = band_of("hour")
     target = band_target(band)
-    most = F.greatest(F.floor(F.col("mean_incidents") / target), F.lit(0)).cast("int")
+    most = F.greatest(F.floor(snap(F.col("mean_incidents") / target)), F.lit(0)).cast("int")
     return agg.select("team_id", "hour", band.alias("band"),
                       F.col("worker_count").cast("int").alias("worker_count"),
                       most.alias("max_workers"),
@@ -148,3 +149,58 @@ def hourly_series(agg: DataFrame, metrics: Sequence[str] | None = None) -> DataF
     return long.select("team_id", "hour", "hour_str", "metric", "value",
                        F.when(on_load, F.col("day_target")).alias("day_target"),
                        F.when(on_load, F.col("night_target")).alias("night_target"))
+
+
+# Reference SQL (DuckDB, over the raw tables) restating what the jobs return.
+_HOURLY_PARTS = UP_TO_MEASURED + [HOURLY]
+
+HOURLY_PROFILE_SQL = with_ctes(_HOURLY_PARTS, """
+SELECT team_id, hour, hour_str, avg_incidents, worker_count, incidents_per_worker, days_count
+FROM hourly""")
+
+QUEUE_HOURLY_PROFILE_SQL = with_ctes(UP_TO_MEASURED, f"""
+SELECT team_id, queue, hour, printf('%02d:00', hour) AS hour_str, {r2('m')} AS avg_incidents,
+       CAST(wc AS INTEGER) AS worker_count,
+       CASE WHEN wc > 0 THEN {r2('round(m / wc, 9)')} END AS incidents_per_worker, n AS days_count
+FROM (SELECT team_id, queue, CAST(hour AS INTEGER) AS hour, round(avg(incidents), 9) AS m,
+             max(workers) AS wc,
+             count(*) AS n
+      FROM obs0 WHERE hour = floor(hour) GROUP BY team_id, queue, CAST(hour AS INTEGER))""")
+
+PROBLEM_HOURS_SQL = with_ctes(_HOURLY_PARTS, """
+SELECT team_id, band, hour, hour_str, incidents_per_worker, target FROM problems""")
+
+RECOMMENDATIONS_SQL = with_ctes(_HOURLY_PARTS, """
+SELECT b.team_id, b.band, count(p.hour) AS problem_count,
+       coalesce(string_agg(p.hour_str || ' ' || printf('%.2f', p.incidents_per_worker), ', '
+                           ORDER BY p.hour), '') AS problem_list,
+       CASE WHEN count(p.hour) = 0 THEN 'none'
+            WHEN b.band = 'day' THEN 'reduce_or_reassign' ELSE 'add_staff' END AS action
+FROM (SELECT DISTINCT team_id FROM obs0) o
+CROSS JOIN (VALUES ('day'), ('night')) AS b0(band)
+CROSS JOIN LATERAL (SELECT o.team_id, b0.band) b
+LEFT JOIN problems p ON p.team_id = b.team_id AND p.band = b.band
+GROUP BY b.team_id, b.band""")
+
+HEADCOUNT_FOR_TARGET_SQL = with_ctes(_HOURLY_PARTS, """
+SELECT team_id, hour, band, worker_count, CAST(mw AS INTEGER) AS max_workers,
+       CAST(mw - worker_count AS INTEGER) AS change
+FROM (SELECT *, greatest(floor(round(m / CASE WHEN band = 'day' THEN dt ELSE nt END, 9)), 0) AS mw
+      FROM hourly)""")
+
+PROBLEM_HOUR_FREQUENCY_SQL = with_ctes(_HOURLY_PARTS, f"""
+SELECT CAST(g.range AS INTEGER) AS hour,
+       CASE WHEN g.range >= 7 AND g.range < 23 THEN 'day' ELSE 'night' END AS band,
+       coalesce(d.n, 0) AS teams_with_data, coalesce(p.n, 0) AS problem_teams,
+       CASE WHEN coalesce(d.n, 0) > 0 THEN {r1('100.0::DOUBLE * coalesce(p.n, 0) / d.n')} END AS problem_pct
+FROM range(24) g
+LEFT JOIN (SELECT hour, count(*) AS n FROM hourly GROUP BY hour) d ON d.hour = g.range
+LEFT JOIN (SELECT hour, count(*) AS n FROM problems GROUP BY hour) p ON p.hour = g.range""")
+
+HOURLY_SERIES_SQL = with_ctes(_HOURLY_PARTS, """
+SELECT team_id, hour, hour_str, 'avg_incidents' AS metric, avg_incidents AS value,
+       NULL::DOUBLE AS day_target, NULL::DOUBLE AS night_target FROM hourly
+UNION ALL
+SELECT team_id, hour, hour_str, 'incidents_per_worker', incidents_per_worker, dt, nt FROM hourly
+UNION ALL
+SELECT team_id, hour, hour_str, 'worker_count', CAST(worker_count AS DOUBLE), NULL, NULL FROM hourly""")

@@ -22,9 +22,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftmetrics import config
+from shiftmetrics.config import Targets
 from shiftmetrics.functions.bands import band_of
 from shiftmetrics.functions.dates import date_kind, iso_text, own_date, weekday_name
 from shiftmetrics.functions.numbers import numeral_value
+from shiftmetrics.operators.sql_parts import (
+    CURRENT, PARSED, UP_TO_MEASURED, WEEKDAYS, WS, with_ctes,
+)
 
 HOUR_NOT_NUMBER = "hour_not_number"
 HOUR_OUT_OF_RANGE = "hour_out_of_range"
@@ -61,21 +65,24 @@ def parse_rows(current: DataFrame) -> DataFrame:
             .withColumn("own_date", own_date("date_serial", "date_text")))
 
 
-def measure(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
+def measure(parsed: DataFrame, lookup: DataFrame, targets: Targets = Targets()) -> DataFrame:
     """Valid rows with staff on duty, load per worker, band and team targets.
 
     ``workers`` sums the head counts of the team's shifts covering
     ``floor(hour)``; a team without a roster has 0. ``incidents_per_worker``
-    is NULL when nobody is on duty. No default date is applied here.
+    is NULL when nobody is on duty. Teams absent from the lookup get the
+    default targets. No default date is applied here.
     """
     valid = parsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
     workers = F.coalesce(
-        F.element_at(F.col("workers_by_hour"), F.floor("hour").cast("int") + 1), F.lit(0))
+        F.try_element_at(F.col("workers_by_hour"), F.floor("hour").cast("int") + 1), F.lit(0))
     return (valid.join(lookup, "team_id", "left")
             .withColumn("workers", workers.cast("int"))
             .withColumn("incidents_per_worker",
                         F.when(F.col("workers") > 0, F.col("incidents") / F.col("workers")))
             .withColumn("band", band_of("hour"))
+            .withColumn("day_target", F.coalesce(F.col("day_target"), F.lit(targets.day)))
+            .withColumn("night_target", F.coalesce(F.col("night_target"), F.lit(targets.night)))
             .drop("workers_by_hour"))
 
 
@@ -206,3 +213,68 @@ def repeated_samples(measured: DataFrame, default_date: _dt.date | None) -> Data
     # NULL group per hour, so each (team, date, hour) stays one row.
     return (resolved.where(F.col("samples") >= 2)
             .select("team_id", F.col("date").alias("obs_date"), "hour", "samples", "total_incidents"))
+
+
+# Reference SQL (DuckDB, over the raw tables) restating what the jobs return.
+PREPARE_OBSERVATIONS_SQL = with_ctes(UP_TO_MEASURED, f"""
+SELECT row_id, team_id, source_file, source_row, hour, incidents, workers,
+       ipw AS incidents_per_worker, band, obs_date, strftime(obs_date, '%Y-%m-%d') AS date_str,
+       CASE WHEN has_date THEN coalesce({WEEKDAYS}[isodow(own_date)], 'Tuntematon')
+            ELSE 'Tuntematon' END AS day_name,
+       CAST(CASE WHEN has_date THEN day(own_date) ELSE 1 END AS INTEGER) AS day
+FROM obs""")
+
+REJECTED_ROWS_SQL = with_ctes([CURRENT, PARSED], """
+SELECT row_id, team_id, source_file, source_row, hour_text, incidents_text, reason
+FROM parsed WHERE reason IS NOT NULL""")
+
+VALIDATION_COUNTS_SQL = with_ctes([CURRENT, PARSED], """
+SELECT team_id, count(*) AS loaded_rows,
+       count(*) FILTER (WHERE reason IS NULL) AS valid_rows,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected_rows,
+       count(*) FILTER (WHERE reason IS NULL AND own_date IS NULL) AS undated_rows
+FROM parsed GROUP BY team_id""")
+
+FILE_COVERAGE_SQL = with_ctes([CURRENT, PARSED], """
+SELECT team_id, source_file, count(*) AS rows,
+       count(*) FILTER (WHERE reason IS NULL) AS valid_rows,
+       min(own_date) FILTER (WHERE reason IS NULL) AS first_date,
+       max(own_date) FILTER (WHERE reason IS NULL) AS last_date,
+       max(loaded_at) AS last_loaded_at
+FROM parsed GROUP BY team_id, source_file""")
+
+LATE_ARRIVALS_SQL = with_ctes([CURRENT, PARSED], """
+SELECT team_id, own_date AS obs_date, count(*) AS rows,
+       CAST(min(lag) AS INTEGER) AS min_lag_days, CAST(max(lag) AS INTEGER) AS max_lag_days,
+       count(*) FILTER (WHERE lag > 1) AS late_rows
+FROM (SELECT *, CAST(loaded_at AS DATE) - own_date AS lag FROM parsed
+      WHERE reason IS NULL AND own_date IS NOT NULL)
+GROUP BY team_id, own_date""")
+
+DATE_FORMAT_MIX_SQL = with_ctes([CURRENT], f"""
+SELECT team_id, kind, count(*) AS rows FROM (
+  SELECT team_id, CASE
+    WHEN date_serial IS NOT NULL THEN
+      CASE WHEN date_serial >= 1 AND date_serial < 2958466 THEN 'valid_serial' ELSE 'bad_serial' END
+    WHEN date_text IS NULL THEN 'missing'
+    WHEN regexp_full_match(trim(date_text, {WS}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         AND try_strptime(trim(date_text, {WS}), '%Y-%m-%d') IS NOT NULL THEN 'iso_date'
+    WHEN regexp_full_match(trim(date_text, {WS}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+         AND try_strptime(trim(date_text, {WS}), '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN 'iso_datetime'
+    WHEN regexp_full_match(trim(date_text, {WS}), '[0-9]{{1,2}}\\.[0-9]{{1,2}}\\.[0-9]{{4}}')
+         AND try_strptime(trim(date_text, {WS}), '%d.%m.%Y') IS NOT NULL THEN 'dotted'
+    WHEN regexp_full_match(trim(date_text, {WS}), '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+         AND try_strptime(trim(date_text, {WS}), '%m/%d/%Y') IS NOT NULL THEN 'slashed'
+    ELSE 'unparsed' END AS kind
+  FROM cur)
+GROUP BY team_id, kind""")
+
+UNCOVERED_HOURS_SQL = with_ctes(UP_TO_MEASURED, """
+SELECT team_id, CAST(floor(hour) AS INTEGER) AS hour, count(*) AS observations, sum(incidents) AS incidents
+FROM obs0 WHERE workers = 0 GROUP BY team_id, CAST(floor(hour) AS INTEGER)""")
+
+REPEATED_SAMPLES_SQL = with_ctes(UP_TO_MEASURED, """
+SELECT team_id, obs_date, CAST(floor(hour) AS INTEGER) AS hour, count(*) AS samples,
+       sum(incidents) AS total_incidents
+FROM obs WHERE obs_date IS NOT NULL
+GROUP BY team_id, obs_date, CAST(floor(hour) AS INTEGER) HAVING count(*) >= 2""")

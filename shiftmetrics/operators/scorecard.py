@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftmetrics.functions.bands import DAY, NIGHT
-from shiftmetrics.functions.numbers import percent, round2
+from shiftmetrics.functions.numbers import percent, round2, snap
+from shiftmetrics.operators.sql_parts import SCORECARD, UP_TO_MEASURED, r1, r2, with_ctes
 
 VERDICTS = ("both", "day_only", "night_only", "neither")
 
@@ -28,7 +29,7 @@ def band_rows(agg: DataFrame, keys: Sequence[str], day_mean: Column, night_mean:
     def row(band: str, mean: Column, target: str):
         return F.struct(F.lit(band).alias("band"), round2(mean).alias("avg_per_worker"),
                         F.col(target).alias("target"), (mean >= F.col(target)).alias("target_met"),
-                        round2(mean - F.col(target)).alias("gap"))
+                        round2(snap(mean - F.col(target))).alias("gap"))
 
     both = F.array(row(DAY, day_mean, "day_target"), row(NIGHT, night_mean, "night_target"))
     return agg.select(*keys, F.explode(both).alias("r")).select(*keys, "r.*")
@@ -40,8 +41,8 @@ def shift_scorecard(measured: DataFrame) -> DataFrame:
     The flag tests the unrounded mean; the mean and the gap are rounded last.
     """
     agg = (measured.groupBy("team_id")
-           .agg(F.avg(_band_ratio(DAY)).alias("day_mean"),
-                F.avg(_band_ratio(NIGHT)).alias("night_mean"),
+           .agg(snap(F.avg(_band_ratio(DAY))).alias("day_mean"),
+                snap(F.avg(_band_ratio(NIGHT))).alias("night_mean"),
                 F.max("day_target").alias("day_target"),
                 F.max("night_target").alias("night_target")))
     return band_rows(agg, ["team_id"], F.coalesce("day_mean", F.lit(0.0)),
@@ -82,7 +83,7 @@ def site_scorecard(measured: DataFrame) -> DataFrame:
     def for_band(b: str):
         return [F.count_distinct(F.when(F.col("band") == b, F.col("team_id"))).alias(f"{b}_teams"),
                 F.count_if(F.col("band") == b).alias(f"{b}_obs"),
-                F.avg(_band_ratio(b)).alias(f"{b}_mean")]
+                snap(F.avg(_band_ratio(b))).alias(f"{b}_mean")]
 
     agg = measured.groupBy("site").agg(*for_band(DAY), *for_band(NIGHT))
 
@@ -103,3 +104,25 @@ def approx_load_quantiles(measured: DataFrame, accuracy: int = 10000) -> DataFra
             .groupBy("team_id", "band")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("team_id", "band", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
+
+
+# Reference SQL (DuckDB, over the raw tables) restating what the jobs return.
+SHIFT_SCORECARD_SQL = with_ctes(UP_TO_MEASURED + [SCORECARD], "SELECT * FROM scorecard")
+
+OVERALL_VERDICT_SQL = with_ctes(UP_TO_MEASURED + [SCORECARD], "SELECT team_id, verdict FROM verdicts")
+
+VERDICT_DISTRIBUTION_SQL = with_ctes(UP_TO_MEASURED + [SCORECARD], f"""
+SELECT v.verdict, count(x.team_id) AS teams,
+       coalesce({r1('100.0::DOUBLE * count(x.team_id) / nullif((SELECT count(*) FROM verdicts), 0)')}, 0.0)
+         AS share_pct
+FROM (VALUES ('both'), ('day_only'), ('night_only'), ('neither')) AS v(verdict)
+LEFT JOIN verdicts x ON x.verdict = v.verdict
+GROUP BY v.verdict""")
+
+SITE_SCORECARD_SQL = with_ctes(UP_TO_MEASURED, f"""
+SELECT s.site, b.band, count(DISTINCT o.team_id) AS teams, count(o.row_id) AS observations,
+       {r2('coalesce(round(avg(o.ipw), 9), 0)')} AS avg_per_worker
+FROM (SELECT DISTINCT site FROM obs0) s
+CROSS JOIN (VALUES ('day'), ('night')) AS b(band)
+LEFT JOIN obs0 o ON o.site IS NOT DISTINCT FROM s.site AND o.band = b.band
+GROUP BY s.site, b.band""")

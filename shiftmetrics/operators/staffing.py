@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shiftmetrics.config import Targets
 from shiftmetrics.functions.bands import clock_hour, covers_hour
+from shiftmetrics.operators.sql_parts import STAFFING, with_ctes
 
 HOURS = range(24)
 
@@ -119,3 +120,25 @@ def roster_checks(rosters: DataFrame, teams: DataFrame) -> DataFrame:
               .when(F.col("copy_no") > 1, F.lit("repeated_shift")))
     return (checked.select("roster_id", "team_id", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+# Reference SQL (DuckDB, over the raw tables) restating what the jobs return.
+STAFFING_BY_HOUR_SQL = with_ctes([STAFFING], "SELECT team_id, hour, workers FROM staffing")
+
+ROSTER_CHECKS_SQL = with_ctes([STAFFING], """
+SELECT roster_id, team_id, reason FROM (
+  SELECT r.roster_id, r.team_id, CASE
+    WHEN t.team_id IS NULL THEN 'unknown_team'
+    WHEN r.headcount IS NULL THEN 'headcount_missing'
+    WHEN r.headcount = 0 THEN 'headcount_zero'
+    WHEN TRY_CAST(regexp_extract(trim(r.starts), '^([0-9]{1,2})', 1) AS INTEGER)
+       = TRY_CAST(regexp_extract(trim(r.ends), '^([0-9]{1,2})', 1) AS INTEGER) THEN 'all_day'
+    WHEN EXISTS (
+      SELECT 1 FROM shift_rosters q
+      WHERE q.roster_id < r.roster_id AND q.team_id = r.team_id
+        AND q.starts IS NOT DISTINCT FROM r.starts AND q.ends IS NOT DISTINCT FROM r.ends
+        AND q.headcount IS NOT DISTINCT FROM r.headcount
+        AND lower(trim(q.shift)) IS NOT DISTINCT FROM lower(trim(r.shift))) THEN 'repeated_shift'
+    END AS reason
+  FROM shift_rosters r LEFT JOIN teams t ON t.team_id = r.team_id)
+WHERE reason IS NOT NULL""")

@@ -57,7 +57,7 @@ class TeamAnalysis:
     @cached_property
     def measured(self) -> DataFrame:
         """Valid rows with workers, load per worker, band and targets (own dates)."""
-        return observations.measure(self.parsed, self.lookup)
+        return observations.measure(self.parsed, self.lookup, self.options.targets)
 
     @cached_property
     def observations(self) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftmetrics.operators.sql_parts import CURRENT, with_ctes
+
 PREVIEW_COLUMNS = ("source_file", "source_row", "date_text", "date_serial", "hour_text",
                    "incidents_text")
 
@@ -36,3 +38,25 @@ def preview_rows(current: DataFrame, n: int = 10) -> DataFrame:
             .withColumn("rn", F.row_number().over(order))
             .where(F.col("rn") <= n)
             .select("team_id", "rn", *PREVIEW_COLUMNS))
+
+
+# Reference SQL (DuckDB, over the raw tables) restating what the jobs return.
+# The count table's documented columns and their Spark type names, in order.
+HOURLY_COUNTS_SCHEMA = [
+    ("row_id", "bigint"), ("team_id", "bigint"), ("source_file", "string"), ("source_row", "int"),
+    ("date_text", "string"), ("date_serial", "double"), ("hour_text", "string"),
+    ("incidents_text", "string"), ("queue", "string"), ("note", "string"),
+    ("loaded_at", "timestamp_ntz"),
+]
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({i} AS INTEGER) AS position, '{name}' AS column_name, '{kind}' AS data_type, "
+    f"count(*) AS row_count, count({name}) AS non_null FROM hourly_counts"
+    for i, (name, kind) in enumerate(HOURLY_COUNTS_SCHEMA, start=1)
+) + "\n"
+
+PREVIEW_ROWS_SQL = with_ctes([CURRENT], """
+SELECT team_id, CAST(rn AS INTEGER) AS rn, source_file, source_row, date_text, date_serial, hour_text,
+       incidents_text
+FROM (SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY source_file, source_row) AS rn FROM cur)
+WHERE rn <= 10""")
