@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftmetrics.operators import calendar, current_rows, daily, hourly, observations, scorecard
 from shiftmetrics.operators import staffing
 from shiftmetrics.plans.analysis import TeamAnalysis
-from shiftmetrics.sources import profile
-from shiftmetrics.sources.tables import HOURLY_COUNTS, load_inputs, read_table
+from shiftmetrics.sources import profile, workbooks
+from shiftmetrics.sources.tables import HOURLY_COUNTS, WORKBOOK_FILES, load_inputs, read_table
 
 
 def _analysis(spark: SparkSession, folder: str, passthrough=()) -> TeamAnalysis:
@@ -250,3 +250,19 @@ def calendar_status(spark: SparkSession, folder: str) -> DataFrame:
 def calendar_all_months(spark: SparkSession, folder: str) -> DataFrame:
     """Status calendars for every month each team reported in."""
     return calendar.calendar_status(_analysis(spark, folder).daily, "all")
+
+
+# -- workbooks --------------------------------------------------------------
+
+def _decoded_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    return workbooks.decode_files(read_table(spark, folder, WORKBOOK_FILES))
+
+
+def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows decoded from every readable uploaded workbook."""
+    return workbooks.ingest_workbooks(_decoded_workbooks(spark, folder))
+
+
+def workbook_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded files that cannot be decoded, with the reason."""
+    return workbooks.workbook_errors(_decoded_workbooks(spark, folder))
