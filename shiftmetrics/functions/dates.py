@@ -9,7 +9,7 @@ on guessing day-first versus month-first from the first value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftmetrics import config
@@ -54,11 +54,48 @@ def _layout_date(text: Column, pattern: str, yg: int, mg: int, dg: int) -> Colum
 
 def text_to_date(c: Column | str) -> Column:
     """Date from typed text: the first layout of ``TEXT_DATE_LAYOUTS`` naming a
-    real date, else NULL (``2025-02-30``, ``tbd`` and ``45689`` give NULL)."""
+    real date, else NULL (``2025-02-30``, ``tbd`` and ``45689`` give NULL).
+
+    A single expression, convenient on small data; ``with_own_date`` computes
+    the same result in stages for row-level jobs.
+    """
     text = trimmed(c)
     return F.coalesce(*[_layout_date(text, p, y, m, d) for _, p, y, m, d in TEXT_DATE_LAYOUTS])
 
 
+def with_own_date(df: DataFrame, out: str = "own_date", date_serial: str = "date_serial",
+                  date_text: str = "date_text") -> DataFrame:
+    """Adds a row's own date column, computing each intermediate once per row.
+
+    The text is trimmed once, split once on the separators, and its layout is
+    classified once; one guarded ``make_date`` then builds the date. Staging
+    the work as separate columns keeps Spark from inlining (and so repeating)
+    the regular expressions in every branch.
+    """
+    t, parts, layout = "__date_t", "__date_parts", "__date_layout"
+    layout_expr = F.when(F.lit(False), F.lit(0))
+    for i, (_, pattern, _, _, _) in enumerate(TEXT_DATE_LAYOUTS):
+        layout_expr = layout_expr.when(F.col(t).rlike(pattern), F.lit(i))
+    staged = (df.withColumn(t, trimmed(date_text))
+              .withColumn(parts, F.split(F.col(t), r"[-./ :]"))
+              .withColumn(layout, layout_expr))
+
+    def pick(which: int) -> Column:
+        expr = F.when(F.lit(False), F.lit(0))
+        for i, layout_def in enumerate(TEXT_DATE_LAYOUTS):
+            group = layout_def[2 + which]
+            expr = expr.when(F.col(layout) == i,
+                             F.try_element_at(F.col(parts), F.lit(group)).cast("int"))
+        return expr
+
+    y, m, d = "__date_y", "__date_m", "__date_d"
+    staged = staged.withColumn(y, pick(0)).withColumn(m, pick(1)).withColumn(d, pick(2))
+    serial = F.col(date_serial)
+    value = F.when(serial.isNotNull(), serial_to_date(serial)).otherwise(
+        checked_date(F.col(y), F.col(m), F.col(d)))
+    return staged.withColumn(out, value).drop(t, parts, layout, y, m, d)
+
+
 def serial_in_range(serial: Column | str) -> Column:
     s = _col(serial)
     return (s >= F.lit(1.0)) & (s < F.lit(float(config.MAX_SERIAL_DAY + 1)))

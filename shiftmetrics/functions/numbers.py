@@ -6,7 +6,7 @@ code generation and never calls Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Whitespace removed from both ends of a typed value.
@@ -53,6 +53,14 @@ def snap(x: Column | str) -> Column:
     return F.round(_col(x), 9)
 
 
+def with_numeral(df: DataFrame, source: str, out: str) -> DataFrame:
+    """Adds ``numeral_value(source)`` as ``out``, trimming and casting once per row."""
+    t = f"__{out}_text"
+    value = F.col(t).try_cast("double")
+    finite = F.when(F.col(t).rlike(NUMERAL_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
+    return df.withColumn(t, trimmed(source)).withColumn(out, finite).drop(t)
+
+
 def normalize_zero(x: Column) -> Column:
     """Replace negative zero with zero, leaving every other value unchanged."""
     return F.when(x == 0, F.lit(0.0)).otherwise(x)

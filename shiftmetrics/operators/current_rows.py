@@ -6,7 +6,7 @@ arrive with new ``row_id``s and a later ``loaded_at`` under the same
 Every analysis works on the *current rows*: per sheet row, the version with
 the latest ``loaded_at``, ties going to the larger ``row_id``.
 
-Both jobs here are one aggregation keyed by the sheet row. The key is fine
+Both jobs here are keyed by the sheet row. The key is fine
 grained (a sheet row has a handful of versions at most), so the shuffle is
 evenly spread even when one team sends a large share of all rows, and the
 aggregation combines map-side before the exchange.
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftmetrics.operators.sql_parts import CURRENT, with_ctes
@@ -39,16 +39,19 @@ def current_rows(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     ``columns`` limits the carried columns (the key and version columns are
     always kept), so that wide free-text columns are pruned at the scan when a
     job does not need them. Values are copied unchanged, NULLs included.
+
+    A top-1 ``row_number`` per sheet row: Spark keeps only each task's latest
+    version of a key before the shuffle, then picks the overall latest.
     """
     wanted = list(raw.columns) if columns is None else list(columns)
     keep = list(dict.fromkeys(list(HOURLY_KEY) + list(HOURLY_VERSION) + wanted))
-    payload = [c for c in keep if c not in HOURLY_KEY]
-    latest = (raw.select(*keep)
-              .groupBy(*HOURLY_KEY)
-              .agg(F.max_by(F.struct(*payload), version_order()).alias("v")))
-    out = latest.select(*[F.col(c) for c in HOURLY_KEY], *[F.col("v")[c].alias(c) for c in payload])
-    order = [c for c in (list(raw.columns) if columns is None else keep)]
-    return out.select(*order)
+    latest_first = Window.partitionBy(*HOURLY_KEY).orderBy(
+        *[F.col(c).desc() for c in HOURLY_VERSION])
+    out = (raw.select(*keep)
+           .withColumn("__version_rank", F.row_number().over(latest_first))
+           .where(F.col("__version_rank") == 1)
+           .drop("__version_rank"))
+    return out.select(*(list(raw.columns) if columns is None else keep))
 
 
 def current_hourly_rows(raw: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from shiftmetrics import config
 from shiftmetrics.config import Targets
 from shiftmetrics.functions.bands import band_of
-from shiftmetrics.functions.dates import date_kind, iso_text, own_date, weekday_name
-from shiftmetrics.functions.numbers import numeral_value
+from shiftmetrics.functions.dates import date_kind, iso_text, weekday_name, with_own_date
+from shiftmetrics.functions.numbers import with_numeral
 from shiftmetrics.operators.sql_parts import (
     CURRENT, PARSED, UP_TO_MEASURED, WEEKDAYS, WS, with_ctes,
 )
@@ -53,16 +53,12 @@ def parse_rows(current: DataFrame) -> DataFrame:
     must be a finite numeral (negatives and fractions are valid). The first
     failing check names the reason; valid rows have a NULL reason.
     """
-    hour = numeral_value("hour_text")
-    incidents = numeral_value("incidents_text")
+    parsed = with_numeral(with_numeral(current, "hour_text", "hour"), "incidents_text", "incidents")
+    hour, incidents = F.col("hour"), F.col("incidents")
     reason = (F.when(hour.isNull(), F.lit(HOUR_NOT_NUMBER))
               .when((hour < 0) | (hour > 23), F.lit(HOUR_OUT_OF_RANGE))
               .when(incidents.isNull(), F.lit(COUNT_NOT_NUMBER)))
-    return (current
-            .withColumn("hour", hour)
-            .withColumn("incidents", incidents)
-            .withColumn("reject_reason", reason)
-            .withColumn("own_date", own_date("date_serial", "date_text")))
+    return with_own_date(parsed.withColumn("reject_reason", reason))
 
 
 def measure(parsed: DataFrame, lookup: DataFrame, targets: Targets = Targets()) -> DataFrame:

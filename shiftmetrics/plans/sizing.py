@@ -15,5 +15,10 @@ def broadcast_if_bounded(df: DataFrame, row_bound: int, max_rows: int) -> DataFr
 
 
 def dimension_rows(*tables: DataFrame) -> int:
-    """Total rows of small dimension tables: a bound for lookups derived from them."""
-    return sum(t.count() for t in tables)
+    """Total rows of small dimension tables (one counting job): a bound for
+    lookups derived from them."""
+    ones = [t.select(F.lit(1).alias("one")) for t in tables]
+    union = ones[0]
+    for other in ones[1:]:
+        union = union.unionAll(other)
+    return union.count()
