@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftmetrics.operators import calendar, current_rows, daily, hourly, observations, scorecard
 from shiftmetrics.operators import staffing
+from shiftmetrics.plans import incremental, storage
 from shiftmetrics.plans.analysis import TeamAnalysis
+from shiftmetrics.plans.incremental import HourlyState
 from shiftmetrics.sources import profile, workbooks
-from shiftmetrics.sources.tables import HOURLY_COUNTS, WORKBOOK_FILES, load_inputs, read_table
+from shiftmetrics.sources.tables import HOURLY_COUNTS, WORKBOOK_FILES, Inputs, load_inputs, read_table
+from shiftmetrics.streaming import hourly_stream
 
 
 def _analysis(spark: SparkSession, folder: str, passthrough=()) -> TeamAnalysis:
@@ -266,3 +269,48 @@ def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 def workbook_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Uploaded files that cannot be decoded, with the reason."""
     return workbooks.workbook_errors(_decoded_workbooks(spark, folder))
+
+
+# -- stored, incrementally maintained results --------------------------------
+
+def _hourly_state(spark: SparkSession, folder: str, job: str) -> tuple[HourlyState, Inputs]:
+    i = load_inputs(spark, folder)
+    root = storage.state_folder(spark, job, folder)
+    return HourlyState(spark, root, i.shift_rosters, i.teams), i
+
+
+def merge_hourly_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the count rows in loaded_at batches into a stored current-rows table."""
+    state, i = _hourly_state(spark, folder, "hourly_state")
+    incremental.run_in_batches(state, i.hourly_counts)
+    return state.current().select(*current_rows.CURRENT_ROW_COLUMNS)
+
+
+def daily_stats_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored daily table, kept current batch by batch as rows load."""
+    state, i = _hourly_state(spark, folder, "hourly_state")
+    incremental.run_in_batches(state, i.hourly_counts)
+    return state.result("daily")
+
+
+def _streamed_state(spark: SparkSession, folder: str) -> HourlyState:
+    state, _ = _hourly_state(spark, folder, "hourly_stream")
+    query = hourly_stream.run_hourly_stream(hourly_stream.hourly_counts_stream(spark, folder),
+                                            state, f"{state.root}/stream_checkpoint")
+    query.awaitTermination()
+    return state
+
+
+def stream_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily results maintained from the count rows as a stream."""
+    return _streamed_state(spark, folder).result("daily")
+
+
+def stream_validation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-team loaded, valid, rejected and undated counts maintained from a stream."""
+    return _streamed_state(spark, folder).result("validation")
+
+
+def stream_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-team hourly profile maintained from a stream of count rows."""
+    return _streamed_state(spark, folder).result("hourly")
