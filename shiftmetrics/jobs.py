@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftmetrics.operators import calendar, current_rows, daily, hourly, observations, scorecard
 from shiftmetrics.operators import staffing
-from shiftmetrics.plans import incremental, storage
+from shiftmetrics.plans import incremental, refresh, storage
 from shiftmetrics.plans.analysis import TeamAnalysis
 from shiftmetrics.plans.incremental import HourlyState
 from shiftmetrics.sources import profile, workbooks
 from shiftmetrics.sources.tables import HOURLY_COUNTS, WORKBOOK_FILES, Inputs, load_inputs, read_table
-from shiftmetrics.streaming import hourly_stream
+from shiftmetrics.streaming import hourly_stream, workbook_stream
 
 
 def _analysis(spark: SparkSession, folder: str, passthrough=()) -> TeamAnalysis:
@@ -314,3 +314,17 @@ def stream_validation_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per-team hourly profile maintained from a stream of count rows."""
     return _streamed_state(spark, folder).result("hourly")
+
+
+def team_results_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every result table for all teams; one summary row per team."""
+    root = storage.state_folder(spark, "team_results", folder)
+    return refresh.refresh_team_results(_analysis(spark, folder), root)
+
+
+def ingest_workbooks_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode upload listings as they arrive, each file exactly once."""
+    ingest = workbook_stream.WorkbookIngest(
+        spark, storage.state_folder(spark, "workbook_ingest", folder))
+    ingest.run(workbook_stream.upload_listing_stream(spark, folder)).awaitTermination()
+    return ingest.rows()

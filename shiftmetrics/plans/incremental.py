@@ -110,12 +110,16 @@ class HourlyState:
 
     # -- step 2: aggregates ---------------------------------------------------
     def _lookup(self) -> DataFrame:
-        lk = team_lookup(self.rosters, self.teams, self.options.targets)
-        bound = dimension_rows(self.rosters, self.teams)
-        return broadcast_if_bounded(lk, bound, self.options.broadcast_rows)
+        """Per-team staffing and targets, built once per state object."""
+        if getattr(self, "_lookup_df", None) is None:
+            lk = team_lookup(self.rosters, self.teams, self.options.targets)
+            bound = dimension_rows(self.rosters, self.teams)
+            self._lookup_df = broadcast_if_bounded(lk, bound, self.options.broadcast_rows)
+        return self._lookup_df
 
     def _contributions(self, changes: DataFrame):
-        parsed = observations.parse_rows(changes)
+        parsed = observations.parse_rows(changes).persist()
+        self._persisted.append(parsed)
         measured = observations.measure(parsed, self._lookup(), self.options.targets)
         ipw = F.col("incidents_per_worker")
 
@@ -165,6 +169,7 @@ class HourlyState:
     # -- the whole batch --------------------------------------------------------
     def apply(self, batch: DataFrame, batch_id: int, progress: dict | None = None) -> None:
         """Apply one batch of count rows; safe to repeat after a stop at any point."""
+        self._persisted = []
         changes = self._change_set(batch, batch_id)
         teams = changes.select("team_id").distinct()
         per_date, per_team, per_hour = self._contributions(changes)
@@ -180,8 +185,18 @@ class HourlyState:
         storage.replace_team_rows(self.spark, self._daily(teams, lookup), self.path("daily"), teams)
         storage.replace_team_rows(self.spark, self._validation(teams), self.path("validation"), teams)
         storage.replace_team_rows(self.spark, self._hourly(teams, lookup), self.path("hourly"), teams)
-        marker = {"batch_id": batch_id, **(progress or {})}
-        storage.write_marker(self.spark, self.path("progress"), marker)
+        self._advance_marker(batch_id, (progress or {}).get("upper_loaded_at"))
+        for df in self._persisted:
+            df.unpersist()
+
+    def _advance_marker(self, batch_id: int, upper_loaded_at: str | None) -> None:
+        """Record the batch; a replay of an older batch never moves progress back."""
+        prev = self.marker()
+        if prev is not None and int(prev["batch_id"]) > batch_id:
+            return
+        upper = upper_loaded_at or (prev or {}).get("upper_loaded_at")
+        storage.write_marker(self.spark, self.path("progress"),
+                             {"batch_id": str(batch_id), "upper_loaded_at": upper})
 
     def _merge_current(self, changes: DataFrame) -> None:
         winners = changes.where(F.col("sign") == 1).drop("sign")

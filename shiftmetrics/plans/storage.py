@@ -103,7 +103,9 @@ def read_team_rows(spark: SparkSession, path: str) -> DataFrame | None:
 
 def write_marker(spark: SparkSession, path: str, values: dict) -> None:
     """A one-row progress record, written after the work it describes."""
-    row = spark.createDataFrame([tuple(values.values())], list(values.keys()))
+    schema = ", ".join(f"{k} string" for k in values)
+    row = spark.createDataFrame([tuple(None if v is None else str(v) for v in values.values())],
+                                schema)
     row.coalesce(1).write.mode("overwrite").json(path)
 
 
@@ -112,4 +114,9 @@ def read_marker(spark: SparkSession, path: str) -> dict | None:
         rows = spark.read.json(path).collect()
     except AnalysisException:
         return None
-    return rows[0].asDict() if rows else None
+    if not rows:
+        return None
+    values = rows[0].asDict()
+    if "batch_id" in values and values["batch_id"] is not None:
+        values["batch_id"] = int(values["batch_id"])
+    return values
