@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftmetrics.operators import calendar, current_rows, daily, hourly, observations, scorecard
+from shiftmetrics.operators import calendar, current_rows, daily, forecast, hourly, observations, scorecard
 from shiftmetrics.operators import staffing
 from shiftmetrics.plans import incremental, refresh, storage
 from shiftmetrics.plans.analysis import TeamAnalysis
@@ -328,3 +328,9 @@ def ingest_workbooks_incremental(spark: SparkSession, folder: str) -> DataFrame:
         spark, storage.state_folder(spark, "workbook_ingest", folder))
     ingest.run(workbook_stream.upload_listing_stream(spark, folder)).awaitTermination()
     return ingest.rows()
+
+
+def hourly_load_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected incidents and load per worker per team, date and hour, next two weeks."""
+    a = _analysis(spark, folder)
+    return forecast.hourly_load_forecast(a.measured, a.lookup, targets=a.options.targets)
