@@ -22,7 +22,7 @@ from shiftmetrics.operators import calendar, daily, hourly, observations, scorec
 from shiftmetrics.operators.current_rows import current_rows
 from shiftmetrics.operators.staffing import team_lookup
 from shiftmetrics.plans.sizing import broadcast_if_bounded, dimension_rows
-from shiftmetrics.sources.tables import HOURLY_VALUES, Inputs
+from shiftmetrics.sources.tables import HOURLY_KEY, HOURLY_VALUES, HOURLY_VERSION, Inputs
 
 # Columns of the raw count rows that cleaning needs; free text is left out.
 CLEANING_COLUMNS = HOURLY_VALUES
@@ -38,14 +38,20 @@ class TeamAnalysis:
         self.passthrough = tuple(passthrough)
 
     # -- cleaning ---------------------------------------------------------
-    @cached_property
-    def current(self) -> DataFrame:
-        """Current rows with the columns cleaning needs (plus pass-through)."""
-        return current_rows(self.inputs.hourly_counts, CLEANING_COLUMNS + self.passthrough)
-
     @cached_property
     def parsed(self) -> DataFrame:
-        return observations.parse_rows(self.current)
+        """Current rows, cleaned: numbers, reject reason and own date.
+
+        Rows are parsed before the current version is picked. Filters on the
+        parsed columns then sit above the version window, which Spark never
+        pushes them through, so each row's regular expressions run once in the
+        projection below it instead of being re-inlined into every filter.
+        """
+        raw = self.inputs.hourly_counts
+        keep = list(dict.fromkeys(list(HOURLY_KEY) + list(HOURLY_VERSION)
+                                  + list(CLEANING_COLUMNS) + list(self.passthrough)))
+        parsed = observations.parse_rows(raw.select(*keep))
+        return current_rows(parsed, keep + list(observations.PARSED_COLUMNS))
 
     @cached_property
     def lookup(self) -> DataFrame:
