@@ -63,7 +63,10 @@ class TeamAnalysis:
     @cached_property
     def measured(self) -> DataFrame:
         """Valid rows with workers, load per worker, band and targets (own dates)."""
-        return observations.measure(self.parsed, self.lookup, self.options.targets)
+        measured = observations.measure(self.parsed, self.lookup, self.options.targets)
+        if self.options.strict and measured.isEmpty():
+            raise ValueError("no valid count rows: every row has a bad hour or count")
+        return measured
 
     @cached_property
     def observations(self) -> DataFrame:

@@ -16,7 +16,7 @@ from shiftmetrics.operators import observations
 from shiftmetrics.plans import storage
 from shiftmetrics.plans.analysis import TeamAnalysis
 
-RESULT_TABLES = ("observations", "hourly", "daily", "scorecard", "advice", "calendar")
+RESULT_TABLES = ("observations", "rejected", "hourly", "daily", "scorecard", "advice", "calendar")
 
 
 def refresh_team_results(analysis: TeamAnalysis, root: str) -> DataFrame:
@@ -30,6 +30,7 @@ def refresh_team_results(analysis: TeamAnalysis, root: str) -> DataFrame:
         run_teams = counts.select("team_id")
         tables = {
             "observations": analysis.observations,
+            "rejected": observations.rejected_rows(analysis.parsed),
             "hourly": analysis.hourly,
             "daily": analysis.daily,
             "scorecard": analysis.scorecard,
