@@ -29,6 +29,24 @@ WEEKDAY_NAMES_FI = [
     "Maanantai", "Tiistai", "Keskiviikko", "Torstai", "Perjantai", "Lauantai", "Sunnuntai",
 ]
 
+# Display headings of the hourly table, keyed by column.
+HOURLY_HEADINGS_FI = {
+    "hour_str": "Kelloaika",
+    "avg_incidents": "Keskim. incidentit",
+    "worker_count": "Työntekijämäärä",
+    "incidents_per_worker": "Inc/työnt./h",
+    "days_count": "Päivien lukumäärä",
+}
+
+# Display headings of the daily results table, keyed by column.
+DAILY_HEADINGS_FI = {
+    "date": "Päivämäärä",
+    "day_name": "Viikonpäivä",
+    "total_incidents": "Yhteensä inc.",
+    "day_result": "Päivätyöntekijät",
+    "night_result": "Yötyöntekijät",
+}
+
 # Label used when a row has no usable date.
 UNKNOWN_DAY_NAME = "Tuntematon"
 

@@ -118,6 +118,11 @@ def queue_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     return hourly.hourly_profile(hourly.hourly_aggregate(a.measured, by=("queue",)), by=("queue",))
 
 
+def hourly_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly table in hour order under its display headings."""
+    return hourly.hourly_report(_analysis(spark, folder).hourly_agg)
+
+
 def problem_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Hours whose rounded load per worker is below the band target."""
     return _analysis(spark, folder).problem_hours

@@ -176,14 +176,18 @@ def _result_text(avg: str, met: str) -> Column:
     return F.concat_ws(" ", fixed2(avg), mark)
 
 
-def daily_report(daily: DataFrame) -> DataFrame:
+def daily_report(daily: DataFrame, headings: dict[str, str] | None = None) -> DataFrame:
     """The daily table as displayed: ``6.50 ✅`` / ``0.00 ❌`` per band.
 
-    The mark follows the unrounded flag, so ``5.10 ❌`` is possible.
+    The mark follows the unrounded flag, so ``5.10 ❌`` is possible. Pass
+    ``headings`` (e.g. ``config.DAILY_HEADINGS_FI``) to rename columns for display.
     """
-    return daily.select("team_id", "date", "day_name", "total_incidents",
-                        _result_text("day_shift_avg", "day_target_met").alias("day_result"),
-                        _result_text("night_shift_avg", "night_target_met").alias("night_result"))
+    report = daily.select("team_id", "date", "day_name", "total_incidents",
+                          _result_text("day_shift_avg", "day_target_met").alias("day_result"),
+                          _result_text("night_shift_avg", "night_target_met").alias("night_result"))
+    if headings:
+        report = report.withColumnsRenamed({c: headings[c] for c in report.columns if c in headings})
+    return report
 
 
 def missing_hours(full: DataFrame) -> DataFrame:

@@ -53,6 +53,15 @@ def hourly_profile(agg: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def hourly_report(agg: DataFrame, headings: dict[str, str] | None = None) -> DataFrame:
+    """The hourly table as displayed: each team's hours in order, with the
+    profile columns renamed to display headings (Finnish by default)."""
+    names = config.HOURLY_HEADINGS_FI if headings is None else headings
+    profile = hourly_profile(agg)
+    return (profile.withColumnsRenamed({c: names[c] for c in profile.columns if c in names})
+            .orderBy("team_id", "hour"))
+
+
 def problem_hours(agg: DataFrame) -> DataFrame:
     """Hours whose *rounded* load per worker is below their band's target.
 
@@ -197,6 +206,12 @@ FROM range(24) g
 LEFT JOIN (SELECT hour, count(*) AS n FROM hourly GROUP BY hour) d ON d.hour = g.range
 LEFT JOIN (SELECT hour, count(*) AS n FROM problems GROUP BY hour) p ON p.hour = g.range""")
 
+HOURLY_REPORT_SQL = with_ctes(_HOURLY_PARTS, """
+SELECT team_id, hour, hour_str AS "Kelloaika", avg_incidents AS "Keskim. incidentit",
+       worker_count AS "Työntekijämäärä", incidents_per_worker AS "Inc/työnt./h",
+       days_count AS "Päivien lukumäärä"
+FROM hourly ORDER BY team_id, hour""")
+
 HOURLY_SERIES_SQL = with_ctes(_HOURLY_PARTS, """
 SELECT team_id, hour, hour_str, 'avg_incidents' AS metric, avg_incidents AS value,
        NULL::DOUBLE AS day_target, NULL::DOUBLE AS night_target FROM hourly

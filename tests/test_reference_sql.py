@@ -36,6 +36,7 @@ CHECKED = {
     "headcount_for_target": hourly.HEADCOUNT_FOR_TARGET_SQL,
     "problem_hour_frequency": hourly.PROBLEM_HOUR_FREQUENCY_SQL,
     "hourly_series": hourly.HOURLY_SERIES_SQL,
+    "hourly_report": hourly.HOURLY_REPORT_SQL,
     "daily_stats": daily.DAILY_STATS_SQL,
     "day_status": daily.DAY_STATUS_SQL,
     "status_counts": daily.STATUS_COUNTS_SQL,
