@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftmetrics.operators import calendar, current_rows, daily, forecast, hourly, observations, scorecard
+from shiftmetrics.operators import roster_plan
 from shiftmetrics.operators import staffing
 from shiftmetrics.plans import incremental, refresh, storage
 from shiftmetrics.plans.analysis import TeamAnalysis
@@ -339,3 +340,9 @@ def hourly_load_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Expected incidents and load per worker per team, date and hour, next two weeks."""
     a = _analysis(spark, folder)
     return forecast.hourly_load_forecast(a.measured, a.lookup, targets=a.options.targets)
+
+
+def roster_optimization(spark: SparkSession, folder: str) -> DataFrame:
+    """Leanest shift head counts per team that keep loaded hours staffed within target."""
+    a = _analysis(spark, folder)
+    return roster_plan.roster_plan(a.inputs.shift_rosters, a.hourly_agg)
