@@ -6,10 +6,10 @@ arrive with new ``row_id``s and a later ``loaded_at`` under the same
 Every analysis works on the *current rows*: per sheet row, the version with
 the latest ``loaded_at``, ties going to the larger ``row_id``.
 
-Both jobs here are keyed by the sheet row. The key is fine
-grained (a sheet row has a handful of versions at most), so the shuffle is
-evenly spread even when one team sends a large share of all rows, and the
-aggregation combines map-side before the exchange.
+Both jobs here are keyed by the sheet row. The key is fine grained (a sheet
+row has a handful of versions at most), so the shuffle is evenly spread even
+when one team sends a large share of all rows, and each task drops superseded
+versions before the exchange.
 """
 
 from __future__ import annotations

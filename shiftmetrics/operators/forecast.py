@@ -21,8 +21,6 @@ from shiftmetrics.config import Targets
 from shiftmetrics.functions.bands import band_of, band_target
 from shiftmetrics.functions.numbers import round2, snap
 
-FORECAST_COLUMNS = ("team_id", "forecast_date", "hour", "band", "expected_incidents", "samples",
-                    "worker_count", "expected_per_worker", "target", "meets_target")
 
 
 def hourly_load_forecast(measured: DataFrame, lookup: DataFrame, horizon_days: int = 14,

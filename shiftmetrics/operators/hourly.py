@@ -18,8 +18,6 @@ from shiftmetrics.functions.bands import DAY, NIGHT, band_of, band_target, hour_
 from shiftmetrics.functions.numbers import fixed2, percent, round2, snap
 from shiftmetrics.operators.sql_parts import HOURLY, UP_TO_MEASURED, r1, r2, with_ctes
 
-PROFILE_COLUMNS = ("hour", "hour_str", "avg_incidents", "worker_count",
-                   "incidents_per_worker", "days_count")
 
 
 def hourly_aggregate(measured: DataFrame, by: Sequence[str] = ()) -> DataFrame:

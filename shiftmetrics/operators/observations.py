@@ -37,10 +37,6 @@ COUNT_NOT_NUMBER = "count_not_number"
 # Columns ``parse_rows`` adds.
 PARSED_COLUMNS = ("hour", "incidents", "reject_reason", "own_date")
 
-OBSERVATION_COLUMNS = (
-    "row_id", "team_id", "source_file", "source_row", "hour", "incidents", "workers",
-    "incidents_per_worker", "band", "obs_date", "date_str", "day_name", "day",
-)
 
 
 def default_date_column(default_date: _dt.date | None) -> Column:

@@ -72,22 +72,6 @@ def team_lookup(rosters: DataFrame, teams: DataFrame, targets: Targets = Targets
             ))
 
 
-def team_targets(teams: DataFrame, targets: Targets = Targets()) -> DataFrame:
-    """``team_id, day_target, night_target`` with defaults filled in."""
-    return teams.select(
-        "team_id",
-        F.coalesce(F.col("day_target"), F.lit(targets.day)).alias("day_target"),
-        F.coalesce(F.col("night_target"), F.lit(targets.night)).alias("night_target"),
-    )
-
-
-def with_targets(df: DataFrame, teams: DataFrame, targets: Targets = Targets()) -> DataFrame:
-    """Attach each row's team targets; teams absent from ``teams`` get the defaults."""
-    return (df.join(team_targets(teams, targets), "team_id", "left")
-            .withColumn("day_target", F.coalesce(F.col("day_target"), F.lit(targets.day)))
-            .withColumn("night_target", F.coalesce(F.col("night_target"), F.lit(targets.night))))
-
-
 def staffing_by_hour(rosters: DataFrame, teams: DataFrame) -> DataFrame:
     """Workers on duty for every known team and every hour 0..23."""
     return (team_lookup(rosters, teams)

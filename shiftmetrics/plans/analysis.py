@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shiftmetrics.config import AnalysisOptions
 from shiftmetrics.operators import calendar, daily, hourly, observations, scorecard
@@ -128,11 +127,3 @@ class TeamAnalysis:
     def unpersist_shared(self) -> None:
         for df in (self.measured, self.date_partials, self.hourly_agg):
             df.unpersist()
-
-
-def teams_with_observations(analysis: TeamAnalysis) -> DataFrame:
-    return analysis.measured.select("team_id").distinct()
-
-
-def month_columns(df: DataFrame, date_col: str = "date") -> DataFrame:
-    return df.withColumn("year", F.year(date_col)).withColumn("month", F.month(date_col))
