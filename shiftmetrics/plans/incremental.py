@@ -13,11 +13,16 @@ A batch of newly loaded count rows is applied in four idempotent steps:
    and per (team, hour). Sums are exact decimals, so subtracting a replaced
    version undoes it exactly. Each team's rows carry the id of the last batch
    applied to them, so applying a batch twice changes nothing.
-3. **Current rows.** Winners are merged into the stored current rows,
-   rewriting only the (team bucket, file bucket) partitions they touch.
-4. **Results and marker.** Daily results, validation counts and hourly
-   profiles of the affected teams are derived from the aggregates, then the
-   progress marker records the batch.
+3. **Current rows.** Winners are appended to the stored versions as the
+   batch's own (team bucket, file bucket, batch) partitions; nothing already
+   stored is rewritten. The current version of a key is the latest stored one,
+   so readers take the top version per key, and a batch's lookups ignore the
+   partitions of its own and later batch ids, which a failed attempt may have
+   left behind.
+4. **Results and marker.** The affected teams' daily results are derived
+   from the aggregates and stored, then the progress marker records the
+   batch. Validation counts and hourly profiles are derived from the
+   aggregates when read.
 
 The work per batch is proportional to the batch and to the affected teams'
 aggregates (a few hundred rows per team), never to the whole history, and no
@@ -47,6 +52,7 @@ from shiftmetrics.sources.tables import HOURLY_KEY, HOURLY_VERSION
 
 EXACT = "decimal(38,12)"
 BUCKETS = ["team_bucket", "file_bucket"]
+STORED_PARTITIONS = BUCKETS + ["batch"]
 
 
 def _exact(c: Column) -> Column:
@@ -72,8 +78,13 @@ class HourlyState:
         return f"{self.root}/{name}"
 
     def current(self) -> DataFrame | None:
+        """The current version of every sheet row applied so far."""
         df = storage.read_stored(self.spark, self.path("current"))
-        return None if df is None else df.drop(*BUCKETS)
+        return None if df is None else current_rows(df).drop(*STORED_PARTITIONS)
+
+    def _stored_versions(self, before_batch: int) -> DataFrame | None:
+        df = storage.read_stored(self.spark, self.path("current"))
+        return None if df is None else df.where(F.col("batch") < before_batch).drop("batch")
 
     def marker(self) -> dict | None:
         return storage.read_marker(self.spark, self.path("progress"))
@@ -87,13 +98,13 @@ class HourlyState:
             latest = (current_rows(batch.select(*cols))
                       .withColumn("team_bucket", storage.team_bucket())
                       .withColumn("file_bucket", storage.file_bucket()))
-            stored = storage.read_stored(self.spark, self.path("current"))
+            stored = self._stored_versions(batch_id)
             if stored is None:
                 winners, replaced = latest, None
             else:
                 parts = latest.select(*BUCKETS).distinct()
-                old = (stored.join(F.broadcast(parts), BUCKETS, "left_semi")
-                       .join(latest.select(*HOURLY_KEY), list(HOURLY_KEY), "left_semi"))
+                old = current_rows(stored.join(F.broadcast(parts), BUCKETS, "left_semi")
+                                   .join(latest.select(*HOURLY_KEY), list(HOURLY_KEY), "left_semi"))
                 newer = (F.struct(*[F.col(f"n.{c}") for c in HOURLY_VERSION])
                          > F.struct(*[F.col(f"o.{c}") for c in HOURLY_VERSION]))
                 on = [F.col(f"n.{k}") == F.col(f"o.{k}") for k in HOURLY_KEY]
@@ -180,11 +191,9 @@ class HourlyState:
         }
         for name, df in folded.items():
             storage.replace_team_rows(self.spark, df, self.path(name), teams)
-        self._merge_current(changes)
+        self._merge_current(changes, batch_id)
         lookup = self._lookup()
         storage.replace_team_rows(self.spark, self._daily(teams, lookup), self.path("daily"), teams)
-        storage.replace_team_rows(self.spark, self._validation(teams), self.path("validation"), teams)
-        storage.replace_team_rows(self.spark, self._hourly(teams, lookup), self.path("hourly"), teams)
         self._advance_marker(batch_id, (progress or {}).get("upper_loaded_at"))
         for df in self._persisted:
             df.unpersist()
@@ -198,39 +207,39 @@ class HourlyState:
         storage.write_marker(self.spark, self.path("progress"),
                              {"batch_id": str(batch_id), "upper_loaded_at": upper})
 
-    def _merge_current(self, changes: DataFrame) -> None:
-        winners = changes.where(F.col("sign") == 1).drop("sign")
-        stored = storage.read_stored(self.spark, self.path("current"))
-        if stored is not None:
-            parts = winners.select(*BUCKETS).distinct()
-            old = stored.join(F.broadcast(parts), BUCKETS, "left_semi")
-            winners = current_rows(old.unionByName(winners.select(*old.columns)))
-            winners = winners.checkpoint(eager=True)
-        storage.overwrite_buckets(winners, self.path("current"), BUCKETS)
+    def _merge_current(self, changes: DataFrame, batch_id: int) -> None:
+        winners = (changes.where(F.col("sign") == 1).drop("sign")
+                   .withColumn("batch", F.lit(batch_id)))
+        storage.overwrite_buckets(winners, self.path("current"), STORED_PARTITIONS)
 
     # -- derived results ----------------------------------------------------------
-    def _stored(self, name: str, teams: DataFrame) -> DataFrame:
+    def _stored(self, name: str, teams: DataFrame | None = None) -> DataFrame:
         df = storage.read_team_rows(self.spark, self.path(name))
-        return df.join(teams, "team_id", "left_semi")
+        return df if teams is None else df.join(teams, "team_id", "left_semi")
 
     def _daily(self, teams: DataFrame, lookup: DataFrame) -> DataFrame:
         per_date = self._stored("per_date", teams).where(F.col("rows") > 0)
         return daily_from_aggregates(per_date, lookup, self.options.default_date,
                                      self.options.targets)
 
-    def _validation(self, teams: DataFrame) -> DataFrame:
-        return self._stored("per_team", teams).where(F.col("loaded_rows") > 0).select(
-            "team_id", *[F.col(c).cast("bigint").alias(c)
-                         for c in ("loaded_rows", "valid_rows", "rejected_rows", "undated_rows")])
-
-    def _hourly(self, teams: DataFrame, lookup: DataFrame) -> DataFrame:
-        per_hour = self._stored("per_hour", teams).where(F.col("samples") > 0)
-        return hourly_from_aggregates(per_hour, lookup)
-
-    def result(self, name: str) -> DataFrame:
-        """A stored result: ``daily``, ``validation`` or ``hourly``."""
-        df = storage.read_team_rows(self.spark, self.path(name))
-        return df.drop("last_batch") if df is not None else None
+    def result(self, name: str) -> DataFrame | None:
+        """A result: ``daily`` (stored, updated per batch), or ``validation`` and
+        ``hourly``, derived on read from the stored per-team aggregates."""
+        if self._stored_or_none("per_team") is None:
+            return None
+        if name == "daily":
+            return self._stored("daily").drop("last_batch")
+        if name == "validation":
+            return self._stored("per_team").where(F.col("loaded_rows") > 0).select(
+                "team_id", *[F.col(c).cast("bigint").alias(c)
+                             for c in ("loaded_rows", "valid_rows", "rejected_rows", "undated_rows")])
+        if name == "hourly":
+            per_hour = self._stored("per_hour").where(F.col("samples") > 0)
+            return hourly_from_aggregates(per_hour, self._lookup())
+        raise ValueError(f"unknown result {name!r}")
+
+    def _stored_or_none(self, name: str) -> DataFrame | None:
+        return storage.read_team_rows(self.spark, self.path(name))
 
 
 def _targets(df: DataFrame, lookup: DataFrame, targets) -> DataFrame:
