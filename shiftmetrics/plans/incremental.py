@@ -102,6 +102,7 @@ class HourlyState:
             if stored is None:
                 winners, replaced = latest, None
             else:
+                # At most TEAM_BUCKETS x FILE_BUCKETS bucket pairs: a bounded broadcast.
                 parts = latest.select(*BUCKETS).distinct()
                 old = current_rows(stored.join(F.broadcast(parts), BUCKETS, "left_semi")
                                    .join(latest.select(*HOURLY_KEY), list(HOURLY_KEY), "left_semi"))

@@ -85,6 +85,7 @@ def replace_team_rows(spark: SparkSession, new_rows: DataFrame, path: str,
     fresh = fresh.unionByName(keepers)
     old = read_stored(spark, path)
     if old is not None:
+        # ``buckets`` holds at most TEAM_BUCKETS rows, so broadcasting it is bounded.
         kept = (old.where(F.col("team_id").isNotNull())
                 .join(F.broadcast(buckets), "team_bucket", "left_semi")
                 .join(listed.select("team_id"), "team_id", "left_anti"))
