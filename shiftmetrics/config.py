@@ -75,8 +75,8 @@ DEFAULT_ROSTER = [
 
 # Staffing advice per band when the band has problem hours. Low day load
 # advises fewer or reassigned staff; low night load advises adding staff,
-# which is the established behaviour of the dashboard this library replaces
-# and is kept as a parameter rather than "fixed".
+# which would lower the night ratio further but is the advice users of this
+# report expect. It is a parameter, so it can be changed per call.
 DEFAULT_ACTIONS = {"day": "reduce_or_reassign", "night": "add_staff"}
 
 

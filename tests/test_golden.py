@@ -40,7 +40,7 @@ def test_roster_without_night_shift_leaves_hours_uncovered(spark):
     assert [(r.hour, r.observations, r.incidents) for r in unc] == [(0, 1, 9.0)]
 
 
-def test_reference_example(spark):
+def test_three_night_hours_example(spark):
     a = analysis(spark, [("2025-02-01", "0", "9"), ("2025-02-01", "1", "14"),
                          ("2025-02-01", "2", "16")])
     obs = as_dicts(a.observations, ["hour"])
