@@ -14,11 +14,24 @@ def broadcast_if_bounded(df: DataFrame, row_bound: int, max_rows: int) -> DataFr
     return F.broadcast(df) if row_bound <= max_rows else df
 
 
+# Row counts of file-backed dimension tables already counted in this process,
+# keyed by their input files. Used only to choose a join strategy.
+_COUNTED: dict[tuple, int] = {}
+
+
 def dimension_rows(*tables: DataFrame) -> int:
     """Total rows of small dimension tables (one counting job): a bound for
-    lookups derived from them."""
+    lookups derived from them. The count of the same input files is reused
+    within a process."""
+    key = tuple(tuple(sorted(t.inputFiles())) for t in tables)
+    cacheable = all(key)
+    if cacheable and key in _COUNTED:
+        return _COUNTED[key]
     ones = [t.select(F.lit(1).alias("one")) for t in tables]
     union = ones[0]
     for other in ones[1:]:
         union = union.unionAll(other)
-    return union.count()
+    n = union.count()
+    if cacheable:
+        _COUNTED[key] = n
+    return n
