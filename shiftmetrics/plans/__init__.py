@@ -1 +1,2 @@
-"""plans"""
+"""Putting operators together: the shared analysis chain, join sizing, stored result
+tables, incremental state and the all-teams refresh."""

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming over arriving count rows and uploaded workbooks."""
