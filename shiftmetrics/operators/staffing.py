@@ -45,23 +45,17 @@ def hourly_headcounts(rosters: DataFrame) -> DataFrame:
     return s.groupBy("team_id").agg(F.array(*per_hour).alias("workers_by_hour"))
 
 
-def team_ids(rosters: DataFrame, teams: DataFrame) -> DataFrame:
-    """Every team known to the teams table or to a roster."""
-    return teams.select("team_id").union(rosters.select("team_id")).distinct()
-
-
 def team_lookup(rosters: DataFrame, teams: DataFrame, targets: Targets = Targets()) -> DataFrame:
-    """One row per known team: ``team_id, day_target, night_target, site,
-    workers_by_hour``.
+    """One row per known team (in ``teams`` or in a roster): ``team_id,
+    day_target, night_target, site, workers_by_hour``.
 
     A team's own targets apply when set, otherwise the defaults; a team with no
-    roster has 0 workers in every hour. ``site`` is trimmed.
+    roster has 0 workers in every hour. ``site`` is trimmed. Team ids are
+    unique in both inputs, so one full outer join lists every team once.
     """
     own = teams.select("team_id", "day_target", "night_target",
                        F.btrim(F.col("site")).alias("site"))
-    return (team_ids(rosters, teams)
-            .join(own, "team_id", "left")
-            .join(hourly_headcounts(rosters), "team_id", "left")
+    return (own.join(hourly_headcounts(rosters), "team_id", "full")
             .select(
                 "team_id",
                 F.coalesce(F.col("day_target"), F.lit(targets.day)).alias("day_target"),
