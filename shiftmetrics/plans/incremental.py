@@ -77,15 +77,37 @@ class HourlyState:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _versions(self) -> DataFrame | None:
+        df = storage.read_stored(self.spark, self.path("current"))
+        return None if df is None else df.where(F.col("team_id").isNotNull())
+
     def current(self) -> DataFrame | None:
         """The current version of every sheet row applied so far."""
-        df = storage.read_stored(self.spark, self.path("current"))
+        df = self._versions()
         return None if df is None else current_rows(df).drop(*STORED_PARTITIONS)
 
     def _stored_versions(self, before_batch: int) -> DataFrame | None:
-        df = storage.read_stored(self.spark, self.path("current"))
+        df = self._versions()
         return None if df is None else df.where(F.col("batch") < before_batch).drop("batch")
 
+    def compact(self) -> None:
+        """Drop superseded versions from storage (run between batches, not during).
+
+        Every stored partition is rewritten with only its current versions, plus
+        one keeper row (NULL team) so that a partition left with none is emptied
+        too. Readers take the latest version per key, so a compaction stopped
+        halfway leaves results unchanged, and repeating it changes nothing.
+        """
+        stored = storage.read_stored(self.spark, self.path("current"))
+        if stored is None:
+            return
+        latest = current_rows(stored.where(F.col("team_id").isNotNull()))
+        keepers = stored.select(*STORED_PARTITIONS).distinct().select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in stored.schema.fields
+              if f.name not in STORED_PARTITIONS], *STORED_PARTITIONS)
+        rewritten = latest.unionByName(keepers).checkpoint(eager=True)
+        storage.overwrite_buckets(rewritten, self.path("current"), STORED_PARTITIONS)
+
     def marker(self) -> dict | None:
         return storage.read_marker(self.spark, self.path("progress"))
 

@@ -55,6 +55,11 @@ def test_batches_equal_a_full_run_and_replays_change_nothing(spark, small):
     before = resumed.marker()["batch_id"]
     incremental.run_in_batches(resumed, raw)
     assert resumed.marker()["batch_id"] == before
+    # Compaction keeps exactly the current versions and changes no result.
+    resumed.compact()
+    resumed.compact()
+    assert resumed._versions().count() == current_hourly_rows(raw).count()
+    assert same_rows(current_hourly_rows(raw), resumed.current().select(*CURRENT_ROW_COLUMNS))
 
 
 def test_stream_with_restart_equals_a_full_run(spark, small):
