@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftmetrics.llm import fingerprints, licenses, mixing, personal_data, quality, repeats, secret_scan, tokens
+from shiftmetrics.llm import fingerprints, language_model, licenses, mixing, personal_data, quality, repeats, secret_scan, tokens
 from shiftmetrics.llm.near_duplicates import group_near_duplicates
 
 
@@ -87,3 +87,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their two-word shingles."""
     return group_near_duplicates(documents(spark, folder), width=2)
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every text under word counts and under a recurrent network."""
+    return language_model.score_documents(documents(spark, folder))
