@@ -18,6 +18,7 @@ import codecs
 import json
 import os
 import re
+import struct
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame
 
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 BLOCK_CHARS = 1 << 16
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 OUTPUT_BYTES = 4 << 20
 
 
@@ -51,7 +52,9 @@ class Vocabulary:
         self.ids: dict[str, int] = model["vocab"]
         self.word_end: str = model["end_of_word_suffix"] or ""
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        self.ranks = {pair: rank for rank, pair in enumerate(merges)}
+        self.ranks = {(self.ids[left], self.ids[right]): rank for rank, (left, right) in enumerate(merges)}
+        self.merged = [self.ids[left + right] for left, right in merges]
+        self.sizes = {i: len(t.removesuffix(self.word_end)) if t != self.word_end else len(t) for t, i in self.ids.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.pretoken = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.tokens = {i: t for t, i in (self.ids | self.special).items()}
@@ -79,45 +82,40 @@ class Vocabulary:
 
 
 class Transducer:
-    """Turns the symbols of one word into ids, holding back only what may still change."""
+    """Turns the symbols of one word, given as ids, into token ids, holding back only what may still change."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary, self.held = vocabulary, []
 
-    def feed(self, symbols: list[str], last: bool = False) -> list[int]:
-        """The ids that are certain once `symbols` have been read."""
-        self.held += symbols
+    def feed(self, symbols: list[int], last: bool = False) -> list[int]:
+        """The tokens that are certain once `symbols` have been read."""
+        held = self.held + symbols if self.held else symbols
         ahead = self.vocabulary.lookahead
-        if not last and (ahead is None or len(self.held) < 2 * ahead):
-            return []
-        pieces = self._merged(self.held)
         if last:
             self.held = []
-        else:
-            stable, end = 0, 0
-            for piece in pieces:
-                if end + len(piece) > len(self.held) - ahead:
-                    break
-                end, stable = end + len(piece), stable + 1
-            pieces, self.held = pieces[:stable], self.held[end:]
-        return [self.vocabulary.ids[piece] for piece in pieces]
-
-    def _merged(self, symbols: list[str]) -> list[str]:
-        ranks, parts = self.vocabulary.ranks, list(symbols)
-        while len(parts) > 1:
-            best = min(zip(parts, parts[1:]), key=lambda pair: ranks.get(pair, len(ranks)))
-            if best not in ranks:
-                break
-            left, right = best
-            merged, i = [], 0
-            while i < len(parts):
-                if parts[i] == left and i + 1 < len(parts) and parts[i + 1] == right:
-                    merged.append(left + right)
-                    i += 2
-                else:
-                    merged.append(parts[i])
-                    i += 1
-            parts = merged
+            return self._merged(held)
+        self.held = held
+        if ahead is None or len(held) < 2 * ahead:
+            return []
+        tokens, stable, end = self._merged(held), 0, 0
+        while end + self.vocabulary.sizes[tokens[stable]] <= len(held) - ahead:
+            end, stable = end + self.vocabulary.sizes[tokens[stable]], stable + 1
+        self.held = held[end:]
+        return tokens[:stable]
+
+    def _merged(self, symbols: list[int]) -> list[int]:
+        """Merge the pair of the lowest rank, the leftmost first, until none is left."""
+        rank_of, merged, none = self.vocabulary.ranks.get, self.vocabulary.merged, len(self.vocabulary.ranks)
+        parts = list(symbols)
+        ranks = [rank_of(pair, none) for pair in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < none:
+            i = ranks.index(best)
+            parts[i : i + 2] = [merged[best]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank_of((parts[i - 1], parts[i]), none)
+            if i < len(ranks):
+                ranks[i] = rank_of((parts[i], parts[i + 1]), none)
         return parts
 
 
@@ -130,7 +128,8 @@ class Encoder(dict):
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
-        self.symbols = byte_symbols()
+        self.inner = [vocabulary.ids[s] for s in byte_symbols()]
+        self.final = [vocabulary.ids[s + vocabulary.word_end] for s in byte_symbols()]
         self.pretokens: dict[str, list[int]] = {}
         self.specials = re.compile("(" + "|".join(map(re.escape, vocabulary.special)) + ")") if vocabulary.special else None
         self.space = re.compile(f"[{SPACE}]")
@@ -138,8 +137,13 @@ class Encoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         normal = "".join(c.lower() for c in unicodedata.normalize("NFC", word)) if not word.isascii() else word.lower()
-        ids = [i for piece in self.vocabulary.pretoken.findall(normal) for i in self._pretoken(piece)]
-        packed = np.array(ids, "<u4").tobytes()
+        if normal.isalpha():
+            ids = self._pretoken(normal)
+        elif normal[-1] in ".,;:" and normal[:-1].isalpha():
+            ids = self._pretoken(normal[:-1]) + self._pretoken(normal[-1])
+        else:
+            ids = [i for piece in self.vocabulary.pretoken.findall(normal) for i in self._pretoken(piece)]
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) <= 40:
             if len(self) >= CACHED_WORDS:
                 self.clear()
@@ -149,12 +153,12 @@ class Encoder(dict):
     def _pretoken(self, piece: str) -> list[int]:
         if piece in self.pretokens:
             return self.pretokens[piece]
-        transducer, ids = Transducer(self.vocabulary), []
+        transducer, ids, inner = Transducer(self.vocabulary), [], self.inner
         for start in range(0, len(piece), 512):
-            symbols = [self.symbols[b] for b in piece[start : start + 512].encode()]
-            last = start + 512 >= len(piece)
+            data, last = piece[start : start + 512].encode(), start + 512 >= len(piece)
+            symbols = [inner[b] for b in data]
             if last:
-                symbols[-1] += self.vocabulary.word_end
+                symbols[-1] = self.final[data[-1]]
             ids += transducer.feed(symbols, last)
         if len(piece) <= 40:
             if len(self.pretokens) >= CACHED_WORDS:
