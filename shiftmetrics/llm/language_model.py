@@ -189,7 +189,14 @@ def count_words(texts: DataFrame) -> DataFrame:
 def prepare(counts: DataFrame) -> tuple[Model, int, int]:
     """A model without its network, the number of training tokens, and of different ones."""
     tokens, kinds = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("times"), "word").limit(FREQUENT).toPandas()
+    # the least count that leaves no more than FREQUENT words, from a histogram of a few thousand bins
+    size, room, least = F.floor(F.log("times") * 64), FREQUENT, None
+    for row in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["size"]
+    top = counts.where(size >= F.lit(least)).toPandas()
     words, times = top["word"].to_numpy(np.int64), top["times"].to_numpy(np.int64)
     if END not in words:
         words, times = np.append(words, END), np.append(times, 0)

@@ -14,11 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftmetrics.plans.storage import checkpoint_root
+
 WORD = r"[^\x20\x09-\x0D]+"
 CELL_BITS = 16
 BLOCKS = 4096
 WEIGHTS = (5, 2, 1)
 LIMIT = 3
+#: Up to so many sources the plan is broadcast; with BLOCKS bounded it then takes a few MB.
+BROADCAST_SOURCES = 20_000
 
 
 def cell(seed: int) -> Column:
@@ -69,7 +73,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, limit: float
 
     docs needs doc_id, source and text and keeps its other columns, save any with the added names. A null or empty text has no words;
     a null source is a source of its own. Documents that share an id are taken together. The same
-    input, weights and seed give the same mix.
+    input, weights and seed give the same mix. Needs a checkpoint folder that all machines share.
     """
     docs = docs.drop("size", "source_size", "target", "copies", "shards")
     own = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
@@ -101,6 +105,10 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, limit: float
     dealt = by_block.groupBy(F.col("source").alias("dealt_source")).agg(F.map_from_entries(F.collect_list(F.struct("block", "own"))).alias("dealt"))
     plan = ends.withColumnRenamed("source", "mixed_source")
     plan = plan.join(dealt, F.col("mixed_source").eqNullSafe(F.col("dealt_source")), "left").drop("dealt_source")
+    # few sources: documents stay where they are. Many: each is small, and a join on the source spreads well
+    checkpoint_root(docs.sparkSession)
+    plan = plan.checkpoint()
+    plan = F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan
     joined = docs.withColumn("mixed_size", own).join(plan, F.col("source").eqNullSafe(F.col("mixed_source")), "left")
     taken = (F.col("whole") + F.when((cell(seed) <= F.col("last_cell")) | (cell(seed) == F.col("extra_cell")), 1).otherwise(0)).cast("int")
     own_shards = F.coalesce(F.slice(F.try_element_at("dealt", place(cell(seed))), F.lit(1), taken), F.array().cast("array<int>"))

@@ -139,7 +139,7 @@ class Encoder(dict):
         normal = "".join(c.lower() for c in unicodedata.normalize("NFC", word)) if not word.isascii() else word.lower()
         if normal.isalpha():
             ids = self._pretoken(normal)
-        elif normal[-1] in ".,;:" and normal[:-1].isalpha():
+        elif normal[-1:] in ".,;:" and normal[:-1].isalpha():
             ids = self._pretoken(normal[:-1]) + self._pretoken(normal[-1])
         else:
             ids = [i for piece in self.vocabulary.pretoken.findall(normal) for i in self._pretoken(piece)]
