@@ -85,7 +85,7 @@ def with_own_date(df: DataFrame, out: str = "own_date", date_serial: str = "date
         for i, layout_def in enumerate(TEXT_DATE_LAYOUTS):
             group = layout_def[2 + which]
             expr = expr.when(F.col(layout) == i,
-                             F.try_element_at(F.col(parts), F.lit(group)).cast("int"))
+                             F.try_element_at(F.col(parts), F.lit(group)).try_cast("int"))
         return expr
 
     y, m, d = "__date_y", "__date_m", "__date_d"

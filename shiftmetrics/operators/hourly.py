@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftmetrics import config
@@ -107,19 +107,25 @@ def recommendations(teams_with_obs: DataFrame, problems: DataFrame,
             .select("team_id", "r.*"))
 
 
+def most_workers(ratio: Column) -> Column:
+    """Whole workers in a load-to-target ratio, at least 0; NULL when it is NULL or no INT."""
+    return F.when(ratio.isNotNull(), F.greatest(F.floor(ratio), F.lit(0))).try_cast("int")
+
+
 def headcount_for_target(agg: DataFrame) -> DataFrame:
     """Most workers that still meet the band target at the observed mean load.
 
     ``max_workers`` = floor(mean / target), 0 when the mean is below target;
     ``change`` = max_workers − worker_count (negative: fewer staff suffice).
+    Both are NULL for a target of 0 and for means beyond any head count.
     """
     band = band_of("hour")
     target = band_target(band)
-    most = F.greatest(F.floor(snap(F.col("mean_incidents") / target)), F.lit(0)).cast("int")
+    most = most_workers(snap(F.try_divide("mean_incidents", target)))
     return agg.select("team_id", "hour", band.alias("band"),
                       F.col("worker_count").cast("int").alias("worker_count"),
                       most.alias("max_workers"),
-                      (most - F.col("worker_count")).cast("int").alias("change"))
+                      F.try_subtract(most, F.col("worker_count")).try_cast("int").alias("change"))
 
 
 def problem_hour_frequency(agg: DataFrame, problems: DataFrame) -> DataFrame:

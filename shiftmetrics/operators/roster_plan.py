@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftmetrics.functions.bands import band_of, band_target, clock_hour
+from shiftmetrics.operators.hourly import most_workers
 
 PLAN_SCHEMA = ("team_id long, roster_id long, start_hour int, end_hour int, headcount int, "
                "proposed_headcount int, worker_hours long, proposed_worker_hours long, "
@@ -132,8 +133,9 @@ def roster_plan(rosters: DataFrame, hourly_agg: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("start_hour"), F.lit(None).cast("int").alias("end_hour"),
         F.lit(None).cast("int").alias("headcount"), F.col("hour").cast("int").alias("hour"),
         F.col("mean_incidents").cast("double").alias("mean_incidents"),
-        F.greatest(F.floor(F.col("mean_incidents") / band_target(band)), F.lit(0))
-        .cast("int").alias("max_workers"))
+        # a target of 0 or a huge mean sets no bound that a roster could reach
+        F.coalesce(most_workers(F.try_divide("mean_incidents", band_target(band))), F.lit(2**31 - 1))
+        .alias("max_workers"))
     teams = hourly_agg.select("team_id").distinct()
     shifts = (rosters.join(teams, "team_id", "left_semi")
               .select("team_id", F.lit("shift").alias("kind"),

@@ -21,7 +21,8 @@ from shiftmetrics.operators import calendar, daily, hourly, observations, scorec
 from shiftmetrics.operators.current_rows import current_rows
 from shiftmetrics.operators.staffing import team_lookup
 from shiftmetrics.plans.sizing import broadcast_if_bounded, dimension_rows
-from shiftmetrics.sources.tables import HOURLY_KEY, HOURLY_VALUES, HOURLY_VERSION, Inputs
+from shiftmetrics.sources.tables import (HOURLY_KEY, HOURLY_VALUES, HOURLY_VERSION, Inputs,
+                                         with_date_columns)
 
 # Columns of the raw count rows that cleaning needs; free text is left out.
 CLEANING_COLUMNS = HOURLY_VALUES
@@ -46,7 +47,7 @@ class TeamAnalysis:
         pushes them through, so each row's regular expressions run once in the
         projection below it instead of being re-inlined into every filter.
         """
-        raw = self.inputs.hourly_counts
+        raw = with_date_columns(self.inputs.hourly_counts)
         keep = list(dict.fromkeys(list(HOURLY_KEY) + list(HOURLY_VERSION)
                                   + list(CLEANING_COLUMNS) + list(self.passthrough)))
         parsed = observations.parse_rows(raw.select(*keep))

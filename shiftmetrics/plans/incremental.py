@@ -329,8 +329,12 @@ def batch_rows(raw: DataFrame, lo, hi) -> DataFrame:
 
 
 def run_in_batches(state: HourlyState, raw: DataFrame, batches: int = 4) -> HourlyState:
-    """Apply the count table in loaded_at batches. A restart resumes after the
-    last recorded load time; rows loaded later form new batches."""
+    """Apply the count table in loaded_at batches.
+
+    Each batch's upper load time is stored before its work starts. A restart
+    first finishes the batch that was under way, over exactly its own range,
+    and then forms new batches of the rows loaded later.
+    """
     done = state.marker()
     after = None
     next_id = 0
@@ -338,6 +342,13 @@ def run_in_batches(state: HourlyState, raw: DataFrame, batches: int = 4) -> Hour
         next_id = int(done["batch_id"]) + 1
         if done.get("upper_loaded_at"):
             after = _dt.datetime.fromisoformat(done["upper_loaded_at"])
+    planned = storage.read_marker(state.spark, state.path("planned"))
+    if planned and int(planned["batch_id"]) == next_id:
+        hi = _dt.datetime.fromisoformat(planned["upper_loaded_at"])
+        state.apply(batch_rows(raw, after, hi), next_id, {"upper_loaded_at": hi.isoformat()})
+        after, next_id = hi, next_id + 1
     for i, (lo, hi) in enumerate(loaded_at_batches(raw, batches, after)):
-        state.apply(batch_rows(raw, lo, hi), next_id + i, {"upper_loaded_at": hi.isoformat()})
+        upper = {"upper_loaded_at": hi.isoformat()}
+        storage.write_marker(state.spark, state.path("planned"), {"batch_id": next_id + i, **upper})
+        state.apply(batch_rows(raw, lo, hi), next_id + i, upper)
     return state

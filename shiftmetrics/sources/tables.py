@@ -8,8 +8,11 @@ checked up front so that a missing required column fails before any work.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 HOURLY_COUNTS = "hourly_counts"
 SHIFT_ROSTERS = "shift_rosters"
@@ -19,6 +22,7 @@ WORKBOOK_FILES = "workbook_files"
 # Columns each job needs from the raw count rows, by role.
 HOURLY_KEY = ("team_id", "source_file", "source_row")
 HOURLY_VERSION = ("loaded_at", "row_id")
+DATE_COLUMNS = {"date_text": "string", "date_serial": "double"}
 HOURLY_VALUES = ("date_text", "date_serial", "hour_text", "incidents_text")
 HOURLY_REQUIRED = HOURLY_KEY + HOURLY_VERSION + ("hour_text", "incidents_text")
 ROSTER_REQUIRED = ("roster_id", "team_id", "shift", "starts", "ends", "headcount")
@@ -34,6 +38,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def stream_source(spark: SparkSession, folder: str, file_glob: str) -> tuple[str, str]:
+    """Where a stream finds a table's files: ``(folder, file name pattern)``.
+
+    A table may be single files in ``folder`` or, as Spark writes it, a folder of part files.
+    """
+    try:
+        files = spark.read.parquet(f"{folder.rstrip('/')}/{file_glob}").inputFiles()
+    except AnalysisException:  # nothing has arrived yet
+        files = []
+    for file in files:
+        table = file.rsplit("/", 2)[-2]
+        if fnmatch(table, file_glob):
+            return f"{folder.rstrip('/')}/{table}", "*.parquet"
+    return folder, file_glob
+
+
 def require_columns(df: DataFrame, columns, what: str) -> None:
     """Raise ``ValueError`` naming the first required column that is absent."""
     present = set(df.columns)
@@ -42,6 +62,12 @@ def require_columns(df: DataFrame, columns, what: str) -> None:
             raise ValueError(f"{what} lacks required column {c!r}")
 
 
+def with_date_columns(counts: DataFrame) -> DataFrame:
+    """Count rows with both date columns; one that a source lacks is NULL."""
+    missing = {c: F.lit(None).cast(kind) for c, kind in DATE_COLUMNS.items() if c not in counts.columns}
+    return counts.withColumns(missing) if missing else counts
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The raw tables one analysis run reads."""

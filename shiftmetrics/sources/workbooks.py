@@ -18,11 +18,13 @@ the job: ``not_xlsx`` (not a zip archive at all, e.g. a legacy .xls),
 from __future__ import annotations
 
 import io
+import math
 import posixpath
 import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -83,10 +85,10 @@ def _date_format(code: str) -> bool:
 
 
 def number_text(value: float) -> str:
-    """A number in shortest decimal form: 3.0 → ``3``, 7.5 → ``7.5``."""
+    """A number in shortest decimal form, never with an exponent: 3.0 → ``3``, 7.5 → ``7.5``."""
     if value.is_integer() and abs(value) < 1e16:
         return str(int(value))
-    return repr(value)
+    return format(Decimal(repr(value)), "f") if math.isfinite(value) else repr(value)
 
 
 def _column_index(ref: str) -> int:

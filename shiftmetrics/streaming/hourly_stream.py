@@ -16,16 +16,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftmetrics.plans.incremental import HourlyState
+from shiftmetrics.sources.tables import stream_source
 
 
 def hourly_counts_stream(spark: SparkSession, folder: str, file_glob: str = "hourly_counts*.parquet",
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """New Parquet files of count rows landing in ``folder``, as a stream."""
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{file_glob}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    source, names = stream_source(spark, folder, file_glob)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", names)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(source)
 
 
 def run_hourly_stream(stream: DataFrame, state: HourlyState, checkpoint: str,

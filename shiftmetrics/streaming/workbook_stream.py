@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shiftmetrics.plans import storage
 from shiftmetrics.sources import workbooks
+from shiftmetrics.sources.tables import stream_source
 
 LISTING_SCHEMA = "path string, modified_at timestamp_ntz, length bigint, content binary"
 
@@ -24,10 +25,11 @@ LISTING_SCHEMA = "path string, modified_at timestamp_ntz, length bigint, content
 def upload_listing_stream(spark: SparkSession, folder: str, file_glob: str = "workbook_files*.parquet",
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """New Parquet files of a binary upload listing landing in ``folder``."""
-    reader = spark.readStream.schema(LISTING_SCHEMA).option("pathGlobFilter", file_glob)
+    source, names = stream_source(spark, folder, file_glob)
+    reader = spark.readStream.schema(LISTING_SCHEMA).option("pathGlobFilter", names)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(source)
 
 
 def upload_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
