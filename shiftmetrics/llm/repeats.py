@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftmetrics.llm.words import mixed, powers, word_hashes
+from shiftmetrics.plans.storage import checkpoint_root
 
 WIDTH = 20
 GAP = 12
@@ -56,6 +57,7 @@ def find_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     docs needs doc_id and text; other columns are ignored. A passage is one of `width` words or more
     that also stands in a document with a lower id, named by first_doc_id, or earlier in its own. Overlapping
     units are joined. Null, empty and shorter texts have none. Rows that share an id are one document.
+    Needs a checkpoint folder that all machines share.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +80,9 @@ def find_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     texts = docs.where("doc_id is not null").selectExpr("cast(doc_id as long) doc_id", "cast(text as binary) text")
     found = texts.mapInArrow(cut, "doc_id long, digest long, start long, end long, again boolean")
     shared = found.where("not again").groupBy(F.col("digest").alias("shared")).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-    shared = shared.where("first_doc_id < last_doc_id").drop("last_doc_id")
+    # written out, so that the join below has plain shuffles on both sides and can split a digest with very many units
+    checkpoint_root(docs.sparkSession)
+    shared = shared.where("first_doc_id < last_doc_id").drop("last_doc_id").checkpoint()
     later = found.join(shared, found["digest"] == shared["shared"], "left").where("again or doc_id > first_doc_id")
     span = F.struct("start", "end", F.coalesce("first_doc_id", "doc_id").alias("first_doc_id"))
     grown = lambda spans, s: F.when(
