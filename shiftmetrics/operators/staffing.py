@@ -5,8 +5,8 @@ into one lookup row per team holding its two band targets and an array of 24
 hourly head counts, so that attaching staff and targets to count rows is a
 single equi-join on ``team_id`` followed by an array lookup. The lookup is
 broadcast only when a row count of the rosters and teams proves it small;
-above that bound the join is left to a shuffle, where adaptive execution
-splits the partition of a team that sends a large share of all rows.
+above that bound the join is left to a shuffle, which gathers all rows of a
+team in one task unless adaptive execution can split it.
 """
 
 from __future__ import annotations
