@@ -95,14 +95,10 @@ class AnalysisOptions:
     default_date: date given to every row of a team none of whose valid rows
         carries a usable date. ``None`` means the session's current date.
     targets: fallback band targets for teams without their own.
-    broadcast_rows: most team rows for which the per-team lookup table
-        (targets and 24-hour staffing) is broadcast; above it a shuffle join
-        with adaptive skew handling is used instead.
     strict: raise ``ValueError`` when no count row is valid. Off by default,
         because the check costs a Spark job before the analysis runs.
     """
 
     default_date: _dt.date | None = None
     targets: Targets = field(default_factory=Targets)
-    broadcast_rows: int = 2_000_000
     strict: bool = False

@@ -103,7 +103,7 @@ def uncovered_hours(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Team-date-hours reported by more than one observation."""
     a = _analysis(spark, folder)
-    return observations.repeated_samples(a.measured, a.options.default_date)
+    return observations.repeated_samples(a.slots, a.options.default_date)
 
 
 # -- hourly -----------------------------------------------------------------
@@ -116,7 +116,9 @@ def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
 def queue_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly profile per team and queue."""
     a = _analysis(spark, folder, passthrough=("queue",))
-    return hourly.hourly_profile(hourly.hourly_aggregate(a.measured, by=("queue",)), by=("queue",))
+    slots = observations.hour_slots(a.parsed, by=("queue",))
+    measured = observations.measure(slots, a.lookup, a.options.targets)
+    return hourly.hourly_profile(hourly.hourly_aggregate(measured, by=("queue",)), by=("queue",))
 
 
 def hourly_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,8 +143,7 @@ def headcount_for_target(spark: SparkSession, folder: str) -> DataFrame:
 
 def problem_hour_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """For each hour of day, the share of teams for which it is a problem hour."""
-    a = _analysis(spark, folder)
-    return hourly.problem_hour_frequency(a.hourly_agg, a.problem_hours)
+    return hourly.problem_hour_frequency(_analysis(spark, folder).hourly_agg)
 
 
 def hourly_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,7 +242,7 @@ def site_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_load_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per team and band: approximate median and 90th percentile of load."""
-    return scorecard.approx_load_quantiles(_analysis(spark, folder).measured)
+    return scorecard.approx_load_quantiles(_analysis(spark, folder).staffed_rows)
 
 
 # -- calendars --------------------------------------------------------------
@@ -339,7 +340,7 @@ def ingest_workbooks_incremental(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_load_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Expected incidents and load per worker per team, date and hour, next two weeks."""
     a = _analysis(spark, folder)
-    return forecast.hourly_load_forecast(a.measured, a.lookup, targets=a.options.targets)
+    return forecast.hourly_load_forecast(a.slots, a.lookup, targets=a.options.targets)
 
 
 def roster_optimization(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Month calendars: Monday-first grids of whole weeks, and their status cells.
 
 Grids are generated per (team, month) with ``sequence`` over dates, so the
-work grows with the number of team-months and never leaves Spark. Cells are
-joined to the daily table on the full date, so a cell only ever shows its own
-date's figures.
+work grows with the number of team-months and never leaves Spark. Each month
+carries its daily figures by date, so a cell only ever shows its own date's.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftmetrics.functions.dates import month_name, weekday_short
@@ -34,14 +35,15 @@ def report_months(daily: DataFrame, months: str = "first") -> DataFrame:
     return span.select("team_id", F.explode(every).alias("month_start"))
 
 
-def month_cells(months: DataFrame) -> DataFrame:
+def month_cells(months: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Grid cells for each ``month_start``: whole weeks from the week of the
-    1st to the week of the last day. Padding cells have a NULL date and day 0."""
+    1st to the week of the last day. Padding cells have a NULL date and day 0.
+    Columns of ``months`` named in ``keep`` are repeated on its cells."""
     m = F.col("month_start")
     last = F.last_day(m)
     first_cell = F.date_sub(m, F.weekday(m))
     last_cell = F.date_add(last, F.lit(6) - F.weekday(last))
-    cells = months.select("team_id", "month_start",
+    cells = months.select("team_id", "month_start", *keep,
                           F.posexplode(F.sequence(first_cell, last_cell)).alias("pos", "cell"))
     inside = F.trunc("cell", "month") == F.col("month_start")
     return cells.select(
@@ -54,6 +56,7 @@ def month_cells(months: DataFrame) -> DataFrame:
         weekday_short((F.col("pos") % 7).cast("int")).alias("weekday_short"),
         F.when(inside, F.col("cell")).alias("date"),
         F.when(inside, F.dayofmonth("cell")).otherwise(F.lit(0)).cast("int").alias("day"),
+        *keep,
     )
 
 
@@ -62,6 +65,29 @@ def month_grid(daily: DataFrame) -> DataFrame:
     return month_cells(report_months(daily, "all")).select(*GRID_COLUMNS)
 
 
+def _months_with_figures(daily: DataFrame, months: str) -> DataFrame:
+    """``report_months`` with ``figures``, each month's daily results by date.
+
+    Daily rows are gathered per team and month, at most 31 of them; a month
+    without any is made from the gap up to the team's next reported month.
+    """
+    month = F.trunc("date", "month").alias("reported")
+    entry = F.struct("date", F.struct("total_incidents", "day_shift_avg", "night_shift_avg",
+                                      status_expr().alias("status")))
+    reported = (daily.groupBy("team_id", month)
+                .agg(F.map_from_entries(F.collect_list(entry)).alias("figures")))
+    team = Window.partitionBy("team_id").orderBy("reported")
+    if months == "first":
+        return (reported.withColumn("place", F.row_number().over(team)).where(F.col("place") == 1)
+                .select("team_id", F.col("reported").alias("month_start"), "figures"))
+    if months != "all":
+        raise ValueError("months must be 'first' or 'all'")
+    until = F.coalesce(F.add_months(F.lead("reported").over(team), -1), F.col("reported"))
+    return (reported.withColumn("until", until)
+            .select("team_id", "figures",
+                    F.explode(F.sequence("reported", "until", F.expr("INTERVAL 1 MONTH"))).alias("month_start")))
+
+
 def calendar_status(daily: DataFrame, months: str = "first") -> DataFrame:
     """Calendar cells with the figures and target status of their own date.
 
@@ -69,14 +95,13 @@ def calendar_status(daily: DataFrame, months: str = "first") -> DataFrame:
     without a daily row, else ``both``, ``one`` or ``neither``. By default only
     the report month (the first date's) is shown; ``months="all"`` shows each.
     """
-    cells = month_cells(report_months(daily, months))
-    figures = daily.select("team_id", "date", "total_incidents", "day_shift_avg",
-                           "night_shift_avg", status_expr().alias("day_status"))
-    joined = cells.join(figures, ["team_id", "date"], "left")
+    cells = month_cells(_months_with_figures(daily, months), ["figures"])
+    shown = cells.withColumn("f", F.when(F.col("date").isNotNull(),
+                                         F.try_element_at("figures", F.col("date"))))
     status = (F.when(F.col("date").isNull(), F.lit("padding"))
-              .when(F.col("day_status").isNull(), F.lit("no_data"))
-              .otherwise(F.col("day_status")))
-    return joined.select(*CALENDAR_COLUMNS[:-1], status.alias("status"))
+              .otherwise(F.coalesce("f.status", F.lit("no_data"))))
+    return shown.select(*CALENDAR_COLUMNS[:-4], "f.total_incidents", "f.day_shift_avg",
+                        "f.night_shift_avg", status.alias("status"))
 
 
 # Reference SQL (DuckDB, over the raw tables) restating what the jobs return.

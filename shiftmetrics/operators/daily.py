@@ -1,11 +1,9 @@
 """Per-date results: daily band means, flags, and what is derived from them.
 
-Observations are first reduced to one *date partial* per (team, own date):
-total incidents, sum and count of each band's load per worker, a bitmask of
-the hours seen, and the team's targets. That aggregation is combined map-side
-and keyed by team and date, so a team holding a large share of all rows is
-spread over its dates. Every per-date job then reads these partials, whose
-size per team the calendar bounds.
+The hourly slots of every team are reduced to one *date partial* per (team,
+own date): total incidents, sum and count of each band's load per worker, a
+bitmask of the hours seen, and the team's targets. Every per-date job reads
+these partials, whose size per team the calendar bounds.
 
 A band mean is the mean of per-row ratios (not a ratio of sums), 0 when the
 band has no rows; the met flags test the unrounded means, the shown averages
@@ -34,21 +32,20 @@ MET_MARK = "✅"
 MISSED_MARK = "❌"
 
 
-def _band_ratio(band: str) -> Column:
-    return F.when(F.col("band") == F.lit(band), F.col("incidents_per_worker"))
+def band_sums(band: str) -> list[Column]:
+    """Sum and number of loads per worker in a band, as ``<band>_sum`` and ``<band>_n``."""
+    inside = F.col("band") == F.lit(band)
+    return [F.sum(F.when(inside, F.col("load_sum"))).alias(f"{band}_sum"),
+            F.sum(F.when(inside, F.col("load_rows")).otherwise(F.lit(0))).alias(f"{band}_n")]
 
 
 def date_partials(measured: DataFrame) -> DataFrame:
     """One row per (team, own date), the NULL own date forming its own group."""
-    hour_bit = F.expr("shiftleft(1L, CAST(floor(hour) AS INT))")
     return (measured.groupBy("team_id", "own_date")
             .agg(F.sum("incidents").alias("total_incidents"),
-                 F.sum(_band_ratio(DAY)).alias("day_sum"),
-                 F.count(_band_ratio(DAY)).alias("day_n"),
-                 F.sum(_band_ratio(NIGHT)).alias("night_sum"),
-                 F.count(_band_ratio(NIGHT)).alias("night_n"),
-                 F.count(F.lit(1)).alias("rows"),
-                 F.bit_or(hour_bit).alias("hour_mask"),
+                 *band_sums(DAY), *band_sums(NIGHT),
+                 F.sum("rows").alias("rows"),
+                 F.bit_or(F.expr("shiftleft(1L, hour)")).alias("hour_mask"),
                  F.max("day_target").alias("day_target"),
                  F.max("night_target").alias("night_target")))
 
@@ -58,14 +55,15 @@ def dated_partials(partials: DataFrame, default_date: _dt.date | None) -> DataFr
     return resolve_group_dates(partials, default_date)
 
 
-def _mean(sum_col: str, n_col: str) -> Column:
+def band_mean(sum_col: str, n_col: str) -> Column:
+    """A band's mean load per worker; 0 for an empty band."""
     return F.when(F.col(n_col) > 0, snap(F.col(sum_col) / F.col(n_col))).otherwise(F.lit(0.0))
 
 
 def daily_full(dated: DataFrame) -> DataFrame:
     """Daily rows with unrounded means and targets kept for later steps."""
-    day_mean = _mean("day_sum", "day_n")
-    night_mean = _mean("night_sum", "night_n")
+    day_mean = band_mean("day_sum", "day_n")
+    night_mean = band_mean("night_sum", "night_n")
     return dated.select(
         "team_id", "date",
         F.when(F.col("dated"), weekday_name("date"))
@@ -206,10 +204,10 @@ def monthly_scorecard(dated: DataFrame) -> DataFrame:
     from shiftmetrics.operators.scorecard import band_rows
 
     return band_rows(agg, ["team_id", "year", "month"],
-                     _mean("day_sum", "day_n"), _mean("night_sum", "night_n"))
+                     band_mean("day_sum", "day_n"), band_mean("night_sum", "night_n"))
 
 
-def approx_daily_total_quantiles(daily: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_daily_total_quantiles(daily: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per calendar month over all teams: exact day count and approximate
     median, 90th and 99th percentile of daily totals (mergeable sketches, so
     no month's values are gathered in one place)."""

@@ -7,14 +7,12 @@ after its last reported date. Staff on duty come from the current roster, so
 each forecast hour also shows the expected load per worker against the band
 target, which is what staffing plans are checked against.
 
-Everything is grouped by (team, date, hour) or (team, weekday, hour), so a
-team holding a large share of the rows is spread over many groups, and the
-future grid is generated per team with ``sequence``.
+Everything works on hourly sums, of which the calendar bounds a team's number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftmetrics.config import Targets
@@ -22,31 +20,44 @@ from shiftmetrics.functions.bands import band_of, band_target
 from shiftmetrics.functions.numbers import round2, snap
 
 
+def with_last_date(slots: DataFrame) -> DataFrame:
+    """Dated slots with ``last_date``, the team's latest date.
 
-def hourly_load_forecast(measured: DataFrame, lookup: DataFrame, horizon_days: int = 14,
+    A date later than the team's latest upload is a typing error and is left
+    out, so that it cannot move the forecast years ahead.
+    """
+    team = Window.partitionBy("team_id")
+    return (slots.where(F.col("own_date").isNotNull())
+            .withColumn("loaded", F.max("last_loaded_at").over(team))
+            .where(F.col("own_date") <= F.to_date("loaded"))
+            .withColumn("last_date", F.max("own_date").over(team)))
+
+
+def seasonal_profile(dated: DataFrame, history_weeks: int = 8) -> DataFrame:
+    """Mean incidents per team, weekday and hour over the weeks up to ``last_date``."""
+    return (dated.where(F.col("own_date") > F.date_sub("last_date", 7 * history_weeks))
+            .groupBy("team_id", "last_date", F.weekday("own_date").alias("weekday"), "hour")
+            .agg(snap(F.avg("incidents")).alias("expected"), F.count(F.lit(1)).alias("samples")))
+
+
+def hourly_load_forecast(slots: DataFrame, lookup: DataFrame, horizon_days: int = 14,
                          history_weeks: int = 8, targets: Targets = Targets()) -> DataFrame:
     """Expected incidents per team, future date and hour.
 
-    ``measured`` holds valid rows with their own dates; rows without a date
-    are left out. The history is the ``history_weeks`` weeks up to each
+    ``slots`` holds valid rows summed per team, own date and hour; those without
+    a date are left out. The history is the ``history_weeks`` weeks up to each
     team's last date; hours a team never reported in that window get no
     forecast.
     """
-    slots = (measured.where(F.col("own_date").isNotNull())
-             .groupBy("team_id", F.col("own_date").alias("date"),
-                      F.floor("hour").cast("int").alias("hour"))
-             .agg(F.sum("incidents").alias("incidents")))
-    last = slots.groupBy("team_id").agg(F.max("date").alias("last_date"))
-    recent = (slots.join(last, "team_id")
-              .where(F.col("date") > F.date_sub("last_date", 7 * history_weeks)))
-    profile = (recent.groupBy("team_id", F.weekday("date").alias("weekday"), "hour")
-               .agg(snap(F.avg("incidents")).alias("expected"), F.count(F.lit(1)).alias("samples")))
-    days = F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon_days))
-    future = (last.select("team_id", F.explode(days).alias("forecast_date"))
-              .withColumn("weekday", F.weekday("forecast_date")))
-    staffed = lookup.select("team_id", "day_target", "night_target", "workers_by_hour")
-    joined = (future.join(profile, ["team_id", "weekday"])
-              .join(staffed, "team_id", "left")
+    profile = seasonal_profile(with_last_date(slots), history_weeks)
+    # The first day after last_date that falls on the weekday, and every week from there.
+    ahead = F.pmod(F.col("weekday") - F.weekday("last_date") - 1, F.lit(7)) + 1
+    days = F.filter(F.transform(F.sequence(F.lit(0), F.lit(horizon_days), F.lit(7)),
+                                lambda d: F.date_add("last_date", (ahead + d).cast("int"))),
+                    lambda day: day <= F.date_add("last_date", horizon_days))
+    joined = (profile.withColumn("forecast_date", F.explode(days))
+              .join(lookup.select("team_id", "day_target", "night_target", "workers_by_hour"),
+                    "team_id", "left")
               .withColumn("day_target", F.coalesce("day_target", F.lit(targets.day)))
               .withColumn("night_target", F.coalesce("night_target", F.lit(targets.night))))
     workers = F.coalesce(F.try_element_at("workers_by_hour", F.col("hour") + 1), F.lit(0)).cast("int")

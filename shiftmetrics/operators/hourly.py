@@ -1,9 +1,7 @@
 """Hour-of-day results: the hourly profile and what is derived from it.
 
-The profile groups observations by team and whole hour of day (7.5 matches no
-hour). Grouping keys are (team, hour), so even a team that sends a third of
-all rows is spread over 24 groups, and the aggregation is combined map-side
-before the shuffle; everything after it works on at most 24 rows per team.
+The profile adds up each team's hourly slots by whole hour of day (7.5 matches
+no hour). Everything after it works on at most 24 rows per team.
 """
 
 from __future__ import annotations
@@ -20,17 +18,24 @@ from shiftmetrics.operators.sql_parts import HOURLY, UP_TO_MEASURED, r1, r2, wit
 
 
 
-def hourly_aggregate(measured: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per (team, *by, whole hour): unrounded mean incidents, staff, samples, targets."""
-    whole = measured.where(F.col("hour") == F.floor("hour"))
-    return (whole.groupBy("team_id", *by, F.col("hour").cast("int").alias("hour"))
-            .agg(snap(F.avg("incidents")).alias("mean_incidents"),
+def hourly_sums(measured: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per (team, *by, hour): unrounded mean incidents, staff, samples, targets.
+
+    An hour seen only in fractions (7.5) has no samples and a NULL mean.
+    """
+    return (measured.groupBy("team_id", *by, "hour")
+            .agg(snap(F.try_divide(F.sum("whole_incidents"), F.sum("whole_rows"))).alias("mean_incidents"),
                  F.max("workers").alias("worker_count"),
-                 F.count(F.lit(1)).alias("days_count"),
+                 F.sum("whole_rows").alias("days_count"),
                  F.max("day_target").alias("day_target"),
                  F.max("night_target").alias("night_target")))
 
 
+def hourly_aggregate(measured: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``hourly_sums`` of the hours that have samples."""
+    return hourly_sums(measured, by).where(F.col("days_count") > 0)
+
+
 def _ratio(agg: DataFrame):
     return F.when(F.col("worker_count") > 0,
                   round2(snap(F.col("mean_incidents") / F.col("worker_count"))))
@@ -60,25 +65,31 @@ def hourly_report(agg: DataFrame, headings: dict[str, str] | None = None) -> Dat
             .orderBy("team_id", "hour"))
 
 
-def problem_hours(agg: DataFrame) -> DataFrame:
-    """Hours whose *rounded* load per worker is below their band's target.
+def with_problems(agg: DataFrame) -> DataFrame:
+    """Adds ``band``, ``target``, ``incidents_per_worker`` and ``problem`` to hourly sums.
 
-    Rounding first means 5.0967 shows as 5.10 and is not a problem at 5.1,
-    unlike the daily and overall flags, which test unrounded means.
+    An hour is a problem when its *rounded* load per worker is below its band's
+    target. Rounding first means 5.0967 shows as 5.10 and is not a problem at
+    5.1, unlike the daily and overall flags, which test unrounded means.
     """
-    band = band_of("hour")
-    ratio = _ratio(agg)
-    target = band_target(band)
-    return (agg.select("team_id", band.alias("band"), "hour", hour_label("hour").alias("hour_str"),
-                       ratio.alias("incidents_per_worker"), target.alias("target"))
-            .where(F.col("incidents_per_worker").isNotNull()
-                   & (F.col("incidents_per_worker") < F.col("target"))))
+    return (agg.withColumn("band", band_of("hour"))
+            .withColumn("target", band_target("band"))
+            .withColumn("incidents_per_worker", _ratio(agg))
+            .withColumn("problem", F.coalesce(F.col("incidents_per_worker") < F.col("target"), F.lit(False))))
+
+
+def problem_hours(agg: DataFrame) -> DataFrame:
+    """Hours whose rounded load per worker is below their band's target."""
+    return (with_problems(agg).where("problem")
+            .select("team_id", "band", "hour", hour_label("hour").alias("hour_str"),
+                    "incidents_per_worker", "target"))
 
 
-def recommendations(teams_with_obs: DataFrame, problems: DataFrame,
-                    actions: dict[str, str] | None = None) -> DataFrame:
+def recommendations(sums: DataFrame, actions: dict[str, str] | None = None) -> DataFrame:
     """Staffing advice per team and band from its problem hours.
 
+    ``sums`` are the ``hourly_sums`` of every team with observations.
+
     ``problem_list`` holds the band's problem hours in hour order as
     ``HH:00 x.xx`` joined by ``, ``. With problems the action is the band's
     entry in ``actions``: by default fewer or reassigned staff for a weak day
@@ -87,23 +98,25 @@ def recommendations(teams_with_obs: DataFrame, problems: DataFrame,
     hours gets ``none``, even when it has no data at all.
     """
     actions = actions or config.DEFAULT_ACTIONS
-    item = F.struct(F.col("hour"),
-                    F.concat_ws(" ", F.col("hour_str"), fixed2("incidents_per_worker")).alias("t"))
-    per_band = (problems.groupBy("team_id")
-                .agg(*[F.count_if(F.col("band") == b).alias(f"{b}_n") for b in (DAY, NIGHT)],
-                     *[F.array_sort(F.collect_list(F.when(F.col("band") == b, item)))
-                       .alias(f"{b}_items") for b in (DAY, NIGHT)]))
-    joined = teams_with_obs.select("team_id").join(per_band, "team_id", "left")
+    item = F.struct(F.col("hour"), F.concat_ws(" ", hour_label("hour"), fixed2("incidents_per_worker"))
+                    .alias("t"))
+
+    def weak(b: str) -> Column:
+        return F.col("problem") & (F.col("band") == b)
+
+    per_band = (with_problems(sums).groupBy("team_id")
+                .agg(*[F.count_if(weak(b)).alias(f"{b}_n") for b in (DAY, NIGHT)],
+                     *[F.array_sort(F.collect_list(F.when(weak(b), item))).alias(f"{b}_items")
+                       for b in (DAY, NIGHT)]))
 
     def band_row(b: str):
-        n = F.coalesce(F.col(f"{b}_n"), F.lit(0))
-        text = F.coalesce(F.array_join(F.transform(F.col(f"{b}_items"), lambda x: x["t"]), ", "),
-                          F.lit(""))
+        n = F.col(f"{b}_n")
+        text = F.array_join(F.transform(F.col(f"{b}_items"), lambda x: x["t"]), ", ")
         action = F.when(n > 0, F.lit(actions[b])).otherwise(F.lit("none"))
         return F.struct(F.lit(b).alias("band"), n.cast("bigint").alias("problem_count"),
                         text.alias("problem_list"), action.alias("action"))
 
-    return (joined.select("team_id", F.explode(F.array(band_row(DAY), band_row(NIGHT))).alias("r"))
+    return (per_band.select("team_id", F.explode(F.array(band_row(DAY), band_row(NIGHT))).alias("r"))
             .select("team_id", "r.*"))
 
 
@@ -128,16 +141,14 @@ def headcount_for_target(agg: DataFrame) -> DataFrame:
                       F.try_subtract(most, F.col("worker_count")).try_cast("int").alias("change"))
 
 
-def problem_hour_frequency(agg: DataFrame, problems: DataFrame) -> DataFrame:
+def problem_hour_frequency(agg: DataFrame) -> DataFrame:
     """For each hour 0..23, the share of teams with data there that have a problem."""
-    spark = agg.sparkSession
-    with_data = agg.groupBy("hour").agg(F.count(F.lit(1)).alias("teams_with_data"))
-    weak = problems.groupBy("hour").agg(F.count(F.lit(1)).alias("problem_teams"))
-    hours = spark.range(24).select(F.col("id").cast("int").alias("hour"))
-    counts = (hours.join(with_data, "hour", "left").join(weak, "hour", "left")
-              .select("hour",
-                      F.coalesce("teams_with_data", F.lit(0)).cast("bigint").alias("teams_with_data"),
-                      F.coalesce("problem_teams", F.lit(0)).cast("bigint").alias("problem_teams")))
+    seen = (with_problems(agg).groupBy("hour")
+            .agg(F.count(F.lit(1)).alias("with_data"), F.count_if("problem").alias("weak")))
+    hours = agg.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
+    counts = (hours.join(seen, "hour", "left")
+              .select("hour", F.coalesce("with_data", F.lit(0)).cast("bigint").alias("teams_with_data"),
+                      F.coalesce("weak", F.lit(0)).cast("bigint").alias("problem_teams")))
     return counts.select("hour", band_of("hour").alias("band"), "teams_with_data", "problem_teams",
                          percent(F.col("problem_teams"), F.col("teams_with_data")).alias("problem_pct"))
 

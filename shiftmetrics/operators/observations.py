@@ -1,16 +1,14 @@
 """Cleaning current rows into observations.
 
 Validity and a row's own date depend on the row alone, so they are plain
-column expressions. Only two things need other rows:
-
-* staff on duty and targets, from the per-team lookup (one equi-join);
-* the default date: a team none of whose valid rows has a usable date gets
-  one fallback date on every row.
-
-The fallback is resolved on aggregates wherever a job allows: rows are first
-grouped by (team, own date) — the NULL date forming one group — and the team
-decision is made on that small table, bounded per team by the calendar, rather
-than by a second pass over the rows.
+column expressions. Staff on duty and band depend only on the team and the
+whole hour, so valid rows are first summed per (team, own date, hour of day).
+These *slots* are combined map-side, spread even a very large team over its
+dates and hours, and are bounded per team by the calendar; the per-team staffing
+and targets are joined to them rather than to the rows.
+
+A team none of whose valid rows has a usable date gets one default date on
+every row. That, too, is decided on the slots: the NULL date forms one group.
 """
 
 from __future__ import annotations
@@ -60,34 +58,71 @@ def parse_rows(current: DataFrame) -> DataFrame:
     return with_own_date(parsed.withColumn("reject_reason", reason))
 
 
-def measure(parsed: DataFrame, lookup: DataFrame, targets: Targets = Targets()) -> DataFrame:
-    """Valid rows with staff on duty, load per worker, band and team targets.
+def valid_rows(parsed: DataFrame) -> DataFrame:
+    """Rows that pass validation, with ``slot_hour``, the whole hour they fall in."""
+    return (parsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
+            .withColumn("slot_hour", F.floor("hour").cast("int")))
+
 
-    ``workers`` sums the head counts of the team's shifts covering
-    ``floor(hour)``; a team without a roster has 0. ``incidents_per_worker``
-    is NULL when nobody is on duty. Teams absent from the lookup get the
-    default targets. No default date is applied here.
+def hour_slots(parsed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Valid rows summed per (team, own date, hour of day, ``by`` columns).
+
+    ``hour`` is the whole hour; 7.5 falls in slot 7. ``whole_incidents`` and
+    ``whole_rows`` cover only rows whose hour is exactly whole, which is what
+    hourly profiles use.
+    """
+    whole = F.col("hour") == F.floor("hour")
+    return (valid_rows(parsed)
+            .groupBy("team_id", "own_date", "slot_hour", *by)
+            .agg(F.sum("incidents").alias("incidents"),
+                 F.count(F.lit(1)).alias("rows"),
+                 F.sum(F.when(whole, F.col("incidents"))).alias("whole_incidents"),
+                 F.count_if(whole).alias("whole_rows"),
+                 F.max("loaded_at").alias("last_loaded_at"))
+            .withColumnRenamed("slot_hour", "hour"))
+
+
+def measure(slots: DataFrame, lookup: DataFrame, targets: Targets = Targets()) -> DataFrame:
+    """Slots with staff on duty, summed load per worker, band and team targets.
+
+    ``workers`` sums the head counts of the team's shifts covering the hour; a
+    team without a roster has 0. All rows of a slot share its staff, so the sum
+    of their loads per worker is ``load_sum`` = incidents / workers, over
+    ``load_rows`` rows; with nobody on duty these are NULL and 0. Teams absent
+    from the lookup get the default targets. No default date is applied here.
     """
-    valid = parsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    workers = F.coalesce(
-        F.try_element_at(F.col("workers_by_hour"), F.floor("hour").cast("int") + 1), F.lit(0))
-    return (valid.join(lookup, "team_id", "left")
+    workers = F.coalesce(F.try_element_at("workers_by_hour", F.col("hour") + 1), F.lit(0))
+    staffed = F.col("workers") > 0
+    return (slots.join(lookup, "team_id", "left")
             .withColumn("workers", workers.cast("int"))
-            .withColumn("incidents_per_worker",
-                        F.when(F.col("workers") > 0, F.col("incidents") / F.col("workers")))
+            .withColumn("load_sum", F.when(staffed, F.col("incidents") / F.col("workers")))
+            .withColumn("load_rows", F.when(staffed, F.col("rows")).otherwise(F.lit(0)))
             .withColumn("band", band_of("hour"))
             .withColumn("day_target", F.coalesce(F.col("day_target"), F.lit(targets.day)))
             .withColumn("night_target", F.coalesce(F.col("night_target"), F.lit(targets.night)))
             .drop("workers_by_hour"))
 
 
-def team_date_flags(measured: DataFrame) -> DataFrame:
-    """``(team_id, has_date)``: whether any valid row of the team has its own date."""
-    return measured.groupBy("team_id").agg(F.bool_or(F.col("own_date").isNotNull()).alias("has_date"))
+def staffed_rows(parsed: DataFrame, measured: DataFrame) -> DataFrame:
+    """Valid rows one by one, with ``workers``, ``incidents_per_worker``, ``band``
+    and ``has_date`` (whether any valid row of the team has a date of its own).
+
+    Both sides meet on team and hour, at most 24 rows per team on the small
+    side. No later step needs the rows grouped by team, so adaptive execution
+    can broadcast that side or split a very large team.
+    """
+    dated = F.max(F.col("dated").cast("int")).over(Window.partitionBy("team_id")) == 1
+    hours = (measured.groupBy("team_id", F.col("hour").alias("slot_hour"))
+             .agg(F.max("workers").alias("workers"),
+                  F.bool_or(F.col("own_date").isNotNull()).alias("dated"))
+             .select("team_id", "slot_hour", "workers", dated.alias("has_date")))
+    return (valid_rows(parsed).join(hours, ["team_id", "slot_hour"]).drop("slot_hour")
+            .withColumn("incidents_per_worker",
+                        F.when(F.col("workers") > 0, F.col("incidents") / F.col("workers")))
+            .withColumn("band", band_of("hour")))
 
 
-def with_default_dates(measured: DataFrame, flags: DataFrame,
-                       default_date: _dt.date | None) -> DataFrame:
+def with_default_dates(rows: DataFrame, default_date: _dt.date | None) -> DataFrame:
     """Row-level date labels: ``obs_date, date_str, day_name, day``.
 
     Teams with dated rows keep each row's own date (undated rows get NULLs and
@@ -95,9 +130,8 @@ def with_default_dates(measured: DataFrame, flags: DataFrame,
     ``day_name`` ``Tuntematon`` and ``day`` 1.
     """
     fallback = default_date_column(default_date)
-    joined = measured.join(flags, "team_id", "left")
-    has = F.coalesce(F.col("has_date"), F.lit(False))
-    return (joined
+    has = F.col("has_date")
+    return (rows
             .withColumn("obs_date", F.when(has, F.col("own_date")).otherwise(fallback))
             .withColumn("date_str", iso_text("obs_date"))
             .withColumn("day_name", F.when(has, weekday_name("own_date"))
@@ -195,19 +229,17 @@ def date_format_mix(current: DataFrame) -> DataFrame:
 def uncovered_hours(measured: DataFrame) -> DataFrame:
     """Hours with observations but nobody on duty, where load per worker is undefined."""
     return (measured.where(F.col("workers") == 0)
-            .groupBy("team_id", F.floor("hour").cast("int").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("observations"), F.sum("incidents").alias("incidents")))
+            .groupBy("team_id", "hour")
+            .agg(F.sum("rows").alias("observations"), F.sum("incidents").alias("incidents")))
 
 
-def repeated_samples(measured: DataFrame, default_date: _dt.date | None) -> DataFrame:
+def repeated_samples(slots: DataFrame, default_date: _dt.date | None) -> DataFrame:
     """Team-date-hours reported by two or more observations (separate samples)."""
-    groups = (measured.groupBy("team_id", "own_date", F.floor("hour").cast("int").alias("hour"))
-              .agg(F.count(F.lit(1)).alias("samples"), F.sum("incidents").alias("total_incidents")))
-    resolved = resolve_group_dates(groups, default_date)
     # The default date may merge no groups: a team without dates has only the
     # NULL group per hour, so each (team, date, hour) stays one row.
-    return (resolved.where(F.col("samples") >= 2)
-            .select("team_id", F.col("date").alias("obs_date"), "hour", "samples", "total_incidents"))
+    return (resolve_group_dates(slots, default_date).where(F.col("rows") >= 2)
+            .select("team_id", F.col("date").alias("obs_date"), "hour",
+                    F.col("rows").alias("samples"), F.col("incidents").alias("total_incidents")))
 
 
 # Reference SQL (DuckDB, over the raw tables) restating what the jobs return.

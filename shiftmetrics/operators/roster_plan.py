@@ -1,19 +1,13 @@
-"""Choosing shift head counts per team: the leanest roster that meets the targets.
-
-For each team the inputs are its shift rows (start and end hours kept as
-rostered) and, per hour of day, the observed mean incidents. An hour with
-positive load needs at least one worker on duty, and may have at most the
-most workers that still meet its band target, floor(mean / target) (at least
-one). Among head counts within those bounds the plan with the fewest
-worker-hours is chosen; ties go to fewer shifts, then to lower roster ids.
-Hours that no choice can keep within bounds (no shift covers them, or even
-one worker is too many) are reported as unmet.
-
-The search is exact (branch and bound over the team's distinct shift
-intervals; one worker per chosen interval suffices, since more only adds
-worker-hours). It runs per team with ``applyInPandas``: a group holds one
-team's shift rows and 24 hour rows, whatever the team's row count, because
-the hourly means are aggregated by Spark first.
+"""Choosing shift head counts per team: the fewest worker-hours that staff every hour.
+
+An hour with load needs the most workers that still meet its band target,
+floor(mean / target), and at least one. A team's shifts keep their rostered
+hours; each gets a whole head count, so that every hour any shift covers has at
+least its need on duty. Where shifts overlap, staff may exceed the need.
+
+Spark reduces each team to 24 needs and its distinct shifts first. The head
+counts then come from an exact search per team: linear programs solved by the
+dual simplex method, with branch and bound to make the answer whole.
 """
 
 from __future__ import annotations
@@ -21,129 +15,120 @@ from __future__ import annotations
 import math
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftmetrics.functions.bands import band_of, band_target, clock_hour
+from shiftmetrics.functions.bands import band_of, band_target, clock_hour, covers_hour
 from shiftmetrics.operators.hourly import most_workers
 
-PLAN_SCHEMA = ("team_id long, roster_id long, start_hour int, end_hour int, headcount int, "
-               "proposed_headcount int, worker_hours long, proposed_worker_hours long, "
-               "unmet_hours int")
-
-
-def _covered(start: int, end: int) -> list[int]:
-    if start is None or end is None:
-        return []
-    if start < end:
-        return [h for h in range(24) if start <= h < end]
-    return [h for h in range(24) if h >= start or h < end]
+MOST_WORKERS = 2**31 - 1
+NEAR = 1e-4
 
 
-def choose_shifts(intervals: list[tuple[int, int]], need: dict[int, int], cap: dict[int, int]):
-    """Exact leanest choice of intervals: returns (chosen indexes, unmet hours).
+def cheapest(cost: np.ndarray, rows: np.ndarray, least: np.ndarray) -> np.ndarray | None:
+    """The x >= 0 with rows @ x >= least and the smallest cost @ x, or None if there is none.
 
-    ``need`` hours must be covered at least once, ``cap`` bounds every hour's
-    coverage. Hours that cannot be satisfied by any choice are dropped from
-    the constraints and reported.
+    Costs are positive, so all slacks form a dual feasible start.
     """
-    cover = [set(_covered(s, e)) for s, e in intervals]
-    coverable = set().union(*cover) if cover else set()
-    unmet = {h for h in need if h not in coverable}
-    unmet |= {h for h in need if h in coverable and cap.get(h, 1) < 1}
-    must = sorted(h for h in need if h not in unmet)
-    order = sorted(range(len(intervals)), key=lambda i: (len(cover[i]), i))
-    best = {"cost": math.inf, "pick": None}
-
-    def search(pos: int, chosen: list[int], counts: dict[int, int], cost: int) -> None:
-        if cost > best["cost"]:
-            return
-        if all(counts.get(h, 0) >= 1 for h in must):
-            key = (cost, len(chosen), sorted(chosen))
-            if best["pick"] is None or key < (best["cost"], len(best["pick"]), sorted(best["pick"])):
-                best["cost"], best["pick"] = cost, list(chosen)
-            return
-        if pos == len(order):
-            return
-        i = order[pos]
-        if all(counts.get(h, 0) + 1 <= cap.get(h, math.inf) for h in cover[i]):
-            for h in cover[i]:
-                counts[h] = counts.get(h, 0) + 1
-            search(pos + 1, chosen + [i], counts, cost + len(cover[i]))
-            for h in cover[i]:
-                counts[h] -= 1
-        search(pos + 1, chosen, counts, cost)
-
-    search(0, [], {}, 0)
-    if best["pick"] is None:
-        # No choice respects every cap: cover what is needed, report the overfull hours.
-        relaxed = {h: math.inf for h in range(24)}
-        pick, _ = choose_shifts(intervals, {h: 1 for h in must}, relaxed)
-        counts = {}
-        for i in pick:
-            for h in cover[i]:
-                counts[h] = counts.get(h, 0) + 1
-        unmet |= {h for h, c in counts.items() if c > cap.get(h, math.inf)}
-        return pick, sorted(unmet)
-    return best["pick"], sorted(unmet)
-
-
-def _plan_team(pdf: pd.DataFrame) -> pd.DataFrame:
-    shifts = pdf[pdf["kind"] == "shift"].sort_values("roster_id")
-    hours = pdf[pdf["kind"] == "hour"]
-    need = {int(r.hour): 1 for r in hours.itertuples() if r.mean_incidents > 0}
-    cap = {int(r.hour): max(int(r.max_workers), 0) for r in hours.itertuples() if r.mean_incidents > 0}
-    intervals, owner = [], []
-    for r in shifts.itertuples():
-        s = None if pd.isna(r.start_hour) else int(r.start_hour)
-        e = None if pd.isna(r.end_hour) else int(r.end_hour)
-        if (s, e) not in intervals:
-            intervals.append((s, e))
-            owner.append(int(r.roster_id))
-    pick, unmet = choose_shifts(intervals, need, cap)
-    chosen_ids = {owner[i] for i in pick}
-    out = []
-    current = proposed = 0
-    for r in shifts.itertuples():
-        s = None if pd.isna(r.start_hour) else int(r.start_hour)
-        e = None if pd.isna(r.end_hour) else int(r.end_hour)
-        length = len(_covered(s, e))
-        count = 0 if pd.isna(r.headcount) else int(r.headcount)
-        new = 1 if int(r.roster_id) in chosen_ids else 0
-        current += count * length
-        proposed += new * length
-        out.append((int(r.team_id), int(r.roster_id), s, e, count, new))
-    frame = pd.DataFrame(out, columns=["team_id", "roster_id", "start_hour", "end_hour",
-                                       "headcount", "proposed_headcount"])
-    frame["worker_hours"] = current
-    frame["proposed_worker_hours"] = proposed
-    frame["unmet_hours"] = len(unmet)
-    return frame
+    m, n = rows.shape
+    table = np.hstack([-rows, np.eye(m), -least[:, None]]).astype(float)
+    reduced = np.concatenate([cost, np.zeros(m)]).astype(float)
+    basis = np.arange(n, n + m)
+    while True:
+        row = int(np.argmin(table[:, -1]))
+        if table[row, -1] >= -NEAR / 10:
+            break
+        usable = np.flatnonzero(table[row, :-1] < -1e-9)
+        if not len(usable):
+            return None
+        column = usable[np.argmin(reduced[usable] / -table[row, usable])]
+        table[row] /= table[row, column]
+        others = np.arange(m) != row
+        table[others] -= np.outer(table[others, column], table[row])
+        reduced = reduced - reduced[column] * table[row, :-1]
+        basis[row] = column
+    x = np.zeros(n + m)
+    x[basis] = table[:, -1]
+    return x[:n]
+
+
+def leanest_headcounts(cover: np.ndarray, need: np.ndarray) -> list[int]:
+    """Whole head counts per shift that give each hour its need with the fewest worker-hours.
+
+    ``cover`` is a 0/1 table of hours by shifts; hours that no shift covers are left out.
+    """
+    cost = cover.sum(axis=0)
+    wanted = (need > 0) & (cover.sum(axis=1) > 0)
+    rows, least = cover[wanted].astype(float), need[wanted].astype(float)
+    if not len(rows):
+        return [0] * cover.shape[1]
+    step = math.gcd(*[int(c) for c in cost])
+    # Quantities that are whole in any answer; the total first, as it settles most cases.
+    whole = np.vstack([np.ones(cover.shape[1]), cover, np.eye(cover.shape[1])])
+    best, best_cost = None, math.inf
+    open_cases = [(rows, least)]
+    while open_cases:
+        rows, least = open_cases.pop()
+        x = cheapest(cost, rows, least)
+        if x is None or math.ceil((cost @ x - NEAR) / step) * step >= best_cost:
+            continue
+        rounded = np.ceil(x - NEAR)
+        if cost @ rounded < best_cost and np.all(cover[wanted] @ rounded >= need[wanted]):
+            best, best_cost = rounded, cost @ rounded
+        sums = whole @ x
+        split = np.flatnonzero(np.abs(sums - np.round(sums)) > NEAR)
+        if len(split):
+            side, at = whole[split[0]], math.floor(sums[split[0]])
+            open_cases.append((np.vstack([rows, -side]), np.append(least, -at)))
+            open_cases.append((np.vstack([rows, side]), np.append(least, at + 1)))
+    return [int(v) for v in best]
+
+
+def _plan(covers: pd.Series, needs: pd.Series) -> pd.Series:
+    """Head counts for teams given as 24 needs and, per shift, the 24 hours it covers."""
+    return pd.Series([leanest_headcounts(np.array([list(c) for c in cover], dtype=int).T,
+                                         np.array(need, dtype=np.int64))
+                      if len(cover) else [] for cover, need in zip(covers, needs)], dtype=object)
 
 
 def roster_plan(rosters: DataFrame, hourly_agg: DataFrame) -> DataFrame:
-    """One row per shift row of every team with observations: current and
-    proposed head count, the team's current and proposed worker-hours, and
-    how many loaded hours no plan can keep within bounds."""
-    band = band_of("hour")
-    hours = hourly_agg.select(
-        "team_id", F.lit("hour").alias("kind"), F.lit(None).cast("long").alias("roster_id"),
-        F.lit(None).cast("int").alias("start_hour"), F.lit(None).cast("int").alias("end_hour"),
-        F.lit(None).cast("int").alias("headcount"), F.col("hour").cast("int").alias("hour"),
-        F.col("mean_incidents").cast("double").alias("mean_incidents"),
-        # a target of 0 or a huge mean sets no bound that a roster could reach
-        F.coalesce(most_workers(F.try_divide("mean_incidents", band_target(band))), F.lit(2**31 - 1))
-        .alias("max_workers"))
-    teams = hourly_agg.select("team_id").distinct()
-    shifts = (rosters.join(teams, "team_id", "left_semi")
-              .select("team_id", F.lit("shift").alias("kind"),
-                      F.col("roster_id").cast("long").alias("roster_id"),
-                      clock_hour("starts").alias("start_hour"), clock_hour("ends").alias("end_hour"),
-                      F.col("headcount").cast("int").alias("headcount"),
-                      F.lit(None).cast("int").alias("hour"),
-                      F.lit(None).cast("double").alias("mean_incidents"),
-                      F.lit(None).cast("int").alias("max_workers")))
+    """One row per distinct shift (start and end hour) of every team with hourly results.
+
+    ``headcount`` is the proposed staff, ``worker_hours`` the team's total, and
+    ``uncovered`` its hours with a need that no shift covers. A team without
+    shifts gets one row with NULL hours and head count. A target that is not
+    above 0 asks for one worker; needs stop at the largest INT.
+    """
+    target = band_target(band_of("hour"))
+    ratio = F.least(F.round(F.try_divide("mean_incidents", target), 9), F.lit(float(MOST_WORKERS)))
+    need = (F.when(F.col("mean_incidents") <= 0, F.lit(0)).when(target <= 0, F.lit(1))
+            .otherwise(F.greatest(most_workers(ratio), F.lit(1))))
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", need.alias("need"))))
+    hours = F.sequence(F.lit(0), F.lit(23))
+    teams = (hourly_agg.groupBy("team_id").agg(by_hour.alias("by_hour"))
+             .select("team_id", F.transform(hours, lambda h: F.coalesce(
+                 F.try_element_at("by_hour", h), F.lit(0))).alias("needs")))
+    shift = F.struct(clock_hour("starts").alias("start_hour"), clock_hour("ends").alias("end_hour"))
+    shifts = (rosters.select("team_id", shift.alias("s"))
+              .where(F.col("s.start_hour").isNotNull() & F.col("s.end_hour").isNotNull())
+              .groupBy("team_id").agg(F.sort_array(F.collect_set("s")).alias("shifts")))
+    covers = F.transform("shifts", lambda s: F.transform(
+        hours, lambda h: covers_hour(s["start_hour"], s["end_hour"], h).cast("int")))
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return hours.unionByName(shifts).groupBy("team_id").applyInPandas(_plan_team, PLAN_SCHEMA)
+    headcounts = F.pandas_udf(_plan, "array<long>")
+    planned = (teams.join(shifts, "team_id", "left")
+               .withColumn("shifts", F.coalesce("shifts", F.array().cast(shifts.schema["shifts"].dataType)))
+               .withColumn("covers", covers)
+               .withColumn("headcounts", headcounts("covers", "needs")))
+    hours_each = F.transform("covers", lambda c: F.aggregate(c, F.lit(0), lambda a, b: a + b))
+    worker_hours = F.aggregate(F.zip_with(hours_each, "headcounts", lambda a, b: a * b),
+                               F.lit(0).cast("long"), lambda a, b: a + b)
+    uncovered = F.filter(hours, lambda h: (F.get("needs", h) > 0)
+                         & ~F.exists("covers", lambda c: F.get(c, h) == 1))
+    return (planned.select("team_id", worker_hours.alias("worker_hours"), uncovered.alias("uncovered"),
+                           F.explode_outer(F.arrays_zip("shifts", "headcounts")).alias("r"))
+            .select("team_id", "r.shifts.start_hour", "r.shifts.end_hour",
+                    F.col("r.headcounts").alias("headcount"), "worker_hours", "uncovered"))

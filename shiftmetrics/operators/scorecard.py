@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 
 from shiftmetrics.functions.bands import DAY, NIGHT
 from shiftmetrics.functions.numbers import percent, round2, snap
+from shiftmetrics.operators.daily import band_mean, band_sums
 from shiftmetrics.operators.sql_parts import SCORECARD, UP_TO_MEASURED, r1, r2, with_ctes
 
 VERDICTS = ("both", "day_only", "night_only", "neither")
 
 
-def _band_ratio(band: str) -> Column:
-    return F.when(F.col("band") == F.lit(band), F.col("incidents_per_worker"))
-
-
 def band_rows(agg: DataFrame, keys: Sequence[str], day_mean: Column, night_mean: Column) -> DataFrame:
     """Two scorecard rows per key: ``band, avg_per_worker, target, target_met, gap``."""
     def row(band: str, mean: Column, target: str):
@@ -41,12 +38,10 @@ def shift_scorecard(measured: DataFrame) -> DataFrame:
     The flag tests the unrounded mean; the mean and the gap are rounded last.
     """
     agg = (measured.groupBy("team_id")
-           .agg(snap(F.avg(_band_ratio(DAY))).alias("day_mean"),
-                snap(F.avg(_band_ratio(NIGHT))).alias("night_mean"),
+           .agg(*band_sums(DAY), *band_sums(NIGHT),
                 F.max("day_target").alias("day_target"),
                 F.max("night_target").alias("night_target")))
-    return band_rows(agg, ["team_id"], F.coalesce("day_mean", F.lit(0.0)),
-                     F.coalesce("night_mean", F.lit(0.0)))
+    return band_rows(agg, ["team_id"], band_mean("day_sum", "day_n"), band_mean("night_sum", "night_n"))
 
 
 def overall_verdict(scorecard: DataFrame) -> DataFrame:
@@ -80,27 +75,30 @@ def site_scorecard(measured: DataFrame) -> DataFrame:
     (missing, or team unknown) is its own group. Targets differ by team, so
     none is shown.
     """
-    def for_band(b: str):
-        return [F.count_distinct(F.when(F.col("band") == b, F.col("team_id"))).alias(f"{b}_teams"),
-                F.count_if(F.col("band") == b).alias(f"{b}_obs"),
-                snap(F.avg(_band_ratio(b))).alias(f"{b}_mean")]
+    def observed(b: str) -> Column:
+        return F.sum(F.when(F.col("band") == b, F.col("rows")).otherwise(F.lit(0))).alias(f"{b}_obs")
 
-    agg = measured.groupBy("site").agg(*for_band(DAY), *for_band(NIGHT))
+    # A team has one site, so summing per team first leaves plain counts for the site.
+    teams = (measured.groupBy("team_id", "site")
+             .agg(*band_sums(DAY), *band_sums(NIGHT), observed(DAY), observed(NIGHT)))
+    sums = [F.sum(f"{b}_{c}").alias(f"{b}_{c}") for b in (DAY, NIGHT) for c in ("sum", "n", "obs")]
+    counts = [F.count_if(F.col(f"{b}_obs") > 0).alias(f"{b}_teams") for b in (DAY, NIGHT)]
+    agg = teams.groupBy("site").agg(*counts, *sums)
 
     def row(b: str):
         return F.struct(F.lit(b).alias("band"), F.col(f"{b}_teams").alias("teams"),
                         F.col(f"{b}_obs").alias("observations"),
-                        round2(F.coalesce(F.col(f"{b}_mean"), F.lit(0.0))).alias("avg_per_worker"))
+                        round2(band_mean(f"{b}_sum", f"{b}_n")).alias("avg_per_worker"))
 
     return agg.select("site", F.explode(F.array(row(DAY), row(NIGHT))).alias("r")).select("site", "r.*")
 
 
-def approx_load_quantiles(measured: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_load_quantiles(rows: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per team and band: exact count and approximate median and 90th percentile
     of load per worker. The sketches merge map-side, so a large team's values
     are never gathered in one task."""
     q = F.percentile_approx("incidents_per_worker", [0.5, 0.9], accuracy)
-    return (measured.where(F.col("incidents_per_worker").isNotNull())
+    return (rows.where(F.col("incidents_per_worker").isNotNull())
             .groupBy("team_id", "band")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("team_id", "band", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))

@@ -2,11 +2,9 @@
 
 Rosters and teams are dimension tables: a few rows per team. They are folded
 into one lookup row per team holding its two band targets and an array of 24
-hourly head counts, so that attaching staff and targets to count rows is a
-single equi-join on ``team_id`` followed by an array lookup. The lookup is
-broadcast only when a row count of the rosters and teams proves it small;
-above that bound the join is left to a shuffle, which gathers all rows of a
-team in one task unless adaptive execution can split it.
+hourly head counts, so that attaching staff and targets is a single equi-join
+on ``team_id`` followed by an array lookup. It is joined to counts already
+summed per team, date and hour, of which the calendar bounds a team's number.
 """
 
 from __future__ import annotations

@@ -3,7 +3,7 @@
 ``TeamAnalysis`` wires the operators together lazily. Each property is a
 DataFrame built once per instance; nothing is computed until a result is
 written or collected, so Catalyst sees each job as one plan (scan → resolve
-re-uploads → clean → attach staff → aggregate) and prunes the columns and
+re-uploads → clean → sum per hour → attach staff → aggregate) and prunes the columns and
 pushes the filters it does not need. Call ``persist_shared()`` when several
 results of one run are written, so the shared intermediate results are
 computed once.
@@ -20,7 +20,6 @@ from shiftmetrics.config import AnalysisOptions
 from shiftmetrics.operators import calendar, daily, hourly, observations, scorecard
 from shiftmetrics.operators.current_rows import current_rows
 from shiftmetrics.operators.staffing import team_lookup
-from shiftmetrics.plans.sizing import broadcast_if_bounded, dimension_rows
 from shiftmetrics.sources.tables import (HOURLY_KEY, HOURLY_VALUES, HOURLY_VERSION, Inputs,
                                          with_date_columns)
 
@@ -55,23 +54,30 @@ class TeamAnalysis:
 
     @cached_property
     def lookup(self) -> DataFrame:
-        """Per-team targets, site and staffing; broadcast when provably small."""
-        lk = team_lookup(self.inputs.shift_rosters, self.inputs.teams, self.options.targets)
-        bound = dimension_rows(self.inputs.shift_rosters, self.inputs.teams)
-        return broadcast_if_bounded(lk, bound, self.options.broadcast_rows)
+        """Per-team targets, site and staffing."""
+        return team_lookup(self.inputs.shift_rosters, self.inputs.teams, self.options.targets)
 
     @cached_property
-    def measured(self) -> DataFrame:
-        """Valid rows with workers, load per worker, band and targets (own dates)."""
-        measured = observations.measure(self.parsed, self.lookup, self.options.targets)
-        if self.options.strict and measured.isEmpty():
+    def slots(self) -> DataFrame:
+        """Valid rows summed per team, own date and hour of day."""
+        slots = observations.hour_slots(self.parsed)
+        if self.options.strict and slots.isEmpty():
             raise ValueError("no valid count rows: every row has a bad hour or count")
-        return measured
+        return slots
+
+    @cached_property
+    def measured(self) -> DataFrame:
+        """Slots with workers, load per worker, band and targets (own dates)."""
+        return observations.measure(self.slots, self.lookup, self.options.targets)
+
+    @cached_property
+    def staffed_rows(self) -> DataFrame:
+        """Valid rows one by one, with workers, load per worker and band."""
+        return observations.staffed_rows(self.parsed, self.measured)
 
     @cached_property
     def observations(self) -> DataFrame:
-        flags = observations.team_date_flags(self.measured)
-        dated = observations.with_default_dates(self.measured, flags, self.options.default_date)
+        dated = observations.with_default_dates(self.staffed_rows, self.options.default_date)
         return observations.observations(dated, self.passthrough)
 
     # -- per date ---------------------------------------------------------
@@ -88,9 +94,13 @@ class TeamAnalysis:
         return daily.daily_stats(self.daily_full)
 
     # -- per hour ---------------------------------------------------------
+    @cached_property
+    def hourly_sums(self) -> DataFrame:
+        return hourly.hourly_sums(self.measured)
+
     @cached_property
     def hourly_agg(self) -> DataFrame:
-        return hourly.hourly_aggregate(self.measured)
+        return self.hourly_sums.where("days_count > 0")
 
     @cached_property
     def hourly(self) -> DataFrame:
@@ -111,20 +121,18 @@ class TeamAnalysis:
 
     @cached_property
     def recommendations(self) -> DataFrame:
-        teams = self.scorecard.select("team_id").distinct()
-        return hourly.recommendations(teams, self.problem_hours)
+        return hourly.recommendations(self.hourly_sums)
 
     @cached_property
     def calendar(self) -> DataFrame:
         return calendar.calendar_status(self.daily, "first")
 
     def persist_shared(self) -> "TeamAnalysis":
-        """Keep the row-level and per-date intermediates for reuse by several writes."""
-        self.measured.persist()
-        self.date_partials.persist()
-        self.hourly_agg.persist()
+        """Keep the cleaned rows and their hourly slots for reuse by several writes."""
+        for df in (self.parsed, self.measured):
+            df.persist()
         return self
 
     def unpersist_shared(self) -> None:
-        for df in (self.measured, self.date_partials, self.hourly_agg):
+        for df in (self.parsed, self.measured):
             df.unpersist()

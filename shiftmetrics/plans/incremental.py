@@ -1,32 +1,25 @@
 """Keeping stored results current as count rows keep arriving.
 
-A batch of newly loaded count rows is applied in four idempotent steps:
+A batch of newly loaded count rows is applied in four steps, each of which
+writes a folder of the batch's own, so repeating a step replaces only what an
+earlier attempt at the same batch wrote:
 
 1. **Change set.** The batch is reduced to its current version per sheet row
    and compared with the stored current rows: versions newer than the stored
    one *win*, and the stored versions they supersede are *replaced*. Winners
-   (+1) and replaced rows (−1) are written once per batch as the batch's
-   change set; a re-run reads it back instead of recomputing it, so a stop at
-   any later step cannot change what the batch means.
-2. **Aggregates.** The change set is cleaned exactly like a full run and
-   folded into three small keyed aggregates: per (team, own date), per team
-   and per (team, hour). Sums are exact decimals, so subtracting a replaced
-   version undoes it exactly. Each team's rows carry the id of the last batch
-   applied to them, so applying a batch twice changes nothing.
-3. **Current rows.** Winners are appended to the stored versions as the
-   batch's own (team bucket, file bucket, batch) partitions; nothing already
-   stored is rewritten. The current version of a key is the latest stored one,
-   so readers take the top version per key, and a batch's lookups ignore the
-   partitions of its own and later batch ids, which a failed attempt may have
-   left behind.
-4. **Results and marker.** The affected teams' daily results are derived
-   from the aggregates and stored, then the progress marker records the
-   batch. Validation counts and hourly profiles are derived from the
-   aggregates when read.
-
-The work per batch is proportional to the batch and to the affected teams'
-aggregates (a few hundred rows per team), never to the whole history, and no
-team's rows are ever gathered in one task.
+   (+1) and replaced rows (-1) are written once per batch; a re-run reads them
+   back, so a stop at any later step cannot change what the batch means.
+2. **Sums.** The change set is cleaned exactly like a full run and summed per
+   (team, own date, hour) and per team. Sums are exact decimals, so
+   subtracting a replaced version undoes it exactly.
+3. **Current rows.** Winners are stored beside the versions of earlier batches;
+   the current version of a key is the latest of them.
+4. **Marker.** The progress marker records the batch. Readers take only
+   batches up to the marker.
+
+Results are derived when read: the batches' sums are added up and go through
+the same steps as a full run, with the staffing, targets and default date that
+hold at that time.
 """
 
 from __future__ import annotations
@@ -37,35 +30,40 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftmetrics import config
 from shiftmetrics.config import AnalysisOptions
-from shiftmetrics.functions.bands import DAY, NIGHT, hour_label
-from shiftmetrics.functions.dates import weekday_name
-from shiftmetrics.functions.numbers import round2, snap
-from shiftmetrics.operators import observations
+from shiftmetrics.operators import daily, hourly, observations
 from shiftmetrics.operators.current_rows import CURRENT_ROW_COLUMNS, current_rows
-from shiftmetrics.operators.daily import DAILY_COLUMNS
 from shiftmetrics.operators.staffing import team_lookup
 from shiftmetrics.plans import storage
-from shiftmetrics.plans.sizing import broadcast_if_bounded, dimension_rows
 from shiftmetrics.sources.tables import HOURLY_KEY, HOURLY_VERSION
 
-EXACT = "decimal(38,12)"
+# Counts up to 16 whole digits are summed exactly, leaving 10 digits for the number of rows.
+EXACT = "decimal(28,12)"
 BUCKETS = ["team_bucket", "file_bucket"]
-STORED_PARTITIONS = BUCKETS + ["batch"]
+SLOT_KEYS = ("team_id", "own_date", "hour")
+TEAM_COUNTS = ("loaded_rows", "valid_rows", "rejected_rows", "undated_rows")
 
 
-def _exact(c: Column) -> Column:
-    return c.try_cast(EXACT)
+def _signed(value: Column) -> Column:
+    return F.when(F.col("sign") < 0, -value).otherwise(value)
 
 
-def _signed_sum(value: Column, name: str) -> Column:
-    return F.sum(F.col("sign") * value).alias(name)
+def _exact_sum(value: Column, name: str) -> list[Column]:
+    """Signed sum of a DOUBLE in two parts: exact decimals, and values too large for them."""
+    exact = value.try_cast(EXACT)
+    return [F.sum(_signed(exact)).alias(name),
+            F.sum(_signed(F.when(exact.isNull(), value))).alias(f"{name}_beyond")]
+
+
+def _total(name: str) -> Column:
+    """The two parts of ``_exact_sum``, added up over batches."""
+    return (F.coalesce(F.sum(name).cast("double"), F.lit(0.0))
+            + F.coalesce(F.sum(f"{name}_beyond"), F.lit(0.0))).alias(name)
 
 
 @dataclass
 class HourlyState:
-    """Stored current rows and the per-team aggregates derived from them."""
+    """Stored current rows, and the sums per batch that results derive from."""
 
     spark: SparkSession
     root: str
@@ -73,237 +71,142 @@ class HourlyState:
     teams: DataFrame
     options: AnalysisOptions = AnalysisOptions()
 
-    # -- paths ------------------------------------------------------------
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _versions(self) -> DataFrame | None:
-        df = storage.read_stored(self.spark, self.path("current"))
-        return None if df is None else df.where(F.col("team_id").isNotNull())
+    def marker(self) -> dict | None:
+        return storage.read_marker(self.spark, self.path("progress"))
+
+    def _batches(self, name: str, before: int | None = None) -> DataFrame | None:
+        """Stored rows of the finished batches, or of those before a batch."""
+        if before is None:
+            done = self.marker()
+            before = int(done["batch_id"]) + 1 if done else 0
+        df = storage.read_stored(self.spark, self.path(name)) if before > 0 else None
+        return None if df is None else df.where(F.col("batch") < before)
+
+    # -- current rows -------------------------------------------------------
+    def _versions(self, before: int | None = None) -> DataFrame | None:
+        """Stored versions: the latest compacted copy and the batches after it."""
+        later = self._batches("current", before)
+        compacted = storage.read_marker(self.spark, self.path("compacted_upto"))
+        if later is None or compacted is None:
+            return None if later is None else later.drop("batch")
+        upto = int(compacted["batch_id"])
+        copy = self.spark.read.parquet(self.path(f"compacted/{upto}"))
+        return copy.unionByName(later.where(F.col("batch") > upto).drop("batch"))
 
     def current(self) -> DataFrame | None:
         """The current version of every sheet row applied so far."""
         df = self._versions()
-        return None if df is None else current_rows(df).drop(*STORED_PARTITIONS)
-
-    def _stored_versions(self, before_batch: int) -> DataFrame | None:
-        df = self._versions()
-        return None if df is None else df.where(F.col("batch") < before_batch).drop("batch")
+        return None if df is None else current_rows(df).drop(*BUCKETS)
 
     def compact(self) -> None:
-        """Drop superseded versions from storage (run between batches, not during).
+        """Write the current versions as one copy, which later batches and readers
+        use in place of all batches so far (run between batches, not during).
 
-        Every stored partition is rewritten with only its current versions, plus
-        one keeper row (NULL team) so that a partition left with none is emptied
-        too. Readers take the latest version per key, so a compaction stopped
-        halfway leaves results unchanged, and repeating it changes nothing.
+        Nothing is overwritten in place: until the copy is complete, readers use
+        the batches. The batches' own folders stay.
         """
-        stored = storage.read_stored(self.spark, self.path("current"))
-        if stored is None:
+        done = self.marker()
+        seen = storage.read_marker(self.spark, self.path("compacted_upto"))
+        if done is None or (seen and int(seen["batch_id"]) == int(done["batch_id"])):
             return
-        latest = current_rows(stored.where(F.col("team_id").isNotNull()))
-        keepers = stored.select(*STORED_PARTITIONS).distinct().select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in stored.schema.fields
-              if f.name not in STORED_PARTITIONS], *STORED_PARTITIONS)
-        rewritten = latest.unionByName(keepers).checkpoint(eager=True)
-        storage.overwrite_buckets(rewritten, self.path("current"), STORED_PARTITIONS)
-
-    def marker(self) -> dict | None:
-        return storage.read_marker(self.spark, self.path("progress"))
+        upto = int(done["batch_id"])
+        (current_rows(self._versions()).write.mode("overwrite").partitionBy(*BUCKETS)
+         .parquet(self.path(f"compacted/{upto}")))
+        storage.write_marker(self.spark, self.path("compacted_upto"), {"batch_id": upto})
 
-    # -- step 1: change set -------------------------------------------------
+    # -- applying a batch -----------------------------------------------------
     def _change_set(self, batch: DataFrame, batch_id: int) -> DataFrame:
         log = self.path(f"changes/batch={batch_id}")
-        done = storage.read_marker(self.spark, f"{log}/_done")
-        if done is None:
+        if storage.read_marker(self.spark, f"{log}/_done") is None:
             cols = [c for c in CURRENT_ROW_COLUMNS if c in batch.columns]
             latest = (current_rows(batch.select(*cols))
                       .withColumn("team_bucket", storage.team_bucket())
                       .withColumn("file_bucket", storage.file_bucket()))
-            stored = self._stored_versions(batch_id)
-            if stored is None:
-                winners, replaced = latest, None
-            else:
-                # At most TEAM_BUCKETS x FILE_BUCKETS bucket pairs: a bounded broadcast.
-                parts = latest.select(*BUCKETS).distinct()
-                old = current_rows(stored.join(F.broadcast(parts), BUCKETS, "left_semi")
-                                   .join(latest.select(*HOURLY_KEY), list(HOURLY_KEY), "left_semi"))
-                newer = (F.struct(*[F.col(f"n.{c}") for c in HOURLY_VERSION])
-                         > F.struct(*[F.col(f"o.{c}") for c in HOURLY_VERSION]))
-                on = [F.col(f"n.{k}") == F.col(f"o.{k}") for k in HOURLY_KEY]
-                pairs = latest.alias("n").join(old.alias("o"), on, "left")
-                win = F.col(f"o.{HOURLY_VERSION[0]}").isNull() | newer
-                winners = pairs.where(win).select("n.*")
-                replaced = pairs.where(win & F.col(f"o.{HOURLY_VERSION[0]}").isNotNull()).select("o.*")
-            changes = winners.withColumn("sign", F.lit(1))
-            if replaced is not None:
-                changes = changes.unionByName(replaced.withColumn("sign", F.lit(-1)))
+            stored = self._versions(batch_id)
+            changes = latest.withColumn("sign", F.lit(1)) if stored is None else self._compare(latest, stored)
             changes.write.mode("overwrite").parquet(f"{log}/rows")
             storage.write_marker(self.spark, f"{log}/_done", {"batch_id": batch_id})
         return self.spark.read.parquet(f"{log}/rows")
 
-    # -- step 2: aggregates ---------------------------------------------------
-    def _lookup(self) -> DataFrame:
-        """Per-team staffing and targets, built once per state object."""
-        if getattr(self, "_lookup_df", None) is None:
-            lk = team_lookup(self.rosters, self.teams, self.options.targets)
-            bound = dimension_rows(self.rosters, self.teams)
-            self._lookup_df = broadcast_if_bounded(lk, bound, self.options.broadcast_rows)
-        return self._lookup_df
-
-    def _contributions(self, changes: DataFrame):
-        parsed = observations.parse_rows(changes).persist()
-        self._persisted.append(parsed)
-        measured = observations.measure(parsed, self._lookup(), self.options.targets)
-        ipw = F.col("incidents_per_worker")
-
-        def band(b: str) -> Column:
-            return F.col("band") == F.lit(b)
-
-        per_date = measured.groupBy("team_id", "own_date").agg(
-            _signed_sum(_exact(F.col("incidents")), "total"),
-            _signed_sum(F.when(band(DAY), _exact(ipw)).otherwise(F.lit(0).cast(EXACT)), "day_sum"),
-            _signed_sum(F.when(band(DAY) & ipw.isNotNull(), 1).otherwise(0), "day_n"),
-            _signed_sum(F.when(band(NIGHT), _exact(ipw)).otherwise(F.lit(0).cast(EXACT)), "night_sum"),
-            _signed_sum(F.when(band(NIGHT) & ipw.isNotNull(), 1).otherwise(0), "night_n"),
-            _signed_sum(F.lit(1), "rows"))
+    def _compare(self, latest: DataFrame, stored: DataFrame) -> DataFrame:
+        """Rows of ``latest`` newer than the stored version (+1), and the versions they replace (-1)."""
+        # At most TEAM_BUCKETS x FILE_BUCKETS bucket pairs: a bounded broadcast.
+        parts = latest.select(*BUCKETS).distinct()
+        old = current_rows(stored.join(F.broadcast(parts), BUCKETS, "left_semi")
+                           .join(latest.select(*HOURLY_KEY), list(HOURLY_KEY), "left_semi"))
+        columns = latest.columns
+        new_row = F.struct(*columns)
+        pairs = (latest.select(*HOURLY_KEY, new_row.alias("new"))
+                 .join(old.select(*HOURLY_KEY, F.struct(*columns).alias("old")), list(HOURLY_KEY), "left"))
+        newer = (F.struct(*[F.col(f"new.{c}") for c in HOURLY_VERSION])
+                 > F.struct(*[F.col(f"old.{c}") for c in HOURLY_VERSION]))
+        both = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("row")),
+                       F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row")))
+        return (pairs.where(F.col("old").isNull() | newer)
+                .select(F.explode(both).alias("c")).where(F.col("c.row").isNotNull())
+                .select("c.row.*", "c.sign"))
+
+    def _slot_sums(self, parsed: DataFrame) -> DataFrame:
+        whole = F.col("hour") == F.floor("hour")
+        return (observations.valid_rows(parsed).groupBy("team_id", "own_date", "slot_hour")
+                .agg(*_exact_sum(F.col("incidents"), "incidents"),
+                     F.sum("sign").alias("rows"),
+                     *_exact_sum(F.when(whole, F.col("incidents")), "whole_incidents"),
+                     F.sum(F.when(whole, F.col("sign")).otherwise(0)).alias("whole_rows"))
+                .withColumnRenamed("slot_hour", "hour"))
+
+    def _team_counts(self, parsed: DataFrame) -> DataFrame:
         valid = F.col("reject_reason").isNull()
-        per_team = parsed.groupBy("team_id").agg(
-            _signed_sum(F.lit(1), "loaded_rows"),
-            _signed_sum(F.when(valid, 1).otherwise(0), "valid_rows"),
-            _signed_sum(F.when(valid, 0).otherwise(1), "rejected_rows"),
-            _signed_sum(F.when(valid & F.col("own_date").isNull(), 1).otherwise(0), "undated_rows"))
-        per_hour = (measured.where(F.col("hour") == F.floor("hour"))
-                    .groupBy("team_id", F.col("hour").cast("int").alias("hour"))
-                    .agg(_signed_sum(_exact(F.col("incidents")), "incidents_sum"),
-                         _signed_sum(F.lit(1), "samples")))
-        return per_date, per_team, per_hour
-
-    def _fold(self, name: str, delta: DataFrame, keys: list[str], batch_id: int,
-              teams: DataFrame) -> DataFrame:
-        """Stored aggregate of the affected teams plus ``delta``, tagged with the batch.
-
-        Keys whose counts fall to zero are kept (as zero rows) so that the
-        batch tag survives; results skip them.
-        """
-        stored = storage.read_team_rows(self.spark, self.path(name))
-        values = [c for c in delta.columns if c not in keys]
-        if stored is None:
-            merged = delta.withColumn("last_batch", F.lit(batch_id))
-        else:
-            old = stored.join(teams, "team_id", "left_semi")
-            applied = (old.groupBy("team_id")
-                       .agg((F.max("last_batch") >= batch_id).alias("applied")))
-            fresh = delta.join(applied, "team_id", "left").where(~F.coalesce("applied", F.lit(False)))
-            both = old.select(*keys, *values).unionByName(fresh.select(*keys, *values))
-            merged = (both.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
-                      .withColumn("last_batch", F.lit(batch_id)))
-        return merged
-
-    # -- the whole batch --------------------------------------------------------
+        counted = (F.lit(True), valid, ~valid, valid & F.col("own_date").isNull())
+        return parsed.groupBy("team_id").agg(
+            *[F.sum(F.when(c, F.col("sign")).otherwise(0)).alias(n) for n, c in zip(TEAM_COUNTS, counted)])
+
     def apply(self, batch: DataFrame, batch_id: int, progress: dict | None = None) -> None:
         """Apply one batch of count rows; safe to repeat after a stop at any point."""
-        self._persisted = []
-        changes = self._change_set(batch, batch_id)
-        teams = changes.select("team_id").distinct()
-        per_date, per_team, per_hour = self._contributions(changes)
-        folded = {
-            "per_date": self._fold("per_date", per_date, ["team_id", "own_date"], batch_id, teams),
-            "per_team": self._fold("per_team", per_team, ["team_id"], batch_id, teams),
-            "per_hour": self._fold("per_hour", per_hour, ["team_id", "hour"], batch_id, teams),
-        }
-        for name, df in folded.items():
-            storage.replace_team_rows(self.spark, df, self.path(name), teams)
-        self._merge_current(changes, batch_id)
-        lookup = self._lookup()
-        storage.replace_team_rows(self.spark, self._daily(teams, lookup), self.path("daily"), teams)
-        self._advance_marker(batch_id, (progress or {}).get("upper_loaded_at"))
-        for df in self._persisted:
-            df.unpersist()
-
-    def _advance_marker(self, batch_id: int, upper_loaded_at: str | None) -> None:
-        """Record the batch; a replay of an older batch never moves progress back."""
-        prev = self.marker()
-        if prev is not None and int(prev["batch_id"]) > batch_id:
+        done = self.marker()
+        if done is not None and int(done["batch_id"]) >= batch_id:
             return
-        upper = upper_loaded_at or (prev or {}).get("upper_loaded_at")
+        changes = self._change_set(batch, batch_id)
+        parsed = observations.parse_rows(changes)
+        for name, df in (("slots", self._slot_sums(parsed)), ("team_counts", self._team_counts(parsed))):
+            df.write.mode("overwrite").parquet(self.path(f"{name}/batch={batch_id}"))
+        (changes.where(F.col("sign") == 1).drop("sign").write.mode("overwrite").partitionBy(*BUCKETS)
+         .parquet(self.path(f"current/batch={batch_id}")))
+        upper = (progress or {}).get("upper_loaded_at") or (done or {}).get("upper_loaded_at")
         storage.write_marker(self.spark, self.path("progress"),
-                             {"batch_id": str(batch_id), "upper_loaded_at": upper})
-
-    def _merge_current(self, changes: DataFrame, batch_id: int) -> None:
-        winners = (changes.where(F.col("sign") == 1).drop("sign")
-                   .withColumn("batch", F.lit(batch_id)))
-        storage.overwrite_buckets(winners, self.path("current"), STORED_PARTITIONS)
-
-    # -- derived results ----------------------------------------------------------
-    def _stored(self, name: str, teams: DataFrame | None = None) -> DataFrame:
-        df = storage.read_team_rows(self.spark, self.path(name))
-        return df if teams is None else df.join(teams, "team_id", "left_semi")
-
-    def _daily(self, teams: DataFrame, lookup: DataFrame) -> DataFrame:
-        per_date = self._stored("per_date", teams).where(F.col("rows") > 0)
-        return daily_from_aggregates(per_date, lookup, self.options.default_date,
-                                     self.options.targets)
+                             {"batch_id": batch_id, "upper_loaded_at": upper})
+
+    # -- derived results --------------------------------------------------------
+    def slots(self) -> DataFrame | None:
+        """Valid current rows summed per team, own date and hour of day."""
+        df = self._batches("slots")
+        return None if df is None else (
+            df.groupBy(*SLOT_KEYS)
+            .agg(_total("incidents"), F.sum("rows").alias("rows"), _total("whole_incidents"),
+                 F.sum("whole_rows").alias("whole_rows"))
+            .where(F.col("rows") > 0))
 
     def result(self, name: str) -> DataFrame | None:
-        """A result: ``daily`` (stored, updated per batch), or ``validation`` and
-        ``hourly``, derived on read from the stored per-team aggregates."""
-        if self._stored_or_none("per_team") is None:
-            return None
-        if name == "daily":
-            return self._stored("daily").drop("last_batch")
+        """``daily``, ``hourly`` or ``validation`` over all finished batches; None before the first."""
         if name == "validation":
-            return self._stored("per_team").where(F.col("loaded_rows") > 0).select(
-                "team_id", *[F.col(c).cast("bigint").alias(c)
-                             for c in ("loaded_rows", "valid_rows", "rejected_rows", "undated_rows")])
+            df = self._batches("team_counts")
+            return None if df is None else (
+                df.groupBy("team_id").agg(*[F.sum(c).alias(c) for c in TEAM_COUNTS])
+                .where(F.col("loaded_rows") > 0))
+        if name not in ("daily", "hourly"):
+            raise ValueError(f"unknown result {name!r}")
+        slots = self.slots()
+        if slots is None:
+            return None
+        lookup = team_lookup(self.rosters, self.teams, self.options.targets)
+        measured = observations.measure(slots, lookup, self.options.targets)
         if name == "hourly":
-            per_hour = self._stored("per_hour").where(F.col("samples") > 0)
-            return hourly_from_aggregates(per_hour, self._lookup())
-        raise ValueError(f"unknown result {name!r}")
-
-    def _stored_or_none(self, name: str) -> DataFrame | None:
-        return storage.read_team_rows(self.spark, self.path(name))
-
-
-def _targets(df: DataFrame, lookup: DataFrame, targets) -> DataFrame:
-    return (df.join(lookup.select("team_id", "day_target", "night_target", "workers_by_hour"),
-                    "team_id", "left")
-            .withColumn("day_target", F.coalesce("day_target", F.lit(targets.day)))
-            .withColumn("night_target", F.coalesce("night_target", F.lit(targets.night))))
-
-
-def daily_from_aggregates(per_date: DataFrame, lookup: DataFrame,
-                          default_date: _dt.date | None, targets=config.Targets()) -> DataFrame:
-    """Daily results from per (team, own date) aggregates, default-date rule included."""
-    resolved = observations.resolve_group_dates(per_date, default_date)
-    t = _targets(resolved, lookup, targets)
-
-    def mean(s: str, n: str) -> Column:
-        return F.when(F.col(n) > 0, snap((F.col(s) / F.col(n)).cast("double"))).otherwise(F.lit(0.0))
-
-    dm, nm = mean("day_sum", "day_n"), mean("night_sum", "night_n")
-    return t.select(
-        "team_id", "date",
-        F.when(F.col("dated"), weekday_name("date"))
-        .otherwise(F.lit(config.UNKNOWN_DAY_NAME)).alias("day_name"),
-        F.when(F.col("dated"), F.dayofmonth("date")).otherwise(F.lit(1)).cast("int").alias("day"),
-        F.col("total").cast("double").alias("total_incidents"),
-        round2(dm).alias("day_shift_avg"), round2(nm).alias("night_shift_avg"),
-        (dm >= F.col("day_target")).alias("day_target_met"),
-        (nm >= F.col("night_target")).alias("night_target_met"),
-    ).select(*DAILY_COLUMNS)
-
-
-def hourly_from_aggregates(per_hour: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Hourly profile from per (team, hour) aggregates and the current staffing."""
-    t = per_hour.join(lookup.select("team_id", "workers_by_hour"), "team_id", "left")
-    workers = F.coalesce(F.try_element_at("workers_by_hour", F.col("hour") + 1), F.lit(0)).cast("int")
-    mean = snap((F.col("incidents_sum") / F.col("samples")).cast("double"))
-    return t.select(
-        "team_id", "hour", hour_label("hour").alias("hour_str"), round2(mean).alias("avg_incidents"),
-        workers.alias("worker_count"),
-        F.when(workers > 0, round2(snap(mean / workers))).alias("incidents_per_worker"),
-        F.col("samples").cast("bigint").alias("days_count"))
+            return hourly.hourly_profile(hourly.hourly_aggregate(measured))
+        partials = daily.dated_partials(daily.date_partials(measured), self.options.default_date)
+        return daily.daily_stats(daily.daily_full(partials))
 
 
 def loaded_at_batches(raw: DataFrame, batches: int, after=None) -> list[tuple]:

@@ -1,7 +1,6 @@
 """The whole analysis for every team in one job, stored as result tables.
 
-The shared intermediates (valid rows with staff attached, per-date partials,
-per-hour aggregates) are persisted once and feed every table, so the raw
+The cleaned rows and their hourly sums are persisted once and feed every table, so the raw
 rows are read and cleaned once per refresh. Each table is stored with
 ``replace_team_rows``: only the teams in the run are replaced, and running
 the refresh again on the same input leaves every table unchanged.
@@ -16,7 +15,8 @@ from shiftmetrics.operators import observations
 from shiftmetrics.plans import storage
 from shiftmetrics.plans.analysis import TeamAnalysis
 
-RESULT_TABLES = ("observations", "rejected", "hourly", "daily", "scorecard", "advice", "calendar")
+RESULT_TABLES = ("observations", "rejected", "hourly", "daily", "scorecard", "verdict", "advice",
+                 "calendar")
 
 
 def refresh_team_results(analysis: TeamAnalysis, root: str) -> DataFrame:
@@ -26,7 +26,7 @@ def refresh_team_results(analysis: TeamAnalysis, root: str) -> DataFrame:
     spark = analysis.inputs.hourly_counts.sparkSession
     analysis.persist_shared()
     try:
-        counts = observations.validation_counts(analysis.parsed).persist()
+        counts = observations.validation_counts(analysis.parsed)
         run_teams = counts.select("team_id")
         tables = {
             "observations": analysis.observations,
@@ -34,31 +34,25 @@ def refresh_team_results(analysis: TeamAnalysis, root: str) -> DataFrame:
             "hourly": analysis.hourly,
             "daily": analysis.daily,
             "scorecard": analysis.scorecard,
+            "verdict": analysis.verdicts,
             "advice": analysis.recommendations,
             "calendar": analysis.calendar,
         }
         for name, df in tables.items():
             storage.replace_team_rows(spark, df, f"{root}/{name}", run_teams)
         stored = {name: storage.read_team_rows(spark, f"{root}/{name}") for name in
-                  ("daily", "scorecard")}
+                  ("daily", "scorecard", "verdict")}
         days = stored["daily"].groupBy("team_id").agg(F.count(F.lit(1)).alias("total_days"))
         bands = (stored["scorecard"].groupBy("team_id")
-                 .agg(F.max(F.when(F.col("band") == "day", F.col("avg_per_worker"))).alias("day_avg"),
-                      F.max(F.when(F.col("band") == "night", F.col("avg_per_worker")))
-                      .alias("night_avg"),
-                      F.bool_or((F.col("band") == "day") & F.col("target_met")).alias("d"),
-                      F.bool_or((F.col("band") == "night") & F.col("target_met")).alias("n")))
-        verdict = (F.when(F.col("d").isNull(), F.lit(None).cast("string"))
-                   .when(F.col("d") & F.col("n"), F.lit("both"))
-                   .when(F.col("d"), F.lit("day_only"))
-                   .when(F.col("n"), F.lit("night_only"))
-                   .otherwise(F.lit("neither")))
+                 .agg(*[F.max(F.when(F.col("band") == b, F.col("avg_per_worker"))).alias(f"{b}_avg")
+                        for b in ("day", "night")]))
         summary = (counts.select("team_id", "loaded_rows", "valid_rows")
                    .join(days, "team_id", "left")
                    .join(bands, "team_id", "left")
+                   .join(stored["verdict"], "team_id", "left")
                    .select("team_id", "loaded_rows", "valid_rows",
                            F.coalesce("total_days", F.lit(0)).cast("bigint").alias("total_days"),
-                           "day_avg", "night_avg", verdict.alias("verdict")))
+                           "day_avg", "night_avg", "verdict"))
         return summary.checkpoint(eager=True)
     finally:
         analysis.unpersist_shared()

@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 TEAM_BUCKETS = 16
 FILE_BUCKETS = 16
 # Layout version of stored state; a change starts new state folders.
-STATE_FORMAT = "1"
+STATE_FORMAT = "2"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -103,21 +103,21 @@ def read_team_rows(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def write_marker(spark: SparkSession, path: str, values: dict) -> None:
-    """A one-row progress record, written after the work it describes."""
+    """Add a progress record, written after the work it describes.
+
+    Earlier records stay, so a stop while writing never loses progress.
+    """
     schema = ", ".join(f"{k} string" for k in values)
     row = spark.createDataFrame([tuple(None if v is None else str(v) for v in values.values())],
                                 schema)
-    row.coalesce(1).write.mode("overwrite").json(path)
+    row.coalesce(1).write.mode("append").json(path)
 
 
 def read_marker(spark: SparkSession, path: str) -> dict | None:
+    """The record with the highest ``batch_id``, or None."""
     try:
-        rows = spark.read.json(path).collect()
+        records = spark.read.json(path)
+        last = records.orderBy(F.col("batch_id").cast("long").desc()).first()
     except AnalysisException:
         return None
-    if not rows:
-        return None
-    values = rows[0].asDict()
-    if "batch_id" in values and values["batch_id"] is not None:
-        values["batch_id"] = int(values["batch_id"])
-    return values
+    return None if last is None else last.asDict() | {"batch_id": int(last["batch_id"])}

@@ -27,7 +27,7 @@ def test_forecast_matches_brute_force(spark):
     rows.append(("junk", "8", "99"))  # undated rows never enter the history
     a = TeamAnalysis(inputs(spark, hourly_rows(spark, rows)), AnalysisOptions())
     got = {(r.forecast_date, r.hour): (r.expected_incidents, r.samples, r.worker_count)
-           for r in forecast.hourly_load_forecast(a.measured, a.lookup, 7, 4).collect()}
+           for r in forecast.hourly_load_forecast(a.slots, a.lookup, 7, 4).collect()}
 
     totals = defaultdict(float)
     for date_text, hour, n in rows:

@@ -75,7 +75,7 @@ def test_loaded_rows_split_into_valid_and_rejected(spark, data_dir):
     a = TeamAnalysis(load_inputs(spark, f"{data_dir}/odd"))
     counts = observations.validation_counts(a.parsed)
     assert counts.where("loaded_rows <> valid_rows + rejected_rows OR undated_rows > valid_rows").count() == 0
-    assert counts.agg(F.sum("valid_rows")).first()[0] == a.measured.count()
+    assert counts.agg(F.sum("valid_rows")).first()[0] == a.measured.agg(F.sum("rows")).first()[0]
     assert counts.agg(F.sum("rejected_rows")).first()[0] == observations.rejected_rows(a.parsed).count()
 
 

@@ -26,10 +26,10 @@ def rank_ok(values: list[float], got: float, q: float, tolerance: float) -> bool
 def test_load_quantiles_are_within_rank_tolerance(spark, data_dir):
     a = TeamAnalysis(load_inputs(spark, f"{data_dir}/odd"), AnalysisOptions(default_date=FIXED_DAY))
     groups = defaultdict(list)
-    for r in a.measured.where(F.col("incidents_per_worker").isNotNull()).select(
+    for r in a.staffed_rows.where(F.col("incidents_per_worker").isNotNull()).select(
             "team_id", "band", "incidents_per_worker").collect():
         groups[(r.team_id, r.band)].append(r.incidents_per_worker)
-    result = scorecard.approx_load_quantiles(a.measured).collect()
+    result = scorecard.approx_load_quantiles(a.staffed_rows).collect()
     assert {(r.team_id, r.band) for r in result} == set(groups)
     for r in result:
         values = groups[(r.team_id, r.band)]
