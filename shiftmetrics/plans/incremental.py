@@ -39,7 +39,7 @@ from shiftmetrics.sources.tables import HOURLY_KEY, HOURLY_VERSION
 
 # Counts up to 16 whole digits are summed exactly, leaving 10 digits for the number of rows.
 EXACT = "decimal(28,12)"
-BUCKETS = ["team_bucket", "file_bucket"]
+BUCKETS = ["team_bucket"]
 SLOT_KEYS = ("team_id", "own_date", "hour")
 TEAM_COUNTS = ("loaded_rows", "valid_rows", "rejected_rows", "undated_rows")
 
@@ -123,8 +123,7 @@ class HourlyState:
         if storage.read_marker(self.spark, f"{log}/_done") is None:
             cols = [c for c in CURRENT_ROW_COLUMNS if c in batch.columns]
             latest = (current_rows(batch.select(*cols))
-                      .withColumn("team_bucket", storage.team_bucket())
-                      .withColumn("file_bucket", storage.file_bucket()))
+                      .withColumn("team_bucket", storage.team_bucket()))
             stored = self._versions(batch_id)
             changes = latest.withColumn("sign", F.lit(1)) if stored is None else self._compare(latest, stored)
             changes.write.mode("overwrite").parquet(f"{log}/rows")
@@ -133,7 +132,7 @@ class HourlyState:
 
     def _compare(self, latest: DataFrame, stored: DataFrame) -> DataFrame:
         """Rows of ``latest`` newer than the stored version (+1), and the versions they replace (-1)."""
-        # At most TEAM_BUCKETS x FILE_BUCKETS bucket pairs: a bounded broadcast.
+        # At most TEAM_BUCKETS rows: a bounded broadcast.
         parts = latest.select(*BUCKETS).distinct()
         old = current_rows(stored.join(F.broadcast(parts), BUCKETS, "left_semi")
                            .join(latest.select(*HOURLY_KEY), list(HOURLY_KEY), "left_semi"))
@@ -170,9 +169,13 @@ class HourlyState:
         if done is not None and int(done["batch_id"]) >= batch_id:
             return
         changes = self._change_set(batch, batch_id)
-        parsed = observations.parse_rows(changes)
-        for name, df in (("slots", self._slot_sums(parsed)), ("team_counts", self._team_counts(parsed))):
-            df.write.mode("overwrite").parquet(self.path(f"{name}/batch={batch_id}"))
+        # Both sums read the parsed rows, so each cell is parsed once.
+        parsed = observations.parse_rows(changes).persist()
+        try:
+            for name, df in (("slots", self._slot_sums(parsed)), ("team_counts", self._team_counts(parsed))):
+                df.write.mode("overwrite").parquet(self.path(f"{name}/batch={batch_id}"))
+        finally:
+            parsed.unpersist()
         (changes.where(F.col("sign") == 1).drop("sign").write.mode("overwrite").partitionBy(*BUCKETS)
          .parquet(self.path(f"current/batch={batch_id}")))
         upper = (progress or {}).get("upper_loaded_at") or (done or {}).get("upper_loaded_at")

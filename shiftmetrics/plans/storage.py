@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 TEAM_BUCKETS = 16
-FILE_BUCKETS = 16
 # Layout version of stored state; a change starts new state folders.
 STATE_FORMAT = "2"
 
@@ -49,10 +48,6 @@ def team_bucket(team: Column | str = "team_id", buckets: int = TEAM_BUCKETS) ->
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
-def file_bucket(buckets: int = FILE_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(F.col("team_id"), F.col("source_file")), F.lit(buckets)).cast("int")
-
-
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """A stored table, or None when it has not been written yet."""
     try:
