@@ -1,2 +1,2 @@
-"""Putting operators together: the shared analysis chain, join sizing, stored result
+"""Putting operators together: the shared analysis chain, stored result
 tables, incremental state and the all-teams refresh."""

@@ -102,10 +102,8 @@ def write_marker(spark: SparkSession, path: str, values: dict) -> None:
 
     Earlier records stay, so a stop while writing never loses progress.
     """
-    schema = ", ".join(f"{k} string" for k in values)
-    row = spark.createDataFrame([tuple(None if v is None else str(v) for v in values.values())],
-                                schema)
-    row.coalesce(1).write.mode("append").json(path)
+    row = spark.range(1, numPartitions=1).select(*[F.lit(v).cast("string").alias(k) for k, v in values.items()])
+    row.write.mode("append").json(path)
 
 
 def read_marker(spark: SparkSession, path: str) -> dict | None:
