@@ -78,18 +78,28 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, limit: float
     docs = docs.drop("size", "source_size", "target", "copies", "shards")
     own = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = docs.select(F.col("source").alias("source"), own.alias("size"), cell(seed).alias("cell"))
-    cells = sized.groupBy("source", "cell").agg(F.sum("size").alias("words"))
+    checkpoint_root(docs.sparkSession)
+    cells = sized.groupBy("source", "cell").agg(F.sum("size").alias("words")).checkpoint()
     sources = targets(cells.groupBy("source").agg(F.sum("words").alias("source_size")), weights, limit)
     sources = sources.withColumn("whole", F.coalesce(F.floor(F.try_divide("target", "source_size") + 1e-9), F.lit(0)))
     rest = F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0))
     sources = sources.withColumn("rest", rest).withColumn(
         "n_blocks", F.greatest(F.lit(1), F.least(F.lit(256), F.ceil(BLOCKS * F.coalesce(F.try_divide("source_size", F.sum("source_size").over(Window.partitionBy())), F.lit(0.0)))))
     )
-    placed = cells.withColumnRenamed("source", "cell_source").join(sources, F.col("cell_source").eqNullSafe(F.col("source")))
-    own_cells = Window.partitionBy("source")
-    placed = placed.withColumn("up_to", F.sum("words").over(own_cells.orderBy("cell"))).withColumn("fits", (F.col("rest") > 0) & (F.col("up_to") <= F.col("rest")))
+    # running sums over runs of cells, then within each run, so that no task gets all cells of a source
+    cells = cells.select(F.col("source").alias("cell_source"), "cell", "words", F.shiftright("cell", CELL_BITS // 2).cast("int").alias("cell_run"))
+    runs = cells.groupBy("cell_source", F.col("cell_run").alias("run")).agg(F.sum("words").alias("run_words"))
+    runs = runs.join(sources, F.col("cell_source").eqNullSafe(F.col("source"))).drop("cell_source")
+    own_runs = Window.partitionBy("source")
+    runs = runs.withColumn("before", F.sum("run_words").over(own_runs.orderBy("run")) - F.col("run_words"))
+    placed = cells.join(runs, F.col("cell_source").eqNullSafe(F.col("source")) & (F.col("cell_run") == F.col("run"))).drop("cell_source", "cell_run")
+    placed = placed.withColumn("up_to", F.col("before") + F.sum("words").over(Window.partitionBy("source", "run").orderBy("cell")))
+    placed = placed.withColumn("fits", (F.col("rest") > 0) & (F.col("up_to") <= F.col("rest")))
     # cells that fit are in; one more fills the gap that they leave, if that brings the source nearer to its target
-    placed = placed.withColumn("gap", F.col("rest") - F.coalesce(F.max(F.when(F.col("fits"), F.col("up_to"))).over(own_cells), F.lit(0)))
+    filled = placed.groupBy(F.col("source").alias("filled_source"), F.col("run").alias("filled_run")).agg(F.max(F.when(F.col("fits"), F.col("up_to"))).alias("filled"))
+    filled = filled.withColumn("filled", F.coalesce(F.max("filled").over(Window.partitionBy("filled_source")), F.lit(0)))
+    placed = placed.join(filled, F.col("source").eqNullSafe(F.col("filled_source")) & (F.col("run") == F.col("filled_run")))
+    placed = placed.withColumn("gap", F.col("rest") - F.col("filled"))
     miss = F.abs(F.col("words") - F.col("gap"))
     ends = placed.groupBy("source", "source_size", "target", "whole", "n_blocks").agg(
         F.coalesce(F.max(F.when(F.col("fits"), F.col("cell"))), F.lit(-1)).alias("last_cell"),
@@ -106,7 +116,6 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, limit: float
     plan = ends.withColumnRenamed("source", "mixed_source")
     plan = plan.join(dealt, F.col("mixed_source").eqNullSafe(F.col("dealt_source")), "left").drop("dealt_source")
     # few sources: documents stay where they are. Many: each is small, and a join on the source spreads well
-    checkpoint_root(docs.sparkSession)
     plan = plan.checkpoint()
     plan = F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan
     joined = docs.withColumn("mixed_size", own).join(plan, F.col("source").eqNullSafe(F.col("mixed_source")), "left")
