@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftmetrics.operators import calendar, current_rows, daily, forecast, hourly, observations, scorecard
-from shiftmetrics.operators import roster_plan
+from shiftmetrics.operators import common_clock, outliers, roster_changes, roster_plan
 from shiftmetrics.operators import staffing
 from shiftmetrics.plans import incremental, refresh, storage
 from shiftmetrics.plans.analysis import TeamAnalysis
 from shiftmetrics.plans.incremental import HourlyState
 from shiftmetrics.sources import profile, workbooks
-from shiftmetrics.sources.tables import HOURLY_COUNTS, WORKBOOK_FILES, Inputs, load_inputs, read_table
+from shiftmetrics.sources.tables import (HOURLY_COUNTS, ROSTER_PERIODS, TEAM_ZONES, WORKBOOK_FILES, Inputs,
+                                         load_inputs, read_table)
 from shiftmetrics.streaming import hourly_stream, workbook_stream
 
 
@@ -106,6 +107,16 @@ def repeated_samples(spark: SparkSession, folder: str) -> DataFrame:
     return observations.repeated_samples(a.slots, a.options.default_date)
 
 
+def restated_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Team-dates whose reported results changed through corrected uploads."""
+    return _analysis(spark, folder).restated_days
+
+
+def unusual_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours whose load is far from the team's usual one at that weekday and time."""
+    return outliers.unusual_hours(_analysis(spark, folder).parsed)
+
+
 # -- hourly -----------------------------------------------------------------
 
 def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,6 +256,18 @@ def approx_load_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return scorecard.approx_load_quantiles(_analysis(spark, folder).staffed_rows)
 
 
+def common_clock_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents and staff of all teams per UTC hour."""
+    return common_clock.common_clock_load(_analysis(spark, folder).measured,
+                                          read_table(spark, folder, TEAM_ZONES))
+
+
+def roster_change_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Load per worker before and after each staffing change."""
+    return roster_changes.roster_change_results(_analysis(spark, folder).slots,
+                                                read_table(spark, folder, ROSTER_PERIODS))
+
+
 # -- calendars --------------------------------------------------------------
 
 def month_grid(spark: SparkSession, folder: str) -> DataFrame:

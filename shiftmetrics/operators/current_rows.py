@@ -54,6 +54,19 @@ def current_rows(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return out.select(*(list(raw.columns) if columns is None else keep))
 
 
+def first_and_current_rows(raw: DataFrame) -> DataFrame:
+    """The first and the current version of every sheet row, marked ``is_first`` and ``is_current``.
+
+    A sheet row that came once is both. Versions in between are left out.
+    """
+    row = Window.partitionBy(*HOURLY_KEY)
+    number = F.row_number().over(row.orderBy(*HOURLY_VERSION))
+    return (raw.withColumn("__number", number).withColumn("__versions", F.count(F.lit(1)).over(row))
+            .withColumn("is_first", F.col("__number") == 1)
+            .withColumn("is_current", F.col("__number") == F.col("__versions"))
+            .where("is_first OR is_current").drop("__number", "__versions"))
+
+
 def current_hourly_rows(raw: DataFrame) -> DataFrame:
     """All columns of the current version of every sheet row, in table order."""
     return current_rows(raw).select(*[c for c in CURRENT_ROW_COLUMNS if c in raw.columns])

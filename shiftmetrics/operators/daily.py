@@ -39,9 +39,9 @@ def band_sums(band: str) -> list[Column]:
             F.sum(F.when(inside, F.col("load_rows")).otherwise(F.lit(0))).alias(f"{band}_n")]
 
 
-def date_partials(measured: DataFrame) -> DataFrame:
-    """One row per (team, own date), the NULL own date forming its own group."""
-    return (measured.groupBy("team_id", "own_date")
+def date_partials(measured: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per (team, own date, ``by`` columns), the NULL own date forming its own group."""
+    return (measured.groupBy("team_id", "own_date", *by)
             .agg(F.sum("incidents").alias("total_incidents"),
                  *band_sums(DAY), *band_sums(NIGHT),
                  F.sum("rows").alias("rows"),

@@ -17,8 +17,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from shiftmetrics.config import AnalysisOptions
-from shiftmetrics.operators import calendar, daily, hourly, observations, scorecard
-from shiftmetrics.operators.current_rows import current_rows
+from shiftmetrics.operators import calendar, daily, hourly, observations, restatements, scorecard
+from shiftmetrics.operators.current_rows import current_rows, first_and_current_rows
 from shiftmetrics.operators.staffing import team_lookup
 from shiftmetrics.sources.tables import (HOURLY_KEY, HOURLY_VALUES, HOURLY_VERSION, Inputs,
                                          with_date_columns)
@@ -37,6 +37,13 @@ class TeamAnalysis:
         self.passthrough = tuple(passthrough)
 
     # -- cleaning ---------------------------------------------------------
+    @cached_property
+    def parsed_versions(self) -> DataFrame:
+        """Every delivered row with its numbers, reject reason and own date."""
+        raw = with_date_columns(self.inputs.hourly_counts)
+        keep = dict.fromkeys((*HOURLY_KEY, *HOURLY_VERSION, *CLEANING_COLUMNS, *self.passthrough))
+        return observations.parse_rows(raw.select(*keep))
+
     @cached_property
     def parsed(self) -> DataFrame:
         """Current rows, cleaned: numbers, reject reason and own date.
@@ -46,11 +53,7 @@ class TeamAnalysis:
         pushes them through, so each row's regular expressions run once in the
         projection below it instead of being re-inlined into every filter.
         """
-        raw = with_date_columns(self.inputs.hourly_counts)
-        keep = list(dict.fromkeys(list(HOURLY_KEY) + list(HOURLY_VERSION)
-                                  + list(CLEANING_COLUMNS) + list(self.passthrough)))
-        parsed = observations.parse_rows(raw.select(*keep))
-        return current_rows(parsed, keep + list(observations.PARSED_COLUMNS))
+        return current_rows(self.parsed_versions)
 
     @cached_property
     def lookup(self) -> DataFrame:
@@ -80,6 +83,11 @@ class TeamAnalysis:
         dated = observations.with_default_dates(self.staffed_rows, self.options.default_date)
         return observations.observations(dated, self.passthrough)
 
+    @cached_property
+    def restated_days(self) -> DataFrame:
+        slots = restatements.slots_by_version(first_and_current_rows(self.parsed_versions))
+        return restatements.restated_days(observations.measure(slots, self.lookup, self.options.targets))
+
     # -- per date ---------------------------------------------------------
     @cached_property
     def date_partials(self) -> DataFrame:

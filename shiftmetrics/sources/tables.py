@@ -18,6 +18,8 @@ HOURLY_COUNTS = "hourly_counts"
 SHIFT_ROSTERS = "shift_rosters"
 TEAMS = "teams"
 WORKBOOK_FILES = "workbook_files"
+ROSTER_PERIODS = "roster_periods"
+TEAM_ZONES = "team_zones"
 
 # Columns each job needs from the raw count rows, by role.
 HOURLY_KEY = ("team_id", "source_file", "source_row")

@@ -10,7 +10,7 @@ import pytest
 
 from shiftmetrics import jobs
 from shiftmetrics.operators import calendar, current_rows, daily, hourly, observations, scorecard
-from shiftmetrics.operators import staffing
+from shiftmetrics.operators import outliers, restatements, staffing
 from shiftmetrics.sources import profile
 from shiftmetrics.testing import compare_with_sql
 
@@ -27,6 +27,8 @@ CHECKED = {
     "validation_counts": observations.VALIDATION_COUNTS_SQL,
     "file_coverage": observations.FILE_COVERAGE_SQL,
     "late_arrivals": observations.LATE_ARRIVALS_SQL,
+    "restated_days": restatements.RESTATED_DAYS_SQL,
+    "unusual_hours": outliers.UNUSUAL_HOURS_SQL,
     "uncovered_hours": observations.UNCOVERED_HOURS_SQL,
     "repeated_samples": observations.REPEATED_SAMPLES_SQL,
     "hourly_profile": hourly.HOURLY_PROFILE_SQL,
