@@ -8,12 +8,14 @@ take DataFrames, for callers whose inputs live elsewhere.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftmetrics.operators import calendar, current_rows, daily, forecast, hourly, observations, scorecard
 from shiftmetrics.operators import common_clock, outliers, roster_changes, roster_plan
 from shiftmetrics.operators import staffing
-from shiftmetrics.plans import incremental, refresh, storage
+from shiftmetrics.plans import incremental, refresh, storage, workbook_reports
 from shiftmetrics.plans.analysis import TeamAnalysis
 from shiftmetrics.plans.incremental import HourlyState
 from shiftmetrics.sources import profile, workbooks
@@ -301,6 +303,12 @@ def workbook_errors(spark: SparkSession, folder: str) -> DataFrame:
     return workbooks.workbook_errors(_decoded_workbooks(spark, folder))
 
 
+def workbook_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Every uploaded workbook analysed by itself; stores its tables in a new folder for each run."""
+    root = f"{storage.state_folder(spark, 'workbook_reports', folder)}/{uuid.uuid4().hex}"
+    return workbook_reports.analyse_workbooks(read_table(spark, folder, WORKBOOK_FILES), root)
+
+
 # -- stored, incrementally maintained results --------------------------------
 
 def _hourly_state(spark: SparkSession, folder: str, job: str) -> tuple[HourlyState, Inputs]:

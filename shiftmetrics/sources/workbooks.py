@@ -23,7 +23,7 @@ import posixpath
 import re
 import sys
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from decimal import Decimal
 from xml.etree import ElementTree
 
@@ -191,9 +191,10 @@ class Workbook:
             yield number, cells
 
 
-def decode_workbook(content: bytes) -> list[tuple]:
+def decode_workbook(content: bytes, required: Sequence[str] = REQUIRED_HEADINGS) -> list[tuple]:
     """Raw rows ``(source_row, date_text, date_serial, hour_text, incidents_text)``
-    of a workbook's first sheet; raises ``WorkbookError`` when unreadable."""
+    of a workbook's first sheet; raises ``WorkbookError`` when it is unreadable or
+    lacks a ``required`` heading."""
     book = Workbook(content)
     try:
         rows = book.rows()
@@ -203,7 +204,7 @@ def decode_workbook(content: bytes) -> list[tuple]:
             for idx, (kind, value) in header[1].items():
                 if kind == "text":
                     headings.setdefault(value, idx)
-        missing = [h for h in REQUIRED_HEADINGS if h not in headings]
+        missing = [h for h in required if h not in headings]
         if missing:
             raise WorkbookError(MISSING_COLUMN, ", ".join(missing))
         offset = DATE_1904_OFFSET if book.date1904 else 0
@@ -212,7 +213,7 @@ def decode_workbook(content: bytes) -> list[tuple]:
             if not cells:
                 continue
             date_text = date_serial = None
-            d = cells.get(headings[DATE_HEADING])
+            d = cells.get(headings.get(DATE_HEADING))
             if d is not None:
                 if d[0] == "text":
                     date_text = d[1]
@@ -235,12 +236,13 @@ def _as_text(cell) -> str | None:
     return value if kind == "text" else number_text(float(value))
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _decode_batches(batches: Iterator[pd.DataFrame],
+                    required: Sequence[str] = REQUIRED_HEADINGS) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for path, length, content in zip(batch["path"], batch["length"], batch["content"]):
             try:
-                for r in decode_workbook(bytes(content)):
+                for r in decode_workbook(bytes(content), required):
                     out.append((path, length, None) + r)
             except WorkbookError as err:
                 out.append((path, length, err.reason, None, None, None, None, None))
@@ -248,7 +250,8 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                          "date_serial", "hour_text", "incidents_text"])
 
 
-def decode_files(files: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def decode_files(files: DataFrame, min_partitions: int | None = None,
+                 required: Sequence[str] = REQUIRED_HEADINGS) -> DataFrame:
     """Decode a binary file listing: one row per data row of each readable file,
     and one row with ``error`` set for each unreadable file.
 
@@ -261,7 +264,7 @@ def decode_files(files: DataFrame, min_partitions: int | None = None) -> DataFra
     if listing.rdd.getNumPartitions() < wanted:
         listing = listing.repartition(wanted)
     ship_to_workers()
-    return listing.mapInPandas(_decode_batches, DECODED_SCHEMA)
+    return listing.mapInPandas(lambda batches: _decode_batches(batches, required), DECODED_SCHEMA)
 
 
 def ship_to_workers() -> None:
