@@ -180,11 +180,11 @@ class Tagger:
 
     def _row(self, word: str) -> int:
         outline = shape(word)
-        if len(self.outlines) >= MAX_SHAPES - 1 and outline not in self.outlines:
-            outline = "a"  # one batch with more outlines than the table holds
         row = self.outlines.get(outline)
         if row is None:
             row = self.outlines[outline] = len(self.outlines) + 1
+            if row == len(self.table):  # one group of texts with more outlines than usual
+                self.table = np.concatenate([self.table, np.zeros_like(self.table)])
             self.table[row] = self.field.rows(outline)
         if len(word) <= 40:
             self.words[word] = row
