@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftmetrics.llm import fingerprints, language_model, licenses, mixing, personal_data, quality, repeats, secret_scan, tokens
+from shiftmetrics.llm import fingerprints, language_model, licenses, mixing, personal_data, quality, repeats, search, secret_scan, token_counts, tokens
 from shiftmetrics.llm.near_duplicates import group_near_duplicates
 
 
@@ -92,3 +92,15 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log-likelihood of every text under word counts and under a recurrent network."""
     return language_model.score_documents(documents(spark, folder))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def token_totals(spark: SparkSession, folder: str, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of every text, and how many of its characters fit if it has more than `limit` tokens."""
+    counted = token_counts.count_tokens(documents(spark, folder), tokens.tokenizer_file("piece_bpe_32k.model"))
+    over = F.col("n_tokens") > limit
+    return counted.select("doc_id", "n_bytes", "n_tokens", over.alias("over_limit"), token_counts.characters_within(F.when(over, F.col("changes")), limit).alias("fitting_chars"))
