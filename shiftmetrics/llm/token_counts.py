@@ -14,6 +14,7 @@ such pieces. Frequent pieces are remembered.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -25,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 PIECES = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+")
-CACHED_PIECES = 300_000
+CACHED_PIECES = 400_000
 OUTPUT_BYTES = 4 << 20
 
 
@@ -41,8 +42,7 @@ class PrefixCounter(dict):
         self.ranks = {t: rank for t, rank in ranks.items() if t not in self.gaps or t == SPACE}
         if len({ranks[t] for t in self.gaps}) > 1 or any(SPACE in t[1:] for t in self.ranks):
             raise ValueError("tokens of several spaces must rank equally, and no other token may have a space after its first character")
-        self.longest = max(map(len, self.ranks))
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.after: defaultdict[str, dict[str, bool]] = defaultdict(dict)
 
     def merged(self, text: str) -> list[str]:
         """Tokens of a short text: the pair of the lowest rank is merged, the leftmost first, until none is left."""
@@ -56,11 +56,9 @@ class PrefixCounter(dict):
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
-    def stay_apart(self, left: str, right: str) -> bool:
+    def stays_after(self, left: str, right: str) -> bool:
         """Are two tokens, the first perhaps empty, still the same when their text is encoded as one?"""
-        known = self.apart.get((left, right))
-        if known is None:
-            known = self.apart[left, right] = self.merged(left + right) == [t for t in (left, right) if t]
+        known = self.after[left][right] = self.merged(left + right) == [t for t in (left, right) if t]
         return known
 
     def gap_counts(self, length: int) -> list[int]:
@@ -81,26 +79,32 @@ class PrefixCounter(dict):
         extra = max(len(piece) - len(piece.lstrip(SPACE)) - 1, 0)
         gaps = self.gap_counts(extra + 1) if extra else [0, 1]
         word = piece[extra:]
-        last, counts, alone = [""], [0], [False]
+        ranks, after = self.ranks, self.after
+        # By prefix: its last token, what may follow that, its count, and whether its first token is a lone space.
+        lasts, follows, counts, alone = [""], [after[""]], [0], [False]
+        start = 0
         for end, char in enumerate(word, 1):
-            if char not in self.ranks:  # written as its bytes, which merge with nothing
-                last.append("")
+            if char in ranks:
+                # Most often the token before has grown; otherwise the shortest candidates are the likeliest.
+                token, near = word[start:end], end
+                while token not in ranks or not (follows[start][token] if token in follows[start] else self.stays_after(lasts[start], token)):
+                    start = near = near - 1
+                    token = word[start:end]
+                counts.append(counts[start] + 1)
+                alone.append(alone[start] if start else token == SPACE)
+            else:  # written as its bytes, which merge with nothing
+                token, start = "", end
                 counts.append(counts[-1] + len(char.encode()))
                 alone.append(alone[-1])
-                continue
-            for start in range(max(end - self.longest, 0), end):
-                token = word[start:end]
-                if token in self.ranks and self.stay_apart(last[start], token):
-                    last.append(token)
-                    counts.append(counts[start] + 1)
-                    alone.append(alone[start] if start else token == SPACE)
-                    break
+            lasts.append(token)
+            follows.append(after[token])
         if not extra:
             return counts
         return gaps[: extra + 1] + [count + (gaps[-1] - 1 if lone else gaps[-2]) for count, lone in zip(counts[1:], alone[1:])]
 
     def __missing__(self, piece: str) -> bytes:
-        changes = np.diff(self.prefix_counts(piece)).astype(np.int8).tobytes()
+        counts = self.prefix_counts(piece)
+        changes = bytes([(after - before) & 255 for before, after in zip(counts, counts[1:])])
         if len(piece) <= 40:
             if len(self) >= CACHED_PIECES:
                 self.clear()
@@ -114,7 +118,7 @@ class PrefixCounter(dict):
         """
         if text:
             spaced = SPACE + text.replace(" ", SPACE)
-            pieces = (self[m.group()] for m in PIECES.finditer(spaced))
+            pieces = map(self.__getitem__, map(re.Match.group, PIECES.finditer(spaced)))
             first = next(pieces)
             if len(first) == 1:
                 first += next(pieces)
