@@ -75,7 +75,8 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, limit: float
     a null source is a source of its own. Documents that share an id are taken together. The same
     input, weights and seed give the same mix. Needs a checkpoint folder that all machines share.
     """
-    docs = docs.drop("size", "source_size", "target", "copies", "shards")
+    kept = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies", "shards")]
+    docs = docs.select("doc_id", "source", "text", F.struct(*kept).alias("mixed_row"))
     own = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = docs.select(F.col("source").alias("source"), own.alias("size"), cell(seed).alias("cell"))
     checkpoint_root(docs.sparkSession)
@@ -122,16 +123,17 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, limit: float
     taken = (F.col("whole") + F.when((cell(seed) <= F.col("last_cell")) | (cell(seed) == F.col("extra_cell")), 1).otherwise(0)).cast("int")
     own_shards = F.coalesce(F.slice(F.try_element_at("dealt", place(cell(seed))), F.lit(1), taken), F.array().cast("array<int>"))
     return joined.select(
-        *docs.columns, F.col("mixed_size").alias("size"), "source_size", "target", taken.alias("copies"), own_shards.alias("shards")
+        *(F.col("mixed_row").getField(c).alias(c) for c in kept), F.col("mixed_size").alias("size"), "source_size", "target", taken.alias("copies"), own_shards.alias("shards")
     )
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, limit: float = LIMIT, shards: int = 16, seed: int = 17) -> DataFrame:
     """The mixed documents: each as often as the mix takes it, shard by shard in random order.
 
-    Returns the columns of docs.
+    Returns the columns of docs with their values, whatever their names.
     """
-    taken = plan_mix(docs, weights, limit, shards, seed).withColumn("mix_shard", F.explode("shards"))
+    rows = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("whole_row"))
+    taken = plan_mix(rows, weights, limit, shards, seed).select("doc_id", "whole_row", F.explode("shards").alias("mix_shard"))
     parts = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(16))  # of a shard, so that no task holds all of it
     spread = taken.repartition("mix_shard", parts)
-    return spread.sortWithinPartitions("mix_shard", F.xxhash64("doc_id", F.lit(seed + 1))).select(*docs.columns)
+    return spread.sortWithinPartitions("mix_shard", F.xxhash64("doc_id", F.lit(seed + 1))).select("whole_row.*")

@@ -267,12 +267,32 @@ def _placed(line: str, offset: int, labels: np.ndarray) -> Iterator[tuple[int, i
         yield last
 
 
+def _outside(text: str, spans: list[tuple[int, int, int]], taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """What is left of each span outside the taken ones, if it has a letter or digit; both are sorted by start."""
+    taken = sorted(taken)
+    first = 0
+    for start, end, kind in spans:
+        while first < len(taken) and taken[first][1] <= start:
+            first += 1
+        i = first
+        while start < end:
+            stop = min(taken[i][0], end) if i < len(taken) else end
+            part = text[start:stop]
+            if any(map(str.isalnum, part)):
+                left = start + len(part) - len(part.lstrip())
+                yield left, left + len(part.strip()), kind
+            if stop == end:
+                break
+            start, i = max(start, taken[i][1]), i + 1
+
+
 def find_personal_data(docs: DataFrame, field: Field | None = None) -> DataFrame:
     """Spans of personal data in every document.
 
     docs needs doc_id and text; other columns are ignored. Returns doc_id and spans, an array of
     (kind, start, end, by_pattern) by start, then kind in the order of KINDS; offsets count code
-    points and the end is exclusive. Spans of the field never overlap those of the patterns. A null
+    points and the end is exclusive. Where spans of the field meet
+    those of the patterns, only what is outside them stays. A null
     or empty text has none. Repeated rows give repeated results.
     """
     field = field or train()
@@ -291,7 +311,7 @@ def find_personal_data(docs: DataFrame, field: Field | None = None) -> DataFrame
                     if (own := next(labels)).any():
                         more += _placed(line, offset, own)
                     offset += len(line) + 1
-                more = [s for s in more if not any(s[0] < e and b < s[1] for b, e, _ in sure)]
+                more = list(_outside(text, more, sure))
                 both = [(*s, True) for s in sure] + [(*s, False) for s in more]
                 out.append([{"kind": KINDS[k], "start": a, "end": e, "by_pattern": p} for a, e, k, p in sorted(both, key=lambda s: (s[0], s[2]))])
             return out

@@ -8,13 +8,16 @@ whose matches share no trigram, such as a long hexadecimal number, scans every d
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPAN = "array<struct<kind: string, start: long, end: long, by_base: boolean>>"
+SPAN = "struct<kind: string, start: long, end: long, by_base: boolean>"
+#: Entries gathered at a time.
+RUN = 256
 
 
 @dataclass(frozen=True)
@@ -49,6 +52,29 @@ RULES = (
 )
 
 
+def chained(items: Column, step: Callable[[Column, Column], tuple[Column, Column, Column]], made: str) -> Column:
+    """Work through an array in order: (end, found), where found has an entry of type `made` for each wanted item.
+
+    step(end, item) gives the next end, an entry and whether it is wanted. Entries are gathered run by run,
+    so that an array of any length is not copied for each of them.
+    """
+    state = lambda end, found: F.named_struct(F.lit("end"), end, F.lit("found"), found)
+    none = lambda kind: F.array().cast(f"array<{kind}>")
+
+    def add(at: Column, item: Column) -> Column:
+        end, entry, wanted = step(at["end"], item)
+        return state(end, F.when(wanted, F.concat(at["found"], F.array(entry))).otherwise(at["found"]))
+
+    def add_run(own: Column, at: Column, i: Column) -> Column:
+        run = F.aggregate(F.slice(own, i * RUN + 1, RUN), state(at["end"], none(made)), add)
+        return F.transform(F.array(run), lambda r: state(r["end"], F.concat(at["found"], F.array(r["found"]))))[0]
+
+    start = state(F.lit(0).cast("long"), none(f"array<{made}>"))
+    count = lambda own: F.sequence(F.lit(0), F.floor(F.size(own) / RUN).cast("int"))
+    gathered = F.transform(F.array(items), lambda own: F.aggregate(count(own), start, lambda at, i: add_run(own, at, i)))[0]
+    return F.transform(F.array(gathered), lambda at: state(at["end"], F.flatten(at["found"])))[0]
+
+
 def spans(text: Column, rule: Rule) -> Column:
     """Spans of a rule's matches, leftmost and apart, in code points.
 
@@ -60,15 +86,14 @@ def spans(text: Column, rule: Rule) -> Column:
         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.char_length).alias("size"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), lambda x: F.char_length(x) >= rule.least).alias("good"),
     )
-    place = lambda at, part: F.named_struct(
-        F.lit("end"), at["end"] + part["gap"] + F.coalesce(part["size"], F.lit(0)),
-        F.lit("found"), F.when(part["good"], F.concat(at["found"], F.array(F.struct(
-            F.lit(rule.kind).alias("kind"), (at["end"] + part["gap"]).alias("start"),
-            (at["end"] + part["gap"] + part["size"]).alias("end"), F.lit(rule.base).alias("by_base"))))).otherwise(at["found"]),
-    )
-    start = F.named_struct(F.lit("end"), F.lit(0).cast("long"), F.lit("found"), F.array().cast(SPAN))
-    found = F.aggregate(parts, start, place)["found"]
-    return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(SPAN))
+
+    def place(end: Column, part: Column) -> tuple[Column, Column, Column]:
+        start = end + part["gap"]
+        stop = start + F.coalesce(part["size"], F.lit(0))
+        span = F.struct(F.lit(rule.kind).alias("kind"), start.alias("start"), stop.alias("end"), F.lit(rule.base).alias("by_base"))
+        return stop, span, F.coalesce(part["good"], F.lit(False))
+
+    return F.when(text.rlike(rule.pattern), chained(parts, place, SPAN)["found"]).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def postings(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -105,8 +130,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """
     asked = candidates(postings(docs, rules), rules).select(F.col("doc_id").alias("candidate_id"), F.col("kinds").alias("candidate_kinds"))
     joined = docs.join(asked, docs["doc_id"].eqNullSafe(asked["candidate_id"]), "left")
-    text, none = F.coalesce(docs["text"], F.lit("")), F.array().cast(SPAN)
-    own = [spans(text, r) if not r.words else F.when(F.array_contains("candidate_kinds", r.kind), spans(text, r)).otherwise(none) for r in rules]
+    text, none = F.coalesce(docs["text"], F.lit("")), F.array().cast(f"array<{SPAN}>")
+    own = [spans(text, r) if not r.words else F.when(F.array_contains(asked["candidate_kinds"], r.kind), spans(text, r)).otherwise(none) for r in rules]
     order = F.create_map(*(F.lit(x) for i, r in enumerate(rules) for x in (r.kind, i)))
     sortable = F.transform(F.concat(*own), lambda s: F.struct(s["start"], order[s["kind"]].alias("rank"), s["kind"], s["end"], s["by_base"]))
     found = F.transform(F.array_sort(sortable), lambda s: F.struct(s["kind"], s["start"], s["end"], s["by_base"]))
@@ -116,13 +141,25 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str = "[SECRET]") -> DataFrame:
     """docs with every secret in text replaced by a mask; nothing else changes.
 
-    Overlapping spans are replaced as one.
+    Overlapping spans are replaced as one. Other columns keep their values, whatever their names.
     """
-    found = find_secrets(docs, rules)
-    cut = lambda at, s: F.when(s["start"] >= at["end"], F.named_struct(
-        F.lit("end"), s["end"], F.lit("parts"), F.concat(at["parts"], F.array(F.substring("text", at["end"] + 1, s["start"] - at["end"]))),
-    )).otherwise(F.named_struct(F.lit("end"), F.greatest(at["end"], s["end"]), F.lit("parts"), at["parts"]))
-    start = F.named_struct(F.lit("end"), F.lit(0).cast("long"), F.lit("parts"), F.array().cast("array<string>"))
-    join = lambda at: F.array_join(F.concat(at["parts"], F.array(F.substring("text", at["end"] + 1, F.char_length("text")))), mask)
-    masked = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, cut, join)).otherwise(F.col("text"))
-    return found.select(*(masked.alias(c) if c == "text" else F.col(c) for c in docs.columns))
+    found = find_secrets(docs.select("doc_id", "text", F.struct(*docs.columns).alias("whole_row")), rules)
+    length = F.char_length("text").cast("long")
+    after = F.named_struct(F.lit("kind"), F.lit(""), F.lit("start"), length, F.lit("end"), length, F.lit("by_base"), F.lit(False))
+
+    def gap(end: Column, span: Column) -> tuple[Column, Column, Column]:
+        between = F.struct(end.alias("start"), span["start"].alias("end"))
+        return F.greatest(end, span["end"]), between, (span["start"] >= end)
+
+    between = chained(F.concat("secrets", F.array(after)), gap, "struct<start: long, end: long>")["found"]
+
+    def texts(run: Column) -> Column:
+        """The texts of neighbouring gaps, cut from the part of the text that they span."""
+        first = run[0]["start"]
+        part = F.substring("text", (first + 1).cast("int"), (F.element_at(run, -1)["end"] - first).cast("int"))
+        return F.transform(F.array(part), lambda own: F.transform(run, lambda g: F.substring(own, (g["start"] - first + 1).cast("int"), (g["end"] - g["start"]).cast("int"))))[0]
+
+    kept = F.transform(F.array(between), lambda own: F.flatten(F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(own) - 1) / RUN).cast("int")), lambda i: texts(F.slice(own, i * RUN + 1, RUN)))))[0]
+    masked = F.when(F.size("secrets") > 0, F.array_join(kept, mask)).otherwise(F.col("text"))
+    return found.select(*(masked.alias(c) if c == "text" else F.col("whole_row").getField(c).alias(c) for c in docs.columns))
