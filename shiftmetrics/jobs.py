@@ -13,8 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftmetrics.operators import calendar, current_rows, daily, forecast, hourly, observations, scorecard
-from shiftmetrics.operators import common_clock, outliers, roster_changes, roster_plan
-from shiftmetrics.operators import staffing
+from shiftmetrics.operators import common_clock, level_shifts, outliers, roster_changes, roster_plan
+from shiftmetrics.operators import load_drivers as drivers
+from shiftmetrics.operators import staffing, storms
 from shiftmetrics.plans import incremental, refresh, storage, workbook_reports
 from shiftmetrics.plans.analysis import TeamAnalysis
 from shiftmetrics.plans.incremental import HourlyState
@@ -119,6 +120,11 @@ def unusual_hours(spark: SparkSession, folder: str) -> DataFrame:
     return outliers.unusual_hours(_analysis(spark, folder).parsed)
 
 
+def incident_storms(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of overloaded hours per team, also across midnight."""
+    return storms.incident_storms(_analysis(spark, folder).measured)
+
+
 # -- hourly -----------------------------------------------------------------
 
 def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,6 +276,20 @@ def roster_change_results(spark: SparkSession, folder: str) -> DataFrame:
                                                 read_table(spark, folder, ROSTER_PERIODS))
 
 
+def _staffed_slots(spark: SparkSession, folder: str) -> DataFrame:
+    return roster_changes.staffed_slots(_analysis(spark, folder).slots, read_table(spark, folder, ROSTER_PERIODS))
+
+
+def load_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The levels of each team's load per worker, and the dates on which it changed for good."""
+    return level_shifts.load_level_shifts(_staffed_slots(spark, folder))
+
+
+def load_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Effect of staffing, weekday and month on the incidents per hour, over all teams."""
+    return drivers.load_drivers(_staffed_slots(spark, folder))
+
+
 # -- calendars --------------------------------------------------------------
 
 def month_grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,6 +394,18 @@ def hourly_load_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.hourly_load_forecast(a.slots, a.lookup, targets=a.options.targets)
 
 
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecast of each team's last four weeks from the time before, beside a plain average.
+
+    Each team's mean absolute errors are written next to the stored result, as ``errors``.
+    """
+    root = f"{storage.state_folder(spark, 'forecast_backtest', folder)}/{uuid.uuid4().hex}"
+    forecast.forecast_backtest(_analysis(spark, folder).slots).write.parquet(f"{root}/hours")
+    tested = spark.read.parquet(f"{root}/hours")
+    forecast.forecast_errors(tested).write.parquet(f"{root}/errors")
+    return tested
+
+
 def roster_optimization(spark: SparkSession, folder: str) -> DataFrame:
     """Leanest shift head counts per team that keep loaded hours staffed within target."""
     a = _analysis(spark, folder)

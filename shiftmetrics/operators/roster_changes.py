@@ -45,6 +45,23 @@ def staffing_timeline(periods: DataFrame) -> DataFrame:
             .where(F.col("workers") != F.col("before")).drop("before"))
 
 
+def staffed_slots(slots: DataFrame, periods: DataFrame) -> DataFrame:
+    """Dated slots with ``workers``, the staff in force on their date and hour, 0 if nobody was."""
+    nothing = F.lit(None)
+    dated = (slots.where(F.col("own_date").isNotNull())
+             .select("team_id", F.col("own_date").alias("date"), "hour", "incidents", "rows",
+                     nothing.cast("array<bigint>").alias("change")))
+    changes = staffing_timeline(periods).select(
+        "team_id", F.col("since").alias("date"), nothing.cast("int").alias("hour"),
+        nothing.cast("double").alias("incidents"), nothing.cast("bigint").alias("rows"), F.col("workers").alias("change"))
+    # A change sorts before the observations of its day, as it has no hour.
+    until_now = (Window.partitionBy("team_id").orderBy("date", F.col("hour").asc_nulls_first())
+                 .rowsBetween(Window.unboundedPreceding, 0))
+    staff = F.try_element_at(F.last("change", ignorenulls=True).over(until_now), F.col("hour") + 1)
+    return (dated.unionByName(changes).withColumn("workers", F.coalesce(staff, F.lit(0)))
+            .where(F.col("hour").isNotNull()).drop("change"))
+
+
 def roster_change_results(slots: DataFrame, periods: DataFrame) -> DataFrame:
     """One row per team and stage: a run of dates with the same staff in every hour.
 

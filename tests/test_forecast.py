@@ -27,7 +27,7 @@ def test_forecast_matches_brute_force(spark):
     rows.append(("junk", "8", "99"))  # undated rows never enter the history
     a = TeamAnalysis(inputs(spark, hourly_rows(spark, rows)), AnalysisOptions())
     got = {(r.forecast_date, r.hour): (r.expected_incidents, r.samples, r.worker_count)
-           for r in forecast.hourly_load_forecast(a.slots, a.lookup, 7, 4).collect()}
+           for r in forecast.hourly_load_forecast(a.slots, a.lookup, 7, 4, 0.5).collect()}
 
     totals = defaultdict(float)
     for date_text, hour, n in rows:
@@ -37,7 +37,7 @@ def test_forecast_matches_brute_force(spark):
     by_slot = defaultdict(list)
     for (d, h), v in totals.items():
         if d > last - dt.timedelta(weeks=4):
-            by_slot[(d.weekday(), h)].append(v)
+            by_slot[(d.weekday(), h)].append((0.5 ** ((last - d).days // 7), v))
     workers = {0: 2, 8: 3, 13: 7}
     expected = {}
     for k in range(1, 8):
@@ -45,8 +45,36 @@ def test_forecast_matches_brute_force(spark):
         for h in (0, 8, 13):
             vals = by_slot.get((day.weekday(), h))
             if vals:
-                expected[(day, h)] = (round(sum(vals) / len(vals), 2), len(vals), workers[h])
+                expected[(day, h)] = (round(sum(w * v for w, v in vals) / sum(w for w, _ in vals), 2), len(vals), workers[h])
     assert got.keys() == expected.keys()
     for key, (mean, samples, staff) in expected.items():
         g = got[key]
         assert abs(g[0] - mean) < 0.011 and g[1] == samples and g[2] == staff
+
+
+def test_backtest_uses_only_what_was_known(spark):
+    start, history, counts = dt.date(2024, 10, 1), defaultdict(list), {}
+    for d in range(120):
+        for hour in (0, 8, 13) if d > 90 else (8, 13):  # hour 0 is new in the held-out weeks
+            if (d + hour) % 6:
+                counts[start + dt.timedelta(days=d), hour] = (d * 7 + hour * 3) % 17
+    last = max(d for d, _ in counts)
+    split = last - dt.timedelta(days=28)
+    for (d, h), n in counts.items():
+        if d <= split:
+            for key in ((h, d.weekday()), h, None):
+                history[key].append((0.88 ** ((split - d).days // 7), n, d > split - dt.timedelta(days=56)))
+
+    def tested(change):
+        rows = [(d.isoformat(), str(h), str(n + change * (d > split))) for (d, h), n in counts.items()]
+        slots = TeamAnalysis(inputs(spark, hourly_rows(spark, rows)), AnalysisOptions()).slots
+        return {(r.date, r.hour): (r.actual, r.forecast, r.baseline) for r in forecast.forecast_backtest(slots).collect()}
+
+    found, changed = tested(0), tested(5)
+    assert found.keys() == {k for k in counts if k[0] > split}
+    for (d, h), (actual, predicted, baseline) in found.items():
+        known = next(history[key] for key in ((h, d.weekday()), h, None) if history[key])
+        recent = [n for _, n, new in known if new] if (h, d.weekday()) in history else [n for _, n, _ in known]
+        assert actual == counts[d, h] and changed[d, h] == (actual + 5, predicted, baseline)
+        assert abs(predicted - sum(w * n for w, n, _ in known) / sum(w for w, _, _ in known)) < 1e-8
+        assert abs(baseline - sum(recent) / len(recent)) < 1e-8
