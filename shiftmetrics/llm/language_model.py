@@ -6,13 +6,14 @@ share of its group comes from counts over the whole corpus. Documents are scored
 windows, and the hidden state is carried from window to window, so a text counts from its first word
 to its end.
 
-The network's weights are fitted to at most `max_documents` training documents by truncated
-backpropagation; all counts cover every training document.
+The network learns from every word of all training documents. It starts from the frequencies of the
+slots. In each of a few rounds, with a growing share of the documents, every task goes through its own ones
+by truncated backpropagation, and the tasks' weights are averaged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,10 @@ CLASSES = WIDTH = 32  # classes of slots, slots in a class
 SLOTS, GROUPS, HIDDEN = CLASSES * WIDTH, 64, 32
 FREQUENT = 1 << 16
 WINDOW = 32
+#: Eighths of the training documents that each round learns from; together they are all.
+ROUNDS = ((0, 0), (1, 1), (2, 3), (4, 7))
+STREAM = 1 << 19  # tokens that a task learns from at a time
+BUCKETS = 16  # in which weights are averaged before they reach the driver
 END = np.int64(-64)  # stands for the end of a text; group 0, and no word's hash
 
 
@@ -47,6 +52,9 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
+WEIGHTS = ("taken", "turn", "classes", "slots")
+
+
 @dataclass
 class Network:
     """A gated recurrent unit over slots, with a class-factored softmax on top."""
@@ -57,9 +65,29 @@ class Network:
     slots: np.ndarray  # class x hidden + 1 x slot in it
 
     @classmethod
-    def random(cls, seed: int = 5) -> Network:
+    def random(cls, seed: int = 5, mass: np.ndarray | None = None) -> Network:
+        """An untrained network; with mass, how frequent each slot is, it predicts slots by that alone."""
         draw = lambda *shape: (np.random.default_rng(seed).standard_normal(shape) * 0.1).astype("f4")
-        return cls(draw(SLOTS, 3 * HIDDEN), draw(HIDDEN, 3 * HIDDEN), draw(HIDDEN + 1, CLASSES), draw(CLASSES, HIDDEN + 1, WIDTH))
+        net = cls(draw(SLOTS, 3 * HIDDEN), draw(HIDDEN, 3 * HIDDEN), draw(HIDDEN + 1, CLASSES), draw(CLASSES, HIDDEN + 1, WIDTH))
+        if mass is not None:
+            table = mass.reshape(CLASSES, WIDTH)
+            net.classes[:-1], net.classes[-1] = net.classes[:-1] * 0.1, np.log(table.sum(axis=1))
+            net.slots[:, :-1], net.slots[:, -1] = net.slots[:, :-1] * 0.1, np.log(table)
+        return net
+
+    def packed(self) -> bytes:
+        """All weights as little-endian 32-bit numbers."""
+        return b"".join(getattr(self, n).astype("<f4").tobytes() for n in WEIGHTS)
+
+    @classmethod
+    def unpacked(cls, data: bytes) -> Network:
+        """The opposite of `packed`."""
+        net, flat, at = cls.random(), np.frombuffer(data, "<f4"), 0
+        for n in WEIGHTS:
+            old = getattr(net, n)
+            setattr(net, n, flat[at : at + old.size].reshape(old.shape).astype("f4"))
+            at += old.size
+        return net
 
     def step(self, state: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, and what backpropagation needs."""
@@ -95,26 +123,29 @@ class Network:
         return chance, None if back is None else back[:, :-1]
 
 
-def fit(stream: np.ndarray, epochs: int = 3, rows: int = 64, rate: float = 0.01) -> Network:
-    """Train on one long stream of slots by backpropagation through windows of WINDOW words."""
-    net = Network.random()
-    names = ("taken", "turn", "classes", "slots")
-    first, second = ({n: np.zeros_like(getattr(net, n)) for n in names} for _ in range(2))
-    rows = max(1, min(rows, len(stream) // WINDOW))
-    lanes = stream[: len(stream) // rows * rows].reshape(rows, -1).T
-    done, steps = 0, max(1, epochs * (len(lanes) // WINDOW))
-    for _ in range(epochs):
+class Learner:
+    """Trains a network on one stream of slots after another."""
+
+    def __init__(self, net: Network, rate: float):
+        self.net, self.rate, self.done = net, rate, 0
+        self.first, self.second = ({n: np.zeros_like(getattr(net, n)) for n in WEIGHTS} for _ in range(2))
+
+    def learn(self, stream: np.ndarray) -> None:
+        """One pass by backpropagation through windows of WINDOW words, over stretches of the stream side by side."""
+        net, rows = self.net, min(max(len(stream) // (40 * WINDOW), 1), 256)
+        length = -(-len(stream) // rows)
+        lanes = np.append(stream, stream[: length * rows - len(stream)]).reshape(rows, length).T
         state = np.zeros((rows, HIDDEN), "f4")
-        for start in range(0, len(lanes) - WINDOW + 1, WINDOW):
+        for start in range(0, len(lanes), WINDOW):
             part, states, kept = lanes[start : start + WINDOW], [state], []
             for slots in part:
                 state, *rest = net.step(state, slots)
                 states.append(state)
                 kept.append(rest)
-            grads = Network(*(np.zeros_like(getattr(net, n)) for n in names))
-            back = net.output(np.concatenate(states[:-1]), part.ravel(), grads)[1].reshape(WINDOW, rows, HIDDEN)
+            grads = Network(*(np.zeros_like(getattr(net, n)) for n in WEIGHTS))
+            back = net.output(np.concatenate(states[:-1]), part.ravel(), grads)[1].reshape(len(part), rows, HIDDEN)
             slope, pulls = np.zeros_like(state), []
-            for t in range(WINDOW - 1, -1, -1):
+            for t in range(len(part) - 1, -1, -1):
                 keep, reset, new, old = kept[t]
                 pull_new = slope * (1 - keep) * (1 - new * new)
                 pull = np.concatenate([slope * (states[t] - new) * keep * (1 - keep), pull_new * old * reset * (1 - reset), pull_new], axis=1)
@@ -123,14 +154,13 @@ def fit(stream: np.ndarray, epochs: int = 3, rows: int = 64, rate: float = 0.01)
                 pulls.append(pull)
                 slope = slope * keep + turned @ net.turn.T + back[t]
             np.add.at(grads.taken, part[::-1].ravel(), np.concatenate(pulls))
-            done += 1
-            for n in names:
+            self.done += 1
+            for n in WEIGHTS:
                 slopes = getattr(grads, n) / part.size * 32
-                first[n] += 0.1 * (slopes - first[n])
-                second[n] += 0.01 * (slopes**2 - second[n])
-                pace = rate * (1 - 0.9 * done / steps) * np.sqrt(1 - 0.99**done) / (1 - 0.9**done)
-                setattr(net, n, getattr(net, n) + (pace * first[n] / (np.sqrt(second[n]) + 1e-6)).astype("f4"))
-    return net
+                self.first[n] += 0.1 * (slopes - self.first[n])
+                self.second[n] += 0.01 * (slopes**2 - self.second[n])
+                pace = self.rate * np.sqrt(1 - 0.99**self.done) / (1 - 0.9**self.done)
+                setattr(net, n, getattr(net, n) + (pace * self.first[n] / (np.sqrt(self.second[n]) + 1e-6)).astype("f4"))
 
 
 @dataclass
@@ -144,6 +174,13 @@ class Model:
     total: float  # log10 of the smoothed number of all tokens
     network: Network | None = None
 
+    def mass(self) -> np.ndarray:
+        """How frequent each slot is."""
+        known = self.slot >= 0
+        frequent = np.full(SLOTS - GROUPS, 0.1)
+        frequent[self.slot[known]] += self.counts[known]
+        return np.append(frequent, 10**self.groups)
+
     def places(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index among the frequent words (-1 if not there), and slot."""
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
@@ -212,7 +249,51 @@ def prepare(counts: DataFrame) -> tuple[Model, int, int]:
     return Model(words[order], times[order], slot[order], np.log10(np.maximum(mass, 0.1)), total), tokens, kinds
 
 
-def score_documents(docs: DataFrame, max_documents: int = 1500) -> DataFrame:
+def averaged(rows: Iterable[tuple[int, bytes]]) -> tuple[int, bytes]:
+    """The number of tokens learned from, and the mean weights by that number."""
+    tokens, total = 0, 0.0
+    for own, packed in rows:
+        tokens, total = tokens + own, total + own * np.frombuffer(packed, "<f4").astype(float)
+    return tokens, (total / max(tokens, 1)).astype("<f4").tobytes() if tokens else b""
+
+
+def train(texts: DataFrame, model: Model, rate: float = 0.01) -> Network:
+    """A network that has learned from every word of texts (doc_id, text), each document in one round."""
+
+    def learner_of(net: bytes, pace: float) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            learner, held, size, tokens = Learner(Network.unpacked(net), pace), [], 0, 0
+            for text in (t for batch in batches for t in batch.column(0)):
+                slots = model.places(words_of(text.as_py() or b""))[1].astype("i2")
+                for part in np.array_split(slots, len(slots) // STREAM + 1):
+                    held.append(part)
+                    size, tokens = size + len(part), tokens + len(part)
+                    if size >= STREAM:
+                        learner.learn(np.concatenate(held).astype(int))
+                        held, size = [], 0
+            if size:
+                learner.learn(np.concatenate(held).astype(int))
+            if tokens:
+                yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([learner.net.packed()])], ["tokens", "weights"])
+
+        return learn
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, weights = averaged((n.as_py(), w.as_py()) for batch in batches for n, w in zip(*batch.columns))
+        if tokens:
+            yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([weights])], ["tokens", "weights"])
+
+    schema, net = "tokens long, weights binary", Network.random(mass=model.mass()).packed()
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(8))
+    for number, (low, high) in enumerate(ROUNDS):
+        part = texts.where(share.between(low, high)).select("text")
+        trained = part.mapInArrow(learner_of(net, rate / (number + 1)), schema)
+        found = trained.repartition(BUCKETS).mapInArrow(merge, schema).collect()
+        net = averaged(map(tuple, found))[1] or net
+    return Network.unpacked(net)
+
+
+def score_documents(docs: DataFrame) -> DataFrame:
     """How likely each document is under a model of the others.
 
     docs needs doc_id and text; other columns are ignored. The model learns from documents whose id's
@@ -226,17 +307,7 @@ def score_documents(docs: DataFrame, max_documents: int = 1500) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     counts = count_words(texts.where("not held_out")).checkpoint()
     model, tokens, _ = prepare(counts)
-    chosen = texts.where("not held_out and doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-
-    def slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # a long text is cut here, so that the sample stays small on the driver
-            own = [model.places(words_of(t.as_py() or b"")[-2000:])[1].astype("<i2").tobytes() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.binary())], ["doc_id", "slots"])
-
-    sample = texts.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(slots, "doc_id long, slots binary").toPandas()
-    sample = sample.sort_values(["doc_id", "slots"])["slots"]
-    model.network = fit(np.frombuffer(b"".join(sample), "<i2").astype(int))
+    model.network = train(texts.where("not held_out"), model)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "word", "times"]

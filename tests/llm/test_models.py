@@ -1,5 +1,10 @@
 """Quality rules and the language model on data that they did not see."""
 
+import math
+import re
+import zlib
+from collections import Counter
+
 import numpy as np
 
 from shiftmetrics.llm import language_model, quality
@@ -38,6 +43,18 @@ def test_held_out_documents_are_likelier_under_the_network(corpus, odd_docs):
     assert len(odd) == odd_docs.count() and {r.n_tokens for r in odd if r.doc_id < 3} == {1}
 
 
+def test_counts_and_base_score_equal_brute_force(corpus, odd_docs):
+    docs = corpus.select("doc_id", "text").union(odd_docs.select("doc_id", "text").selectExpr("-doc_id", "text"))
+    words = lambda text: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")), None]
+    texts = [(r.doc_id, zlib.crc32(str(r.doc_id).encode()) % 10 == 0, words(r.text)) for r in docs.collect()]
+    counts = Counter(w for _, held, own in texts if not held for w in own)
+    log = lambda w: math.log10((counts[w] + 0.1) / (counts.total() + 0.1 * (len(counts) + 1)))
+    want = sorted((doc, held, len(own), sum(w in counts for w in own), counts.total(), sum(map(log, own))) for doc, held, own in texts)
+    found = sorted(map(tuple, language_model.score_documents(docs).drop("score").collect()))
+    assert [r[:5] for r in found] == [r[:5] for r in want]
+    assert np.allclose([r[5] for r in found], [r[5] for r in want], rtol=1e-9)
+
+
 def test_slots_of_a_model_sum_to_one():
     net = language_model.Network.random()
     state = np.random.default_rng(2).standard_normal((1, language_model.HIDDEN)).astype("f4")
