@@ -144,16 +144,20 @@ class Learner:
                 kept.append(rest)
             grads = Network(*(np.zeros_like(getattr(net, n)) for n in WEIGHTS))
             back = net.output(np.concatenate(states[:-1]), part.ravel(), grads)[1].reshape(len(part), rows, HIDDEN)
-            slope, pulls = np.zeros_like(state), []
+            slope, pulls, turns = np.zeros_like(state), [], []
             for t in range(len(part) - 1, -1, -1):
                 keep, reset, new, old = kept[t]
                 pull_new = slope * (1 - keep) * (1 - new * new)
                 pull = np.concatenate([slope * (states[t] - new) * keep * (1 - keep), pull_new * old * reset * (1 - reset), pull_new], axis=1)
                 turned = np.concatenate([pull[:, : 2 * HIDDEN], pull_new * reset], axis=1)
-                grads.turn += states[t].T @ turned
                 pulls.append(pull)
+                turns.append(turned)
                 slope = slope * keep + turned @ net.turn.T + back[t]
-            np.add.at(grads.taken, part[::-1].ravel(), np.concatenate(pulls))
+            grads.turn += np.concatenate(states[-2::-1]).T @ np.concatenate(turns)
+            read = part[::-1].ravel()
+            order = np.argsort(read.astype("i2"), kind="stable")
+            firsts = np.flatnonzero(np.diff(read[order], prepend=-1))
+            grads.taken[read[order[firsts]]] = np.add.reduceat(np.concatenate(pulls)[order], firsts, axis=0)
             self.done += 1
             for n in WEIGHTS:
                 slopes = getattr(grads, n) / part.size * 32
