@@ -99,7 +99,7 @@ def find_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """docs without the passages that `find_repeats` marks, with `kept`: (start, end) of what stays in the original."""
     spans = find_repeats(docs, width).groupBy(F.col("doc_id").alias("cut_id")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("cuts"))
-    cuts = F.coalesce("cuts", F.array().cast("array<struct<start: long, end: long>>"))
+    cuts = F.coalesce(spans["cuts"], F.array().cast("array<struct<start: long, end: long>>"))
     starts = F.concat(F.array(F.lit(0).cast("long")), F.transform(cuts, lambda c: c["end"]))
     ends = F.concat(F.transform(cuts, lambda c: c["start"]), F.array(F.char_length("text").cast("long")))
     kept = F.filter(F.arrays_zip(starts.alias("start"), ends.alias("end")), lambda k: k["start"] < k["end"])
