@@ -331,47 +331,46 @@ def workbook_analysis(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- stored, incrementally maintained results --------------------------------
 
-def _hourly_state(spark: SparkSession, folder: str, job: str) -> tuple[HourlyState, Inputs]:
+def _hourly_state(spark: SparkSession, folder: str, job: str) -> HourlyState:
     i = load_inputs(spark, folder)
-    root = storage.state_folder(spark, job, folder)
-    return HourlyState(spark, root, i.shift_rosters, i.teams), i
+    return HourlyState(spark, storage.state_folder(spark, job, folder), i.shift_rosters, i.teams)
+
+
+def _batched_state(spark: SparkSession, folder: str) -> HourlyState:
+    return incremental.run_in_batches(_hourly_state(spark, folder, "hourly_state"),
+                                      read_table(spark, folder, HOURLY_COUNTS))
 
 
 def merge_hourly_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the count rows in loaded_at batches into a stored current-rows table."""
-    state, i = _hourly_state(spark, folder, "hourly_state")
-    incremental.run_in_batches(state, i.hourly_counts)
-    return state.current().select(*current_rows.CURRENT_ROW_COLUMNS)
+    """Current rows, kept up to date with the count rows in loaded_at batches."""
+    return _batched_state(spark, folder).current()
 
 
 def daily_stats_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The stored daily table, kept current batch by batch as rows load."""
-    state, i = _hourly_state(spark, folder, "hourly_state")
-    incremental.run_in_batches(state, i.hourly_counts)
-    return state.result("daily")
+    return _batched_state(spark, folder).daily()
 
 
 def _streamed_state(spark: SparkSession, folder: str) -> HourlyState:
-    state, _ = _hourly_state(spark, folder, "hourly_stream")
-    query = hourly_stream.run_hourly_stream(hourly_stream.hourly_counts_stream(spark, folder),
-                                            state, f"{state.root}/stream_checkpoint")
-    query.awaitTermination()
+    state = _hourly_state(spark, folder, "hourly_stream")
+    stream = hourly_stream.hourly_counts_stream(spark, folder)
+    hourly_stream.run_hourly_stream(stream, state, f"{state.root}/stream_checkpoint").awaitTermination()
     return state
 
 
 def stream_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Daily results maintained from the count rows as a stream."""
-    return _streamed_state(spark, folder).result("daily")
+    return _streamed_state(spark, folder).daily()
 
 
 def stream_validation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-team loaded, valid, rejected and undated counts maintained from a stream."""
-    return _streamed_state(spark, folder).result("validation")
+    return _streamed_state(spark, folder).validation()
 
 
 def stream_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per-team hourly profile maintained from a stream of count rows."""
-    return _streamed_state(spark, folder).result("hourly")
+    return _streamed_state(spark, folder).hourly()
 
 
 def team_results_refresh(spark: SparkSession, folder: str) -> DataFrame:

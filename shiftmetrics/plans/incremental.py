@@ -1,58 +1,40 @@
-"""Keeping stored results current as count rows keep arriving.
+"""Keeping results current as count rows keep arriving.
 
-A batch of newly loaded count rows is applied in four steps, each of which
-writes a folder of the batch's own, so repeating a step replaces only what an
-earlier attempt at the same batch wrote:
+A batch of newly loaded rows changes a result only where it brings a new sheet
+row or a newer version of one. ``HourlyState.apply`` finds these changes, adds
+them up per team, date and hour as exact decimals (a replaced version counts
+negative), and stores the daily results of the teams concerned anew. The batch's
+rows are stored last, so the stored rows themselves tell how far the work got.
 
-1. **Change set.** The batch is reduced to its current version per sheet row
-   and compared with the stored current rows: versions newer than the stored
-   one *win*, and the stored versions they supersede are *replaced*. Winners
-   (+1) and replaced rows (-1) are written once per batch; a re-run reads them
-   back, so a stop at any later step cannot change what the batch means.
-2. **Sums.** The change set is cleaned exactly like a full run and summed per
-   (team, own date, hour) and per team. Sums are exact decimals, so
-   subtracting a replaced version undoes it exactly.
-3. **Current rows.** Winners are stored beside the versions of earlier batches;
-   the current version of a key is the latest of them.
-4. **Marker.** The progress marker records the batch. Readers take only
-   batches up to the marker.
-
-Results are derived when read: the batches' sums are added up and go through
-the same steps as a full run, with the staffing, targets and default date that
-hold at that time.
+Batches come from Structured Streaming, whose checkpoint keeps the progress and
+repeats an unfinished batch under its number, or from ``run_in_batches``, which
+goes on after the latest stored load time.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftmetrics.config import AnalysisOptions
 from shiftmetrics.operators import daily, hourly, observations
-from shiftmetrics.operators.current_rows import CURRENT_ROW_COLUMNS, current_rows
+from shiftmetrics.operators.current_rows import current_hourly_rows, current_rows
 from shiftmetrics.operators.staffing import team_lookup
 from shiftmetrics.plans import storage
 from shiftmetrics.sources.tables import HOURLY_KEY, HOURLY_VERSION
 
 # Counts up to 16 whole digits are summed exactly, leaving 10 digits for the number of rows.
 EXACT = "decimal(28,12)"
-BUCKETS = ["team_bucket"]
-SLOT_KEYS = ("team_id", "own_date", "hour")
-TEAM_COUNTS = ("loaded_rows", "valid_rows", "rejected_rows", "undated_rows")
-
-
-def _signed(value: Column) -> Column:
-    return F.when(F.col("sign") < 0, -value).otherwise(value)
+FILE_KEY = ["team_id", "source_file"]
 
 
 def _exact_sum(value: Column, name: str) -> list[Column]:
     """Signed sum of a DOUBLE in two parts: exact decimals, and values too large for them."""
-    exact = value.try_cast(EXACT)
-    return [F.sum(_signed(exact)).alias(name),
-            F.sum(_signed(F.when(exact.isNull(), value))).alias(f"{name}_beyond")]
+    signed = F.when(F.col("sign") < 0, -value).otherwise(value)
+    exact = signed.try_cast(EXACT)
+    return [F.sum(exact).alias(name), F.sum(F.when(exact.isNull(), signed)).alias(f"{name}_beyond")]
 
 
 def _total(name: str) -> Column:
@@ -61,9 +43,35 @@ def _total(name: str) -> Column:
             + F.coalesce(F.sum(f"{name}_beyond"), F.lit(0.0))).alias(name)
 
 
+def version_changes(latest: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Current rows gained (``sign`` 1) and lost (-1) when ``latest`` joins the ``earlier`` versions."""
+    newest_first = Window.partitionBy(*HOURLY_KEY).orderBy(*[F.col(c).desc() for c in HOURLY_VERSION])
+    so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_current = F.row_number().over(newest_first) == 1
+    was_current = F.col("is_earlier") & (F.count_if("is_earlier").over(so_far) == 1)
+    versions = (latest.withColumn("is_earlier", F.lit(False))
+                .unionByName(earlier.withColumn("is_earlier", F.lit(True))))
+    return (versions.withColumn("sign", is_current.cast("int") - was_current.cast("int"))
+            .where("sign <> 0").drop("is_earlier"))
+
+
+def signed_sums(changes: DataFrame) -> DataFrame:
+    """Changes summed per team, own date and hour; rejected rows are only counted, per team."""
+    whole = F.col("hour") == F.floor("hour")
+    valid = F.col("reject_reason").isNull()
+    return (observations.parse_rows(changes)
+            .select("team_id", valid.alias("valid"), F.when(valid, F.col("own_date")).alias("own_date"),
+                    F.when(valid, F.floor("hour").cast("int")).alias("slot_hour"), "sign",
+                    F.when(valid, F.col("incidents")).alias("incidents"), (valid & whole).alias("whole"))
+            .groupBy("team_id", "own_date", F.col("slot_hour").alias("hour"), "valid")
+            .agg(F.sum("sign").alias("rows"), *_exact_sum(F.col("incidents"), "incidents"),
+                 F.sum(F.when(F.col("whole"), F.col("sign")).otherwise(0)).alias("whole_rows"),
+                 *_exact_sum(F.when(F.col("whole"), F.col("incidents")), "whole_incidents")))
+
+
 @dataclass
 class HourlyState:
-    """Stored current rows, and the sums per batch that results derive from."""
+    """Count rows stored batch by batch, with the sums and daily results they lead to."""
 
     spark: SparkSession
     root: str
@@ -71,190 +79,83 @@ class HourlyState:
     teams: DataFrame
     options: AnalysisOptions = AnalysisOptions()
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def marker(self) -> dict | None:
-        return storage.read_marker(self.spark, self.path("progress"))
-
-    def _batches(self, name: str, before: int | None = None) -> DataFrame | None:
-        """Stored rows of the finished batches, or of those before a batch."""
-        if before is None:
-            done = self.marker()
-            before = int(done["batch_id"]) + 1 if done else 0
-        df = storage.read_stored(self.spark, self.path(name)) if before > 0 else None
-        return None if df is None else df.where(F.col("batch") < before)
-
-    # -- current rows -------------------------------------------------------
-    def _versions(self, before: int | None = None) -> DataFrame | None:
-        """Stored versions: the latest compacted copy and the batches after it."""
-        later = self._batches("current", before)
-        compacted = storage.read_marker(self.spark, self.path("compacted_upto"))
-        if later is None or compacted is None:
-            return None if later is None else later.drop("batch")
-        upto = int(compacted["batch_id"])
-        copy = self.spark.read.parquet(self.path(f"compacted/{upto}"))
-        return copy.unionByName(later.where(F.col("batch") > upto).drop("batch"))
-
-    def current(self) -> DataFrame | None:
-        """The current version of every sheet row applied so far."""
-        df = self._versions()
-        return None if df is None else current_rows(df).drop(*BUCKETS)
-
-    def compact(self) -> None:
-        """Write the current versions as one copy, which later batches and readers
-        use in place of all batches so far (run between batches, not during).
-
-        Nothing is overwritten in place: until the copy is complete, readers use
-        the batches. The batches' own folders stay.
-        """
-        done = self.marker()
-        seen = storage.read_marker(self.spark, self.path("compacted_upto"))
-        if done is None or (seen and int(seen["batch_id"]) == int(done["batch_id"])):
-            return
-        upto = int(done["batch_id"])
-        (current_rows(self._versions()).write.mode("overwrite").partitionBy(*BUCKETS)
-         .parquet(self.path(f"compacted/{upto}")))
-        storage.write_marker(self.spark, self.path("compacted_upto"), {"batch_id": upto})
-
-    # -- applying a batch -----------------------------------------------------
-    def _change_set(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        log = self.path(f"changes/batch={batch_id}")
-        if storage.read_marker(self.spark, f"{log}/_done") is None:
-            cols = [c for c in CURRENT_ROW_COLUMNS if c in batch.columns]
-            latest = (current_rows(batch.select(*cols))
-                      .withColumn("team_bucket", storage.team_bucket()))
-            stored = self._versions(batch_id)
-            changes = latest.withColumn("sign", F.lit(1)) if stored is None else self._compare(latest, stored)
-            changes.write.mode("overwrite").parquet(f"{log}/rows")
-            storage.write_marker(self.spark, f"{log}/_done", {"batch_id": batch_id})
-        return self.spark.read.parquet(f"{log}/rows")
-
-    def _compare(self, latest: DataFrame, stored: DataFrame) -> DataFrame:
-        """Rows of ``latest`` newer than the stored version (+1), and the versions they replace (-1)."""
-        # At most TEAM_BUCKETS rows: a bounded broadcast.
-        parts = latest.select(*BUCKETS).distinct()
-        old = current_rows(stored.join(F.broadcast(parts), BUCKETS, "left_semi")
-                           .join(latest.select(*HOURLY_KEY), list(HOURLY_KEY), "left_semi"))
-        columns = latest.columns
-        new_row = F.struct(*columns)
-        pairs = (latest.select(*HOURLY_KEY, new_row.alias("new"))
-                 .join(old.select(*HOURLY_KEY, F.struct(*columns).alias("old")), list(HOURLY_KEY), "left"))
-        newer = (F.struct(*[F.col(f"new.{c}") for c in HOURLY_VERSION])
-                 > F.struct(*[F.col(f"old.{c}") for c in HOURLY_VERSION]))
-        both = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("row")),
-                       F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row")))
-        return (pairs.where(F.col("old").isNull() | newer)
-                .select(F.explode(both).alias("c")).where(F.col("c.row").isNotNull())
-                .select("c.row.*", "c.sign"))
-
-    def _slot_sums(self, parsed: DataFrame) -> DataFrame:
-        whole = F.col("hour") == F.floor("hour")
-        return (observations.valid_rows(parsed).groupBy("team_id", "own_date", "slot_hour")
-                .agg(*_exact_sum(F.col("incidents"), "incidents"),
-                     F.sum("sign").alias("rows"),
-                     *_exact_sum(F.when(whole, F.col("incidents")), "whole_incidents"),
-                     F.sum(F.when(whole, F.col("sign")).otherwise(0)).alias("whole_rows"))
-                .withColumnRenamed("slot_hour", "hour"))
-
-    def _team_counts(self, parsed: DataFrame) -> DataFrame:
-        valid = F.col("reject_reason").isNull()
-        counted = (F.lit(True), valid, ~valid, valid & F.col("own_date").isNull())
-        return parsed.groupBy("team_id").agg(
-            *[F.sum(F.when(c, F.col("sign")).otherwise(0)).alias(n) for n, c in zip(TEAM_COUNTS, counted)])
-
-    def apply(self, batch: DataFrame, batch_id: int, progress: dict | None = None) -> None:
-        """Apply one batch of count rows; safe to repeat after a stop at any point."""
-        done = self.marker()
-        if done is not None and int(done["batch_id"]) >= batch_id:
-            return
-        changes = self._change_set(batch, batch_id)
-        # Both sums read the parsed rows, so each cell is parsed once.
-        parsed = observations.parse_rows(changes).persist()
-        try:
-            for name, df in (("slots", self._slot_sums(parsed)), ("team_counts", self._team_counts(parsed))):
-                df.write.mode("overwrite").parquet(self.path(f"{name}/batch={batch_id}"))
-        finally:
-            parsed.unpersist()
-        (changes.where(F.col("sign") == 1).drop("sign").write.mode("overwrite").partitionBy(*BUCKETS)
-         .parquet(self.path(f"current/batch={batch_id}")))
-        upper = (progress or {}).get("upper_loaded_at") or (done or {}).get("upper_loaded_at")
-        storage.write_marker(self.spark, self.path("progress"),
-                             {"batch_id": batch_id, "upper_loaded_at": upper})
+    def progress(self) -> Row:
+        """Number and latest load time of the last finished batch that had rows (-1 and NULL before it)."""
+        rows = storage.read_stored(self.spark, f"{self.root}/rows")
+        rows = self.spark.createDataFrame([], "batch int, loaded_at timestamp_ntz") if rows is None else rows
+        return rows.agg(F.coalesce(F.max("batch"), F.lit(-1)).alias("batch"),
+                        F.max("loaded_at").alias("loaded_at")).first()
+
+    def _finished(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}").where(F.col("batch") <= self.progress()["batch"])
+
+    def _earlier_versions(self, latest: DataFrame, batch: int) -> DataFrame:
+        """Stored versions of the sheet rows in ``latest``, from the batches that held the same workbooks."""
+        rows = storage.read_stored(self.spark, f"{self.root}/rows")
+        if rows is None:
+            return latest.limit(0)
+        holding = (self.spark.read.parquet(f"{self.root}/files")
+                   .join(latest.select(*FILE_KEY), FILE_KEY, "left_semi").select("batch").distinct())
+        return (rows.where(F.col("batch") < batch).join(holding, "batch", "left_semi").drop("batch")
+                .join(latest.select(*HOURLY_KEY), list(HOURLY_KEY), "left_semi"))
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """Take in one batch of count rows; the same batch may be applied again at any time before the next."""
+        latest = current_rows(rows)
+        changes = version_changes(latest, self._earlier_versions(latest, batch))
+        storage.write_batch(signed_sums(changes), f"{self.root}/sums", batch)
+        sums = self.spark.read.parquet(f"{self.root}/sums").where(F.col("batch") <= batch)
+        changed = sums.where(F.col("batch") == batch).select("team_id").distinct()
+        storage.write_team_results(self._daily(sums.join(changed, "team_id", "left_semi")), changed,
+                                   f"{self.root}/daily", batch)
+        storage.write_batch(latest.select(*FILE_KEY).distinct(), f"{self.root}/files", batch)
+        storage.write_batch(latest, f"{self.root}/rows", batch)
+
+    def _measured(self, sums: DataFrame) -> DataFrame:
+        slots = (sums.where("valid").groupBy("team_id", "own_date", "hour")
+                 .agg(_total("incidents"), F.sum("rows").alias("rows"), _total("whole_incidents"),
+                      F.sum("whole_rows").alias("whole_rows"))
+                 .where("rows > 0"))
+        lookup = team_lookup(self.rosters, self.teams, self.options.targets)
+        return observations.measure(slots, lookup, self.options.targets)
 
-    # -- derived results --------------------------------------------------------
-    def slots(self) -> DataFrame | None:
-        """Valid current rows summed per team, own date and hour of day."""
-        df = self._batches("slots")
-        return None if df is None else (
-            df.groupBy(*SLOT_KEYS)
-            .agg(_total("incidents"), F.sum("rows").alias("rows"), _total("whole_incidents"),
-                 F.sum("whole_rows").alias("whole_rows"))
-            .where(F.col("rows") > 0))
+    def _daily(self, sums: DataFrame) -> DataFrame:
+        partials = daily.date_partials(self._measured(sums))
+        return daily.daily_stats(daily.daily_full(daily.dated_partials(partials, self.options.default_date)))
 
-    def result(self, name: str) -> DataFrame | None:
-        """``daily``, ``hourly`` or ``validation`` over all finished batches; None before the first."""
-        if name == "validation":
-            df = self._batches("team_counts")
-            return None if df is None else (
-                df.groupBy("team_id").agg(*[F.sum(c).alias(c) for c in TEAM_COUNTS])
-                .where(F.col("loaded_rows") > 0))
-        if name not in ("daily", "hourly"):
-            raise ValueError(f"unknown result {name!r}")
-        slots = self.slots()
-        if slots is None:
-            return None
-        lookup = team_lookup(self.rosters, self.teams, self.options.targets)
-        measured = observations.measure(slots, lookup, self.options.targets)
-        if name == "hourly":
-            return hourly.hourly_profile(hourly.hourly_aggregate(measured))
-        partials = daily.dated_partials(daily.date_partials(measured), self.options.default_date)
-        return daily.daily_stats(daily.daily_full(partials))
+    def current(self) -> DataFrame:
+        """The current version of every sheet row taken in so far."""
+        return current_hourly_rows(self._finished("rows"))
 
+    def daily(self) -> DataFrame:
+        """The stored daily results, with the rosters and targets of each team's latest change."""
+        return storage.newest_team_results(self._finished("daily"))
 
-def loaded_at_batches(raw: DataFrame, batches: int, after=None) -> list[tuple]:
-    """Up to ``batches`` consecutive (lo, hi] loaded_at ranges covering the rows
-    loaded after ``after``; boundaries are approximate quantiles and the last
-    range ends at the latest load time (a handful of values reach the driver).
-    """
-    rows = raw if after is None else raw.where(F.col("loaded_at") > F.lit(after))
-    probs = [i / batches for i in range(1, batches)] + [1.0]
-    cuts = rows.agg(F.percentile_approx("loaded_at", probs, 1000).alias("q")).first()["q"]
-    if not cuts or cuts[-1] is None:
-        return []
-    edges = [after] + sorted(set(cuts))
-    return list(zip(edges[:-1], edges[1:]))
+    def hourly(self) -> DataFrame:
+        """The hourly profile of every team."""
+        return hourly.hourly_profile(hourly.hourly_aggregate(self._measured(self._finished("sums"))))
 
+    def validation(self) -> DataFrame:
+        """Rows loaded, kept, rejected and kept without a date, per team."""
+        def rows_if(condition: str) -> Column:
+            return F.sum(F.when(F.expr(condition), F.col("rows")).otherwise(0))
 
-def batch_rows(raw: DataFrame, lo, hi) -> DataFrame:
-    """Rows with lo < loaded_at <= hi (no lower bound when lo is None)."""
-    cond = F.col("loaded_at") <= F.lit(hi)
-    if lo is not None:
-        cond = cond & (F.col("loaded_at") > F.lit(lo))
-    return raw.where(cond)
+        return (self._finished("sums").groupBy("team_id")
+                .agg(F.sum("rows").alias("loaded_rows"), rows_if("valid").alias("valid_rows"),
+                     rows_if("NOT valid").alias("rejected_rows"),
+                     rows_if("valid AND own_date IS NULL").alias("undated_rows")))
 
 
 def run_in_batches(state: HourlyState, raw: DataFrame, batches: int = 4) -> HourlyState:
-    """Apply the count table in loaded_at batches.
-
-    Each batch's upper load time is stored before its work starts. A restart
-    first finishes the batch that was under way, over exactly its own range,
-    and then forms new batches of the rows loaded later.
-    """
-    done = state.marker()
-    after = None
-    next_id = 0
-    if done:
-        next_id = int(done["batch_id"]) + 1
-        if done.get("upper_loaded_at"):
-            after = _dt.datetime.fromisoformat(done["upper_loaded_at"])
-    planned = storage.read_marker(state.spark, state.path("planned"))
-    if planned and int(planned["batch_id"]) == next_id:
-        hi = _dt.datetime.fromisoformat(planned["upper_loaded_at"])
-        state.apply(batch_rows(raw, after, hi), next_id, {"upper_loaded_at": hi.isoformat()})
-        after, next_id = hi, next_id + 1
-    for i, (lo, hi) in enumerate(loaded_at_batches(raw, batches, after)):
-        upper = {"upper_loaded_at": hi.isoformat()}
-        storage.write_marker(state.spark, state.path("planned"), {"batch_id": next_id + i, **upper})
-        state.apply(batch_rows(raw, lo, hi), next_id + i, upper)
+    """Apply the rows loaded after the stored ones, in ranges of ``loaded_at`` with about equally many rows."""
+    done = state.progress()
+    new = raw if done["loaded_at"] is None else raw.where(F.col("loaded_at") > F.lit(done["loaded_at"]))
+    shares = [i / batches for i in range(1, batches + 1)]
+    ends = sorted(set(new.agg(F.percentile_approx("loaded_at", shares, 1000)).first()[0] or []))
+    if not ends and done["batch"] < 0:
+        state.apply(new, 0)
+    for number, end in enumerate(ends, done["batch"] + 1):
+        part = new.where(F.col("loaded_at") <= F.lit(end))
+        state.apply(part, number)
+        new = new.where(F.col("loaded_at") > F.lit(end))
     return state

@@ -1,14 +1,16 @@
 """The whole analysis for every team in one job, stored as result tables.
 
 The cleaned rows and their hourly sums are persisted once and feed every table, so the raw
-rows are read and cleaned once per refresh. Each table is stored with
-``replace_team_rows``: only the teams in the run are replaced, and running
-the refresh again on the same input leaves every table unchanged.
+rows are read and cleaned once per refresh. Each run writes folders of its own,
+which take the place of the earlier results of the teams in the run and of no
+others; running the refresh again on the same input leaves every table unchanged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftmetrics.operators import observations
@@ -24,6 +26,7 @@ def refresh_team_results(analysis: TeamAnalysis, root: str) -> DataFrame:
     team with current rows: loaded and valid rows, dates, band averages and
     the overall verdict (NULL averages and verdict without observations)."""
     spark = analysis.inputs.hourly_counts.sparkSession
+    run = time.time_ns()
     analysis.persist_shared()
     try:
         counts = observations.validation_counts(analysis.parsed)
@@ -39,9 +42,8 @@ def refresh_team_results(analysis: TeamAnalysis, root: str) -> DataFrame:
             "calendar": analysis.calendar,
         }
         for name, df in tables.items():
-            storage.replace_team_rows(spark, df, f"{root}/{name}", run_teams)
-        stored = {name: storage.read_team_rows(spark, f"{root}/{name}") for name in
-                  ("daily", "scorecard", "verdict")}
+            storage.write_team_results(df, run_teams, f"{root}/{name}", run)
+        stored = {name: stored_results(spark, root, name) for name in ("daily", "scorecard", "verdict")}
         days = stored["daily"].groupBy("team_id").agg(F.count(F.lit(1)).alias("total_days"))
         bands = (stored["scorecard"].groupBy("team_id")
                  .agg(*[F.max(F.when(F.col("band") == b, F.col("avg_per_worker"))).alias(f"{b}_avg")
@@ -58,6 +60,6 @@ def refresh_team_results(analysis: TeamAnalysis, root: str) -> DataFrame:
         analysis.unpersist_shared()
 
 
-def stored_results(spark, root: str, name: str) -> DataFrame:
+def stored_results(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One stored result table of a refresh (see ``RESULT_TABLES``)."""
-    return storage.read_team_rows(spark, f"{root}/{name}")
+    return storage.newest_team_results(spark.read.parquet(f"{root}/{name}"))

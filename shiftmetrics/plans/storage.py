@@ -1,25 +1,22 @@
-"""Stored result tables that can be updated in place, team by team.
-
-Tables are Parquet folders partitioned by a hash bucket of their key, so an
-update rewrites only the buckets it touches (dynamic partition overwrite).
-Before a bucket is rewritten from data that includes its own old rows, the
-new content is checkpointed, which cuts the lineage to the files about to be
-replaced. State lives under the shared folder the cluster names in
-``spark.checkpoint.dir``; nothing is written to a machine-local folder.
+"""Stored tables that grow by one folder per batch.
+
+Every batch writes ``batch=<number>`` folders of its own, so a batch that is run
+again replaces exactly what it wrote before, and a stop never harms what other
+batches stored. Tables of results per team are read as each team's newest batch.
+State lives under the shared folder the cluster names in ``spark.checkpoint.dir``;
+nothing is written to a machine-local folder.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-TEAM_BUCKETS = 16
 # Layout version of stored state; a change starts new state folders.
-STATE_FORMAT = "2"
+STATE_FORMAT = "3"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,11 +40,6 @@ def state_folder(spark: SparkSession, job: str, source: str) -> str:
     return f"{checkpoint_root(spark)}/shiftmetrics/{job}/{tag}"
 
 
-def team_bucket(team: Column | str = "team_id", buckets: int = TEAM_BUCKETS) -> Column:
-    col = F.col(team) if isinstance(team, str) else team
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
-
-
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """A stored table, or None when it has not been written yet."""
     try:
@@ -56,61 +48,24 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def overwrite_buckets(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Replace exactly the partitions present in ``df``; others stay as they are."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+def write_batch(rows: DataFrame, path: str, batch: int) -> None:
+    """Store rows as one batch of a table, in place of an earlier attempt at the same batch."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")
 
 
-def replace_team_rows(spark: SparkSession, new_rows: DataFrame, path: str,
-                      teams: DataFrame) -> None:
-    """Store ``new_rows`` as the rows of the teams listed in ``teams``.
+def write_team_results(results: DataFrame, teams: DataFrame, path: str, batch: int) -> None:
+    """Store ``results`` as all that the listed teams have from this batch on.
 
-    Rows of other teams that share a bucket are carried over, so only the
-    listed teams' results change; a listed team without new rows loses its
-    old ones. Each touched bucket also gets one keeper row (NULL team), so a
-    bucket left without teams is still rewritten; ``read_team_rows`` drops
-    it. Re-running with the same input leaves the table unchanged.
+    Each listed team also gets one row that only names it, so that a team left
+    without results loses its old ones. Other teams keep theirs.
     """
-    listed = teams.select("team_id").distinct().withColumn("team_bucket", team_bucket())
-    buckets = listed.select("team_bucket").distinct()
-    fresh = new_rows.withColumn("team_bucket", team_bucket())
-    keepers = buckets.select(*[F.lit(None).cast(f.dataType).alias(f.name)
-                               for f in new_rows.schema.fields], "team_bucket")
-    fresh = fresh.unionByName(keepers)
-    old = read_stored(spark, path)
-    if old is not None:
-        # ``buckets`` holds at most TEAM_BUCKETS rows, so broadcasting it is bounded.
-        kept = (old.where(F.col("team_id").isNotNull())
-                .join(F.broadcast(buckets), "team_bucket", "left_semi")
-                .join(listed.select("team_id"), "team_id", "left_anti"))
-        fresh = fresh.unionByName(kept.select(*fresh.columns))
-        fresh = fresh.checkpoint(eager=True)
-    overwrite_buckets(fresh, path, ["team_bucket"])
-
-
-def read_team_rows(spark: SparkSession, path: str) -> DataFrame | None:
-    """A table written by ``replace_team_rows``, without its bucket bookkeeping."""
-    df = read_stored(spark, path)
-    if df is None:
-        return None
-    return df.where(F.col("team_id").isNotNull()).drop("team_bucket")
-
+    named = teams.select("team_id", F.lit(False).alias("is_result")).distinct()
+    write_batch(results.withColumn("is_result", F.lit(True)).unionByName(named, allowMissingColumns=True),
+                path, batch)
 
-def write_marker(spark: SparkSession, path: str, values: dict) -> None:
-    """Add a progress record, written after the work it describes.
 
-    Earlier records stay, so a stop while writing never loses progress.
-    """
-    row = spark.range(1, numPartitions=1).select(*[F.lit(v).cast("string").alias(k) for k, v in values.items()])
-    row.write.mode("append").json(path)
-
-
-def read_marker(spark: SparkSession, path: str) -> dict | None:
-    """The record with the highest ``batch_id``, or None."""
-    try:
-        records = spark.read.json(path)
-        last = records.orderBy(F.col("batch_id").cast("long").desc()).first()
-    except AnalysisException:
-        return None
-    return None if last is None else last.asDict() | {"batch_id": int(last["batch_id"])}
+def newest_team_results(stored: DataFrame) -> DataFrame:
+    """The results of each team's newest batch, from a table written by ``write_team_results``."""
+    newest = stored.groupBy("team_id").agg(F.max("batch").alias("batch"))
+    return (stored.where("is_result").join(newest, ["team_id", "batch"], "left_semi")
+            .drop("is_result", "batch"))

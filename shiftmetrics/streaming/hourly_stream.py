@@ -1,14 +1,10 @@
 """Structured Streaming over arriving count rows.
 
-The stream's micro-batches are handed to the same incremental engine the
-batch jobs use (``HourlyState.apply``) through ``foreachBatch``. Re-uploads
-replace earlier versions and late rows update their own dates: nothing is
-dropped for lateness, because results are maintained per team and date from
-exact aggregates rather than by time windows with a watermark.
-
-Exactly-once: the stream's checkpoint records which source files each batch
-covered, and ``apply`` is idempotent per batch id, so a batch replayed after a
-restart changes nothing that was already applied.
+Each micro-batch goes to ``HourlyState.apply`` through ``foreachBatch``. Re-uploads
+replace earlier versions and late rows update their own dates: nothing is dropped
+for lateness, because results are kept per team and date, not in time windows with
+a watermark. The stream's checkpoint records which files each batch covered; a
+batch repeated after a restart replaces what its first attempt stored.
 """
 
 from __future__ import annotations

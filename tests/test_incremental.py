@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import FIXED_DAY, hourly_rows, inputs
+from shiftmetrics.config import AnalysisOptions
 from shiftmetrics.operators import observations
 from shiftmetrics.operators.current_rows import CURRENT_ROW_COLUMNS, current_hourly_rows
-from shiftmetrics.plans import incremental, refresh
+from shiftmetrics.plans import incremental, refresh, storage
 from shiftmetrics.plans.analysis import TeamAnalysis
 from shiftmetrics.sources import workbooks
 from shiftmetrics.sources.tables import load_inputs, read_table
@@ -33,58 +36,104 @@ def fresh_state(spark, small):
     return incremental.HourlyState(spark, root, small.shift_rosters, small.teams)
 
 
+def in_ranges(raw, parts):
+    """The rows in consecutive ranges of load time."""
+    days = [r[0] for r in raw.select("loaded_at").distinct().orderBy("loaded_at").collect()]
+    ends = [days[len(days) * (i + 1) // parts - 1] for i in range(parts)]
+    starts = [dt.datetime(1900, 1, 1)] + ends
+    return [raw.where((F.col("loaded_at") > F.lit(lo)) & (F.col("loaded_at") <= F.lit(hi)))
+            for lo, hi in zip(starts, ends)]
+
+
+def assert_equals_full_run(state, inputs):
+    full = TeamAnalysis(inputs)
+    assert same_rows(full.daily, state.daily())
+    assert same_rows(full.hourly, state.hourly())
+    assert same_rows(observations.validation_counts(full.parsed), state.validation())
+    assert same_rows(current_hourly_rows(inputs.hourly_counts), state.current())
+
+
 def test_batches_equal_a_full_run_and_replays_change_nothing(spark, small):
     state = fresh_state(spark, small)
-    raw = small.hourly_counts
-    ranges = incremental.loaded_at_batches(raw, 3)
-    for i, (lo, hi) in enumerate(ranges[:2]):
-        state.apply(incremental.batch_rows(raw, lo, hi), i, {"upper_loaded_at": hi.isoformat()})
-    # A stop here, then a new process resumes after the recorded load time.
+    parts = in_ranges(small.hourly_counts, 3)
+    state.apply(parts[0], 0)
+    state.apply(parts[1], 1)
+    state.apply(parts[1], 1)
+    # A stop here, then a new process resumes after the latest stored load time.
     resumed = incremental.HourlyState(spark, state.root, small.shift_rosters, small.teams)
-    incremental.run_in_batches(resumed, raw, batches=2)
-    full = TeamAnalysis(small)
-    assert same_rows(full.daily, resumed.result("daily"))
-    assert same_rows(observations.validation_counts(full.parsed), resumed.result("validation"))
-    assert same_rows(full.hourly, resumed.result("hourly"))
-    assert same_rows(current_hourly_rows(raw), resumed.current().select(*CURRENT_ROW_COLUMNS))
-    # Re-running an applied batch (same id, same rows) changes nothing.
-    lo, hi = ranges[1]
-    resumed.apply(incremental.batch_rows(raw, lo, hi), 1)
-    assert same_rows(full.daily, resumed.result("daily"))
+    incremental.run_in_batches(resumed, small.hourly_counts, batches=2)
+    assert_equals_full_run(resumed, small)
     # Nothing new loaded: another run adds no batch.
-    before = resumed.marker()["batch_id"]
-    incremental.run_in_batches(resumed, raw)
-    assert resumed.marker()["batch_id"] == before
-    # Compaction keeps exactly the current versions and changes no result.
-    resumed.compact()
-    resumed.compact()
-    assert resumed._versions().count() == current_hourly_rows(raw).count()
-    assert same_rows(current_hourly_rows(raw), resumed.current().select(*CURRENT_ROW_COLUMNS))
+    before = resumed.progress()
+    assert before["batch"] == 3
+    assert incremental.run_in_batches(resumed, small.hourly_counts).progress() == before
 
 
-def test_stream_with_restart_equals_a_full_run(spark, small):
-    raw = small.hourly_counts
-    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    ranges = incremental.loaded_at_batches(raw, 4)
+def test_batch_stopped_half_way_is_hidden_and_then_redone(spark, small, monkeypatch):
+    state = fresh_state(spark, small)
+    parts = in_ranges(small.hourly_counts, 2)
+    state.apply(parts[0], 0)
+    before = normalized_rows([tuple(r) for r in state.daily().collect()])
+    write = storage.write_batch
+
+    def stop_before_rows(rows, path, batch):
+        if path.endswith("/rows"):
+            raise InterruptedError
+        write(rows, path, batch)
+
+    monkeypatch.setattr(storage, "write_batch", stop_before_rows)
+    with pytest.raises(InterruptedError):
+        state.apply(parts[1], 1)
+    monkeypatch.undo()
+    assert normalized_rows([tuple(r) for r in state.daily().collect()]) == before
+    incremental.run_in_batches(state, small.hourly_counts, batches=1)
+    assert_equals_full_run(state, small)
+
+
+def test_correction_moves_and_removes_dates(spark):
+    def upload(day, number, *rows):
+        return hourly_rows(spark, [dict(row_id=number * 10 + i, date_text=d, hour_text=h, incidents_text=n)
+                                   for i, (d, h, n) in enumerate(rows)], loaded_at=dt.datetime(2025, 3, day))
+
+    first = upload(1, 1, ("2025-02-01", "8", "5.1"), ("2025-02-02", "8", "7"))
+    # The only row of the second date is rejected now, then the first one loses its date as well.
+    second = upload(2, 2, ("2025-02-01", "8", "6"), ("2025-02-02", "8", "x"))
+    third = upload(3, 3, (None, "8", "6"), ("2025-02-02", "8", "x"))
+    given = inputs(spark, first)
+    state = incremental.HourlyState(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), given.shift_rosters,
+                                    given.teams, AnalysisOptions(default_date=FIXED_DAY))
+    dates = []
+    for number, rows in enumerate((first, second, third)):
+        state.apply(rows, number)
+        dates.append(sorted((r.date, r.total_incidents) for r in state.daily().collect()))
+    assert dates == [[(dt.date(2025, 2, 1), 5.1), (dt.date(2025, 2, 2), 7.0)], [(dt.date(2025, 2, 1), 6.0)],
+                     [(FIXED_DAY, 6.0)]]
+
+
+def test_no_count_rows_give_empty_results(spark, small):
+    empty = type(small)(small.hourly_counts.limit(0), small.shift_rosters, small.teams)
+    state = incremental.run_in_batches(fresh_state(spark, small), empty.hourly_counts)
+    full = TeamAnalysis(empty)
+    for result, expected in ((state.daily(), full.daily), (state.hourly(), full.hourly),
+                             (state.validation(), observations.validation_counts(full.parsed)),
+                             (state.current(), empty.hourly_counts)):
+        assert result.count() == 0
+        assert dict(result.dtypes) == dict(expected.dtypes)
+    incremental.run_in_batches(state, small.hourly_counts, batches=1)
+    assert same_rows(TeamAnalysis(small).daily, state.daily())
 
-    def land(i):
-        lo, hi = ranges[i]
-        incremental.batch_rows(raw, lo, hi).write.parquet(f"{landing}/part{i}")
 
-    state = fresh_state(spark, small)
-    checkpoint = f"{state.root}/stream_checkpoint"
-    for i in (0, 1):
-        land(i)
-    stream = hourly_stream.hourly_counts_stream(spark, f"{landing}/*", "*.parquet", 1)
-    hourly_stream.run_hourly_stream(stream, state, checkpoint).awaitTermination()
-    for i in (2, 3):
-        land(i)
-    restarted = incremental.HourlyState(spark, state.root, small.shift_rosters, small.teams)
-    stream = hourly_stream.hourly_counts_stream(spark, f"{landing}/*", "*.parquet", 1)
-    hourly_stream.run_hourly_stream(stream, restarted, checkpoint).awaitTermination()
-    full = TeamAnalysis(small)
-    assert same_rows(full.daily, restarted.result("daily"))
-    assert same_rows(full.hourly, restarted.result("hourly"))
+def test_stream_with_restart_equals_a_full_run(spark, small):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    parts = in_ranges(small.hourly_counts, 4)
+    root = fresh_state(spark, small).root
+    for run in ((0, 1), (2, 3)):
+        for i in run:
+            parts[i].coalesce(1).write.parquet(f"{landing}/part{i}")
+        state = incremental.HourlyState(spark, root, small.shift_rosters, small.teams)
+        stream = hourly_stream.hourly_counts_stream(spark, f"{landing}/*", "*.parquet", 1)
+        hourly_stream.run_hourly_stream(stream, state, f"{root}/stream_checkpoint").awaitTermination()
+    assert_equals_full_run(state, small)
 
 
 def test_refresh_replaces_only_teams_in_the_run(spark, small):
