@@ -19,7 +19,7 @@ from shiftmetrics.operators import staffing, storms
 from shiftmetrics.plans import incremental, refresh, storage, workbook_reports
 from shiftmetrics.plans.analysis import TeamAnalysis
 from shiftmetrics.plans.incremental import HourlyState
-from shiftmetrics.sources import profile, workbooks
+from shiftmetrics.sources import profile, workbook_table, workbooks
 from shiftmetrics.sources.tables import (HOURLY_COUNTS, ROSTER_PERIODS, TEAM_ZONES, WORKBOOK_FILES, Inputs,
                                          load_inputs, read_table)
 from shiftmetrics.streaming import hourly_stream, workbook_stream
@@ -309,18 +309,20 @@ def calendar_all_months(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- workbooks --------------------------------------------------------------
 
-def _decoded_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    return workbooks.decode_files(read_table(spark, folder, WORKBOOK_FILES))
-
-
 def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows decoded from every readable uploaded workbook."""
-    return workbooks.ingest_workbooks(_decoded_workbooks(spark, folder))
+    return workbooks.ingest_workbooks(workbooks.decode_files(read_table(spark, folder, WORKBOOK_FILES)))
 
 
 def workbook_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Uploaded files that cannot be decoded, with the reason."""
-    return workbooks.workbook_errors(_decoded_workbooks(spark, folder))
+    files = read_table(spark, folder, WORKBOOK_FILES)
+    return workbooks.workbook_errors(workbooks.decode_files(files, errors_only=True))
+
+
+def workbook_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column of every uploaded workbook, whatever its header."""
+    return workbook_table.sheet_rows(read_table(spark, folder, WORKBOOK_FILES))
 
 
 def workbook_analysis(spark: SparkSession, folder: str) -> DataFrame:

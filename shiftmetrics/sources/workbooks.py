@@ -236,35 +236,38 @@ def _as_text(cell) -> str | None:
     return value if kind == "text" else number_text(float(value))
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame],
-                    required: Sequence[str] = REQUIRED_HEADINGS) -> Iterator[pd.DataFrame]:
+def _decode_batches(batches: Iterator[pd.DataFrame], required: Sequence[str] = REQUIRED_HEADINGS,
+                    errors_only: bool = False) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for path, length, content in zip(batch["path"], batch["length"], batch["content"]):
             try:
-                for r in decode_workbook(bytes(content), required):
-                    out.append((path, length, None) + r)
+                rows = decode_workbook(bytes(content), required)
+                out += [] if errors_only else [(path, length, None) + r for r in rows]
             except WorkbookError as err:
                 out.append((path, length, err.reason, None, None, None, None, None))
         yield pd.DataFrame(out, columns=["path", "length", "error", "source_row", "date_text",
                                          "date_serial", "hour_text", "incidents_text"])
 
 
-def decode_files(files: DataFrame, min_partitions: int | None = None,
-                 required: Sequence[str] = REQUIRED_HEADINGS) -> DataFrame:
-    """Decode a binary file listing: one row per data row of each readable file,
-    and one row with ``error`` set for each unreadable file.
+def spread_over_tasks(listing: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """The listing in at least ``min_partitions`` partitions (default: the cluster's parallelism).
 
-    Decoding is CPU-bound per file, so when the listing arrives in fewer than
-    ``min_partitions`` partitions (default: the cluster's default parallelism)
-    it is spread round-robin first; a large listing keeps its scan splits.
+    Decoding is CPU-bound per file, so a listing in few partitions is spread round-robin
+    first; a large one keeps its scan splits.
     """
-    listing = files.select("path", F.col("length").cast("bigint").alias("length"), "content")
-    wanted = min_partitions or files.sparkSession.sparkContext.defaultParallelism
-    if listing.rdd.getNumPartitions() < wanted:
-        listing = listing.repartition(wanted)
+    wanted = min_partitions or listing.sparkSession.sparkContext.defaultParallelism
+    return listing.repartition(wanted) if listing.rdd.getNumPartitions() < wanted else listing
+
+
+def decode_files(files: DataFrame, min_partitions: int | None = None,
+                 required: Sequence[str] = REQUIRED_HEADINGS, errors_only: bool = False) -> DataFrame:
+    """Decode a binary file listing: one row per data row of each readable file (none with
+    ``errors_only``), and one row with ``error`` set for each unreadable file."""
+    listing = spread_over_tasks(files.select("path", F.col("length").cast("bigint").alias("length"), "content"),
+                                min_partitions)
     ship_to_workers()
-    return listing.mapInPandas(lambda batches: _decode_batches(batches, required), DECODED_SCHEMA)
+    return listing.mapInPandas(lambda batches: _decode_batches(batches, required, errors_only), DECODED_SCHEMA)
 
 
 def ship_to_workers() -> None:

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from shiftmetrics.plans import storage
 from shiftmetrics.sources import workbooks
 from shiftmetrics.sources.tables import stream_source
+from shiftmetrics.sources.workbook_table import FILE_NAMES
 
 LISTING_SCHEMA = "path string, modified_at timestamp_ntz, length bigint, content binary"
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def upload_listing_stream(spark: SparkSession, folder: str, file_glob: str = "workbook_files*.parquet",
@@ -35,7 +37,8 @@ def upload_listing_stream(spark: SparkSession, folder: str, file_glob: str = "wo
 def upload_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
                          ) -> DataFrame:
     """Workbook files themselves landing in ``folder`` (Spark's binaryFile source)."""
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.xls*")
+    reader = (spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
+              .option("pathGlobFilter", FILE_NAMES))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (reader.load(folder)
