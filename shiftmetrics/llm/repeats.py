@@ -1,26 +1,26 @@
 """Passages that repeat across documents: keep the first occurrence, cut the others.
 
-Texts are cut into units: whole lines, and inside them passages of `width` words. Passages start at
-words that the text itself selects (the lowest hash among any `GAP` neighbours), so two copies of a
-passage select the same ones wherever they stand. Digests of normalised units are grouped over the
-whole corpus, and every occurrence but the one in the lowest document id is marked with its original
-offsets.
+A unit is any `width` normalised words in a row. Digests of units are grouped over the whole corpus, and
+every occurrence but the one in the lowest document id is marked with its original offsets. Only units that
+can repeat are written out: each holds a seed, some words from a place that the text itself selects (the
+lowest hash among a few neighbours), so equal units hold equal seeds, and only those around a seed that
+stands in several places are looked at.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftmetrics.llm.words import mixed, powers, word_hashes
 from shiftmetrics.plans.storage import checkpoint_root
 
 WIDTH = 20
-GAP = 12
 STEP = 0x2545F4914F6CDD1D
 STEPS, BACK = powers(STEP, 1 << 15), powers(pow(STEP, -1, 1 << 64), 1 << 15)
 
@@ -32,68 +32,83 @@ def _digests(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mixed((total[ends] - total[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 
 
-def units(data: bytes, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Digest, start and end (in code points) of a text's units of `width` words or more."""
-    hashes, first, last = word_hashes(data)
+def seed_words(width: int) -> int:
+    """Words in a seed; the other words of a unit leave room for the choice of its place."""
+    return max(2, width * 9 // 20)
+
+
+def seeds(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Digests and first words of a text's seeds, of which every `width` words in a row hold one."""
+    size = seed_words(width)
     if len(hashes) < width:
-        return np.zeros(0, np.int64), first[:0], first[:0]
-    codes = np.frombuffer(data, np.uint8)
-    breaks = np.searchsorted(first, np.flatnonzero(codes == 10))
-    edges = np.unique(np.concatenate([[0], breaks, [len(hashes)]]))
-    lines = np.stack([edges[:-1], edges[1:]])
-    lines = lines[:, lines[1] - lines[0] >= width]
-    pairs = mixed(hashes[:-1] + hashes[1:] * np.uint64(3))
-    seen = np.lib.stride_tricks.sliding_window_view(pairs, min(GAP, len(pairs)))
-    picked = np.unique(seen.argmin(axis=1) + np.arange(len(seen)))
-    picked = picked[picked + width <= len(hashes)]
-    starts, ends = np.concatenate([lines[0], picked]), np.concatenate([lines[1], picked + width])
-    chars = np.cumsum((codes & 0xC0) != 0x80)
-    return _digests(hashes, starts, ends).view(np.int64), chars[first[starts]] - 1, chars[last[ends - 1] - 1]
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    order = mixed(hashes[: len(hashes) - size + 1] + hashes[1 : len(hashes) - size + 2] * np.uint64(3))
+    choices = np.lib.stride_tricks.sliding_window_view(order, width - size + 1)
+    starts = np.unique(choices.argmin(axis=1) + np.arange(len(choices)))
+    return _digests(hashes, starts, starts + size).view(np.int64), starts
 
 
-def find_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
-    """Passages to remove: doc_id, start, end (code points, end exclusive) and first_doc_id.
+def units_around(data: bytes, places: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The units of a text that hold a seed at one of these words.
 
-    docs needs doc_id and text; other columns are ignored. A passage is one of `width` words or more
-    that also stands in a document with a lower id, named by first_doc_id, or earlier in its own. Overlapping
-    units are joined. Null, empty and shorter texts have none. Rows that share an id are one document.
-    Needs a checkpoint folder that all machines share.
+    Gives digests, start and end in code points, and whether the unit stood in this text before (its
+    first occurrence ends before it starts).
     """
+    hashes, first, last = word_hashes(data)
+    room = width - seed_words(width)
+    starts = np.unique((places[:, None] - np.arange(room + 1)).ravel())
+    starts = starts[(starts >= 0) & (starts + width <= len(hashes))]
+    digests = _digests(hashes, starts, starts + width).view(np.int64)
+    _, earliest, which = np.unique(digests, return_index=True, return_inverse=True)
+    chars = np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+    return digests, chars[first[starts]] - 1, chars[last[starts + width - 1] - 1], starts >= starts[earliest][which] + width
+
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "digest", "start", "end", "again"]
+def _in_batches(rows_of: Callable, names: list[str]) -> Callable:
+    """A function for mapInArrow: the arrays that `rows_of` gives for each input row, in batches of moderate size."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts, held = [], 0
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                digests, starts, ends = units(text.as_py() or b"", width)
-                order = np.lexsort((starts, digests))
-                again = np.zeros(len(order), bool)
-                again[order[1:]] = digests[order[1:]] == digests[order[:-1]]
-                parts.append((np.full(len(digests), doc), digests, starts, ends, again))
-                held += len(digests)
+            for doc, *values in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
+                arrays = rows_of(*values)
+                parts.append((np.full(len(arrays[0]), doc), *arrays))
+                held += len(arrays[0])
                 if held > 50_000:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], names)
                     parts, held = [], 0
             if held:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], names)
 
-    texts = docs.where("doc_id is not null").selectExpr("cast(doc_id as long) doc_id", "cast(text as binary) text")
-    found = texts.mapInArrow(cut, "doc_id long, digest long, start long, end long, again boolean")
-    shared = found.where("not again").groupBy(F.col("digest").alias("shared")).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-    # written out, so that the join below has plain shuffles on both sides and can split a digest with very many units
-    checkpoint_root(docs.sparkSession)
-    shared = shared.where("first_doc_id < last_doc_id").drop("last_doc_id").checkpoint()
-    later = found.join(shared, found["digest"] == shared["shared"], "left").where("again or doc_id > first_doc_id")
-    span = F.struct("start", "end", F.coalesce("first_doc_id", "doc_id").alias("first_doc_id"))
-    grown = lambda spans, s: F.when(
-        s["start"] <= F.element_at(spans, -1)["end"],
-        F.concat(F.slice(spans, 1, F.size(spans) - 1), F.array(F.struct(
-            F.element_at(spans, -1)["start"].alias("start"), F.greatest(F.element_at(spans, -1)["end"], s["end"]).alias("end"),
-            F.least(F.element_at(spans, -1)["first_doc_id"], s["first_doc_id"]).alias("first_doc_id")))),
-    ).otherwise(F.concat(spans, F.array(s)))
-    merged = F.aggregate(F.slice("spans", 2, F.size("spans")), F.slice("spans", 1, 1), grown)
-    by_doc = later.groupBy("doc_id").agg(F.array_sort(F.collect_list(span)).alias("spans"))
-    return by_doc.select("doc_id", F.explode(merged).alias("span")).select("doc_id", "span.*")
+    return run
+
+
+def find_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
+    """Passages to remove: doc_id, start, end (code points, end exclusive) and first_doc_id.
+
+    docs needs doc_id and text; other columns are ignored. Every run of `width` words or more (3 at least) is
+    marked that also stands in a document with a lower id, named by first_doc_id, or earlier in its own.
+    Overlapping ones are joined. White space and the case of A-Z don't count. Null, empty and shorter texts
+    have none. Rows that share an id are one document. Needs a checkpoint folder that all machines share.
+    """
+    root = f"{checkpoint_root(docs.sparkSession)}/repeats-{uuid.uuid4().hex}"
+    texts = docs.where("doc_id is not null and text is not null").selectExpr("cast(doc_id as long) doc_id", "cast(text as binary) text")
+    chosen = texts.mapInArrow(_in_batches(lambda text: seeds(word_hashes(text.as_py())[0], width), ["doc_id", "digest", "place"]), "doc_id long, digest long, place long")
+    # Both tables of repeated digests are written out, so that the joins have plain shuffles on both sides and can
+    # split a digest that stands in very many places.
+    common = chosen.groupBy(F.col("digest").alias("common")).count().where("count > 1").select("common").checkpoint()
+    places = chosen.join(common, chosen["digest"] == common["common"]).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    around = _in_batches(lambda text, at: units_around(text.as_py(), at.values.to_numpy(), width), ["doc_id", "digest", "start", "end", "again"])
+    texts.join(places, "doc_id").mapInArrow(around, "doc_id long, digest long, start long, end long, again boolean").write.parquet(root)
+    units = docs.sparkSession.read.parquet(root)
+    shared = (units.groupBy(F.col("digest").alias("shared")).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
+              .where("first_doc_id < last_doc_id").drop("last_doc_id").checkpoint())
+    later = units.join(shared, units["digest"] == shared["shared"], "left").where("again or doc_id > first_doc_id")
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    apart = F.col("start") > F.coalesce(F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    passages = later.withColumn("apart", apart.cast("long")).withColumn("passage", F.sum("apart").over(in_order))
+    return passages.groupBy("doc_id", "passage").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min(F.coalesce("first_doc_id", "doc_id")).alias("first_doc_id")).drop("passage")
 
 
 def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
