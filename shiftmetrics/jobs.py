@@ -23,6 +23,7 @@ from shiftmetrics.sources import profile, workbook_table, workbooks
 from shiftmetrics.sources.tables import (HOURLY_COUNTS, ROSTER_PERIODS, TEAM_ZONES, WORKBOOK_FILES, Inputs,
                                          load_inputs, read_table)
 from shiftmetrics.streaming import hourly_stream, workbook_stream
+from shiftmetrics.streaming import overdue_uploads as overdue
 
 
 def _analysis(spark: SparkSession, folder: str, passthrough=()) -> TeamAnalysis:
@@ -375,6 +376,13 @@ def stream_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     return _streamed_state(spark, folder).hourly()
 
 
+def overdue_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for teams whose usual upload failed to arrive, raised over the count rows as a stream."""
+    root = storage.state_folder(spark, "overdue_uploads", folder)
+    overdue.run_overdue_uploads(hourly_stream.hourly_counts_stream(spark, folder), root).awaitTermination()
+    return spark.read.schema(overdue.ALERT_SCHEMA).parquet(f"{root}/alerts")
+
+
 def team_results_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store every result table for all teams; one summary row per team."""
     root = storage.state_folder(spark, "team_results", folder)
