@@ -36,6 +36,17 @@ def test_counts_of_a_small_text():
     assert counts == [13, 14, 3, 1, 12]
 
 
+def test_counts_equal_brute_force(corpus):
+    for r in corpus.collect():
+        words = re.findall(r"[^\x20\x09-\x0D]+", r.text or "")
+        lines = [line for line in (r.text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        runs = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        often = Counter(runs)
+        again = {i + k for i, run in enumerate(runs) if often[run] > 1 for k in range(3)}
+        want = [len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", r.text or "")), len(lines) - len(set(lines)), len(again)]
+        assert quality.statistics((r.text or "").encode())[0] == want
+
+
 def test_held_out_documents_are_likelier_under_the_network(corpus, odd_docs):
     rows = language_model.score_documents(corpus).where("held_out").collect()
     assert rows and sum(r.score for r in rows) > sum(r.base_score for r in rows)
