@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shiftmetrics.functions.dates import with_own_date
 from shiftmetrics.operators.current_rows import CURRENT_ROW_COLUMNS, current_hourly_rows
 from shiftmetrics.operators.hourly import headcount_for_target
-from shiftmetrics.plans import incremental
+from shiftmetrics.plans import incremental, storage
 from shiftmetrics.plans.analysis import TeamAnalysis
 from shiftmetrics.sources.tables import Inputs, load_inputs
 from shiftmetrics.sources.workbooks import number_text
@@ -43,19 +43,22 @@ def test_counts_without_date_columns_use_the_default_date(spark, data_dir):
     assert [(r.team_id, r.total_incidents) for r in days] == [(TEAM, 14.0)]
 
 
-def test_a_batch_stopped_half_way_loses_no_rows(spark, data_dir):
+def test_a_batch_stopped_half_way_loses_no_rows(spark, data_dir, monkeypatch):
     tables = load_inputs(spark, f"{data_dir}/sf0.001")
     at = lambda day: dt.datetime(2025, 3, day)
     first = [dict(source_row=i, row_id=i, hour_text="8", incidents_text=str(i), loaded_at=at(i)) for i in range(1, 5)]
     later = [dict(r, source_row=r["source_row"] + 10, row_id=r["row_id"] + 10, loaded_at=at(r["row_id"] + 10)) for r in first]
     state = incremental.HourlyState(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), tables.shift_rosters, tables.teams)
 
-    def stop(rows, number, _):
-        state._change_set(rows, number)
-        raise KeyboardInterrupt
+    write = storage.write_batch
 
-    state.apply = stop
-    with pytest.raises(KeyboardInterrupt):
+    def stop(rows, path, number):
+        if path.endswith("/files"):
+            raise KeyboardInterrupt
+        write(rows, path, number)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(storage, "write_batch", stop)
         incremental.run_in_batches(state, hourly_rows(spark, first), batches=2)
     raw = hourly_rows(spark, first + later)
     again = incremental.run_in_batches(incremental.HourlyState(spark, state.root, tables.shift_rosters, tables.teams), raw, batches=3)
