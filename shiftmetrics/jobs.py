@@ -20,7 +20,7 @@ from shiftmetrics.plans import incremental, refresh, storage, workbook_reports
 from shiftmetrics.plans.analysis import TeamAnalysis
 from shiftmetrics.plans.incremental import HourlyState
 from shiftmetrics.sources import profile, workbook_table, workbooks
-from shiftmetrics.sources.tables import (HOURLY_COUNTS, ROSTER_PERIODS, TEAM_ZONES, WORKBOOK_FILES, Inputs,
+from shiftmetrics.sources.tables import (HOURLY_COUNTS, ROSTER_PERIODS, TEAM_ZONES, WORKBOOK_FILES,
                                          load_inputs, read_table)
 from shiftmetrics.streaming import hourly_stream, workbook_stream
 from shiftmetrics.streaming import overdue_uploads as overdue

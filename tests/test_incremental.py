@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import FIXED_DAY, hourly_rows, inputs
 from shiftmetrics.config import AnalysisOptions
 from shiftmetrics.operators import observations
-from shiftmetrics.operators.current_rows import CURRENT_ROW_COLUMNS, current_hourly_rows
+from shiftmetrics.operators.current_rows import current_hourly_rows
 from shiftmetrics.plans import incremental, refresh, storage
 from shiftmetrics.plans.analysis import TeamAnalysis
 from shiftmetrics.sources import workbooks
