@@ -10,9 +10,8 @@ times in 10,000 after two.
 
 A node that is still large holds documents that share much of their text: copies of one text, or texts
 around one boilerplate. Such crowded nodes are dealt at random into small ones, anew in every tree, which
-connects copies without comparing all pairs of them. Every document that looks like another one is then
-branched once more by each of its least elements, keeping the branches that few documents take. Elements
-of a boilerplate are none of these, so a pair that is alike beyond it meets there, whatever the boilerplate.
+connects copies without comparing all pairs of them. An exact join of full sets then finds every link
+between documents of crowded nodes that are not connected yet, whatever the size of the node.
 """
 
 from __future__ import annotations
@@ -29,8 +28,10 @@ from shiftmetrics.plans.storage import checkpoint_root
 
 TREES, HASHES, SKETCH = 8, 160, 96
 NODE = 128
-#: Small nodes of a crowded one in which a document is compared on its full set.
+#: Small nodes of a crowded one in which a document is compared on its full set before the exact join.
 DEALS = 3
+#: Counters of how frequent elements are. Elements that share one only make the exact join slower.
+COUNTERS = 1 << 20
 #: Far below the threshold of similarity: estimates from a sketch miss by 0.04 on average.
 ROUGHLY = 0.62
 FACTORS = mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -166,49 +167,9 @@ def tree_groups(signed: DataFrame) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, "doc_id long, label long, crowded boolean")
 
 
-def rare_groups(signed: DataFrame) -> DataFrame:
-    """(doc_id, label) of documents that look alike among those that share a least element with few others."""
-
-    def elements(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        salt = np.arange(HASHES, dtype=np.uint64) << np.uint64(32)
-        for batch in batches:
-            keys = mixed(matrix(batch.column(1), np.uint32, HASHES) + salt).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(np.repeat(batch.column(0).to_numpy(), HASHES))], ["key", "doc_id"])
-
-    def shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_runs(batches, "key"):
-            ids = table.column("doc_id").to_numpy()
-            starts, ends = runs(table.column("key").to_numpy())
-            some = (ends - starts > 1) & (ends - starts <= NODE)
-            starts, sizes = starts[some], (ends - starts)[some]
-            rows = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            node = np.add.reduceat(mixed(ids[rows].view(np.uint64)), np.cumsum(sizes) - sizes) if len(sizes) else np.zeros(0, np.uint64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(node, sizes).view(np.int64)), pa.array(ids[rows])], ["node", "member_id"])
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_runs(batches, "node"):
-            starts, ends = runs(table.column("node").to_numpy())
-            yield in_nodes(table, starts, ends, np.zeros(len(starts), bool))
-
-    rows = signed.select("doc_id", "least").mapInArrow(elements, "key long, doc_id long")
-    nodes = rows.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id").mapInArrow(shared, "node long, member_id long").distinct()
-    sketches = signed.select("doc_id", "n_shingles", "least").join(nodes, F.col("doc_id") == F.col("member_id"))
-
-    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            least = matrix(batch.column(3), np.uint32, HASHES)[:, :SKETCH].astype(np.uint64)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], binaries(least.astype(np.uint8))], ["node", "doc_id", "n_shingles", "sketch"])
-
-    small = sketches.select("node", "doc_id", "n_shingles", "least").mapInArrow(sketch, "node long, doc_id long, n_shingles long, sketch binary")
-    return small.repartition("node").sortWithinPartitions("node").mapInArrow(compare, "doc_id long, label long, crowded boolean").select("doc_id", "label")
-
-
-def candidate_groups(signed: DataFrame) -> DataFrame:
-    """(doc_id, labels): under equal labels stand the documents to compare on their full sets."""
-    found = tree_groups(signed).checkpoint()
-    alike = found.select(F.col("doc_id").alias("alike_id")).distinct()
-    rare = rare_groups(signed.join(alike, F.col("doc_id") == F.col("alike_id"), "left_semi"))
-    labels = found.unionByName(rare.withColumn("crowded", F.lit(False))).groupBy("doc_id").agg(
+def candidate_groups(found: DataFrame) -> DataFrame:
+    """(doc_id, labels) from `tree_groups`: under equal labels stand the documents to compare on their full sets."""
+    labels = found.groupBy("doc_id").agg(
         F.collect_set(F.when(~F.col("crowded"), F.col("label"))).alias("own"), F.collect_set(F.when(F.col("crowded"), F.col("label"))).alias("dealt"))
     return labels.select("doc_id", F.array_union("own", F.slice(F.array_sort("dealt"), 1, DEALS)).alias("labels"))
 
@@ -240,6 +201,57 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, width: int, percent: int
     return rows.repartition("label").sortWithinPartitions("label", "doc_id").mapInArrow(confirm, "a long, b long").distinct()
 
 
+def links_between(docs: DataFrame, parts: DataFrame, width: int, percent: int) -> DataFrame:
+    """All pairs (a, b) of similar documents, of those in parts (asked_id, part), that are in different parts.
+
+    Every set is put in the same order, rare elements first. If two sets are similar, the first element
+    they share stands near the start of both, and nearer in the smaller one. So documents meet by these
+    elements, which are seldom those of a boilerplate, and are compared on their full sets.
+    """
+
+    def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingles(text.as_py() or b"", width).view(np.int64) for text in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "part", "elements"])
+
+    texts = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as binary) text")
+    asked = texts.join(parts, F.col("doc_id") == F.col("asked_id")).select("doc_id", "part", "text")
+    sets = asked.mapInArrow(expand, "doc_id long, part long, elements array<long>").checkpoint()
+    counted = sets.select(F.explode("elements").alias("element")).groupBy(F.col("element").bitwiseAND(COUNTERS - 1).alias("counter")).count().toArrow()
+    times = np.zeros(COUNTERS, np.uint32)
+    times[counted.column("counter").to_numpy()] = np.minimum(counted.column("count").to_numpy(), 2**32 - 1)
+
+    def first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, part, elements in zip(*batch.columns):
+                own = elements.values.to_numpy()
+                size = len(own)
+                chosen = np.lexsort((own, times[own & (COUNTERS - 1)]))[: size + 1 + -percent * size // 100]
+                columns = [own[chosen], *(np.full(len(chosen), v) for v in (part.as_py(), doc.as_py(), size)), np.arange(len(chosen))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["element", "part", "doc_id", "size", "place"])
+
+    rows = sets.mapInArrow(first, "element long, part long, doc_id long, size long, place long")
+    mixed_up = rows.groupBy("element").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("element")
+    rows = rows.join(mixed_up, "element", "left_semi").checkpoint()
+    # the smaller set of a pair, and the other one
+    small = rows.where(F.expr(f"(100 + {percent}) * (size - place) >= 2 * {percent} * size")).toDF("element", "part_a", "a", "size_a", "place_a")
+    large = rows.toDF("element", "part_b", "b", "size_b", "place_b")
+    meetings = small.select("element", "part_a").distinct().join(large.select("element", "part_b").distinct(), "element").where("part_a <> part_b")
+    both = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))  # can't share more if this is the first they share
+    pairs = small.join(meetings, ["element", "part_a"]).join(large, ["element", "part_b"]).where(
+        (F.col("size_a") <= F.col("size_b")) & (100 * F.col("size_a") >= percent * F.col("size_b")) & ((100 + percent) * both >= percent * (F.col("size_a") + F.col("size_b"))))
+
+    def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = [similar(x.values.to_numpy(), y.values.to_numpy(), percent) for x, y in zip(batch.column(2), batch.column(3))]
+            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+    full = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    for side in ("a", "b"):
+        full = full.join(sets.select(F.col("doc_id").alias(side), F.col("elements").alias(f"set_{side}")), side)
+    return full.select("a", "b", "set_a", "set_b").mapInArrow(confirm, "a long, b long")
+
+
 def components(links: DataFrame) -> DataFrame:
     """(doc_id, component_id) of every linked document, the component being its smallest id.
 
@@ -276,7 +288,11 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     digest = ["n_shingles", "digest_a", "digest_b"]
     firsts = full.groupBy(*digest).agg(F.min("doc_id").alias("first_id"))
     leaders = full.join(firsts.select("first_id"), F.col("doc_id") == F.col("first_id"), "left_semi")
-    links = confirmed_links(docs, candidate_groups(leaders), width, percent)
+    found = tree_groups(leaders).checkpoint()
+    near = components(confirmed_links(docs, candidate_groups(found), width, percent))
+    crowded = found.where("crowded").select(F.col("doc_id").alias("asked_id")).distinct()
+    parts = crowded.join(near, F.col("asked_id") == F.col("doc_id"), "left").select("asked_id", F.coalesce("component_id", "asked_id").alias("part"))
+    links = near.toDF("a", "b").union(links_between(docs, parts, width, percent))
     groups = components(links).withColumnRenamed("doc_id", "linked_id")
     classes = firsts.join(groups, F.col("first_id") == F.col("linked_id"), "left").select(*digest, F.coalesce("component_id", "first_id").alias("component_id"))
     members = signed.select("doc_id", *digest).join(classes, digest, "left")

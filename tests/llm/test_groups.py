@@ -53,6 +53,16 @@ def test_pairs_alike_beyond_a_long_boilerplate_are_found(spark):
     assert dropped <= {(i + 1, i) for i in range(0, 400, 2)} and len(dropped) >= 198
 
 
+def test_no_link_is_lost_in_a_crowded_node(spark):
+    texts = []
+    for i in range(6000):  # any two share 0.793 of their words, but the first 3000 are pairs that share 0.818
+        own = [f"own{i}-{k}" for k in range(15)] if i >= 3000 else [f"pair{i // 2}-{k}" for k in range(2)] + [f"own{i}-{k}" for k in range(13)]
+        texts.append(" ".join([f"common{k}" for k in range(115)] + own))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    dropped = {(r.doc_id, r.component_id) for r in near_duplicates.group_near_duplicates(docs, width=1).where("not kept").collect()}
+    assert dropped == {(i + 1, i) for i in range(0, 3000, 2)}
+
+
 def test_odd_rows_group(odd_docs):
     found = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(odd_docs).collect()}
     assert found == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3, 5: 5, 6: 6, 7: 7}
