@@ -8,8 +8,7 @@ the latest ``loaded_at``, ties going to the larger ``row_id``.
 
 Both jobs here are keyed by the sheet row. The key is fine grained (a sheet
 row has a handful of versions at most), so the shuffle is evenly spread even
-when one team sends a large share of all rows, and each task drops superseded
-versions before the exchange.
+when one team sends a large share of all rows.
 """
 
 from __future__ import annotations
@@ -40,14 +39,14 @@ def current_rows(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     always kept), so that wide free-text columns are pruned at the scan when a
     job does not need them. Values are copied unchanged, NULLs included.
 
-    A top-1 ``row_number`` per sheet row: Spark keeps only each task's latest
-    version of a key before the shuffle, then picks the overall latest.
+    A top-1 ``row_number`` per sheet row. Rows are dealt out by key before they
+    are sorted, as a task that reads a large file could not hold all of its rows.
     """
     wanted = list(raw.columns) if columns is None else list(columns)
     keep = list(dict.fromkeys(list(HOURLY_KEY) + list(HOURLY_VERSION) + wanted))
     latest_first = Window.partitionBy(*HOURLY_KEY).orderBy(
         *[F.col(c).desc() for c in HOURLY_VERSION])
-    out = (raw.select(*keep)
+    out = (raw.select(*keep).repartition(*HOURLY_KEY)
            .withColumn("__version_rank", F.row_number().over(latest_first))
            .where(F.col("__version_rank") == 1)
            .drop("__version_rank"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from shiftmetrics.operators import common_clock, outliers, roster_changes
+from shiftmetrics.operators.current_rows import current_rows
 from shiftmetrics.plans.analysis import TeamAnalysis
 
 from conftest import LOADED, TEAM, hourly_rows, inputs
@@ -111,3 +112,9 @@ def test_a_mistyped_count_is_unusual(spark):
     parsed = TeamAnalysis(inputs(spark, hourly_rows(spark, rows))).parsed
     (found,) = outliers.unusual_hours(parsed).collect()
     assert tuple(found) == (TEAM, day(63), 8, 210.0, 21.0, 1.0, ["f.xlsx"])
+
+
+def test_versions_are_dealt_out_before_they_are_sorted(spark):
+    rows = current_rows(hourly_rows(spark, [("2025-02-01", "8", "5")]))
+    above, below = rows._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)
+    assert "Sort" in above and "Sort" not in below
