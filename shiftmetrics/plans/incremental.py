@@ -3,8 +3,9 @@
 A batch of newly loaded rows changes a result only where it brings a new sheet
 row or a newer version of one. ``HourlyState.apply`` finds these changes, adds
 them up per team, date and hour as exact decimals (a replaced version counts
-negative), and stores the daily results of the teams concerned anew. The batch's
-rows are stored last, so the stored rows themselves tell how far the work got.
+negative), and stores the daily results of the teams concerned anew. Rows are stored
+first and read back by the later steps, so that versions are picked once a batch. The
+list of the batch's workbooks is stored last and tells how far the work got.
 
 Batches come from Structured Streaming, whose checkpoint keeps the progress and
 repeats an unfinished batch under its number, or from ``run_in_batches``, which
@@ -81,35 +82,37 @@ class HourlyState:
 
     def progress(self) -> Row:
         """Number and latest load time of the last finished batch that had rows (-1 and NULL before it)."""
-        rows = storage.read_stored(self.spark, f"{self.root}/rows")
-        rows = self.spark.createDataFrame([], "batch int, loaded_at timestamp_ntz") if rows is None else rows
-        return rows.agg(F.coalesce(F.max("batch"), F.lit(-1)).alias("batch"),
+        files = storage.read_stored(self.spark, f"{self.root}/files")
+        files = self.spark.createDataFrame([], "batch int, loaded_at timestamp_ntz") if files is None else files
+        return files.agg(F.coalesce(F.max("batch"), F.lit(-1)).alias("batch"),
                         F.max("loaded_at").alias("loaded_at")).first()
 
     def _finished(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}").where(F.col("batch") <= self.progress()["batch"])
 
-    def _earlier_versions(self, latest: DataFrame, batch: int) -> DataFrame:
-        """Stored versions of the sheet rows in ``latest``, from the batches that held the same workbooks."""
-        rows = storage.read_stored(self.spark, f"{self.root}/rows")
-        if rows is None:
-            return latest.limit(0)
-        holding = (self.spark.read.parquet(f"{self.root}/files")
-                   .join(latest.select(*FILE_KEY), FILE_KEY, "left_semi").select("batch").distinct())
-        return (rows.where(F.col("batch") < batch).join(holding, "batch", "left_semi").drop("batch")
-                .join(latest.select(*HOURLY_KEY), list(HOURLY_KEY), "left_semi"))
+    def _earlier_versions(self, files: DataFrame, batch: int) -> DataFrame | None:
+        """Rows stored by earlier batches for these workbooks; None if no batch came before."""
+        stored = storage.read_stored(self.spark, f"{self.root}/files")
+        before = [] if stored is None else [r.batch for r in stored.where(F.col("batch") < batch)
+                                            .join(files, FILE_KEY, "left_semi").select("batch").distinct().collect()]
+        if not before:
+            return None
+        rows = self.spark.read.parquet(f"{self.root}/rows").where(F.col("batch").isin(before)).drop("batch")
+        return rows.where(F.col("source_row").isNotNull()).join(files, FILE_KEY, "left_semi")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Take in one batch of count rows; the same batch may be applied again at any time before the next."""
-        latest = current_rows(rows)
-        changes = version_changes(latest, self._earlier_versions(latest, batch))
+        storage.write_batch(current_rows(rows), f"{self.root}/rows", batch)
+        latest = self.spark.read.schema(rows.schema).parquet(f"{self.root}/rows/batch={batch}")
+        files = latest.groupBy(*FILE_KEY).agg(F.max("loaded_at").alias("loaded_at"))
+        earlier = self._earlier_versions(files.select(*FILE_KEY), batch)
+        changes = latest.withColumn("sign", F.lit(1)) if earlier is None else version_changes(latest, earlier)
         storage.write_batch(signed_sums(changes), f"{self.root}/sums", batch)
         sums = self.spark.read.parquet(f"{self.root}/sums").where(F.col("batch") <= batch)
         changed = sums.where(F.col("batch") == batch).select("team_id").distinct()
         storage.write_team_results(self._daily(sums.join(changed, "team_id", "left_semi")), changed,
                                    f"{self.root}/daily", batch)
-        storage.write_batch(latest.select(*FILE_KEY).distinct(), f"{self.root}/files", batch)
-        storage.write_batch(latest, f"{self.root}/rows", batch)
+        storage.write_batch(files, f"{self.root}/files", batch)
 
     def _measured(self, sums: DataFrame) -> DataFrame:
         slots = (sums.where("valid").groupBy("team_id", "own_date", "hour")

@@ -90,6 +90,33 @@ def test_batch_stopped_half_way_is_hidden_and_then_redone(spark, small, monkeypa
     assert_equals_full_run(state, small)
 
 
+def test_batch_reads_its_rows_once_and_counts_only_when_complete(spark, small, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    rows = hourly_rows(spark, [("2025-02-01", "8", "5"), ("2025-02-01", "9", "6"), ("2025-02-02", "8", "x")])
+    state = fresh_state(spark, small)
+    write = storage.write_batch
+
+    def stop_before_files(rows, path, batch):
+        if path.endswith("/files"):
+            raise InterruptedError
+        write(rows, path, batch)
+
+    monkeypatch.setattr(storage, "write_batch", stop_before_files)
+    with pytest.raises(InterruptedError):
+        state.apply(rows.withColumn("incidents_text", counted("incidents_text")), 0)
+    monkeypatch.undo()
+    assert read.value == 3
+    assert state.progress()["batch"] == -1
+    state.apply(rows, 0)
+    assert state.progress()["batch"] == 0 and state.current().count() == 3
+
+
 def test_correction_moves_and_removes_dates(spark):
     def upload(day, number, *rows):
         return hourly_rows(spark, [dict(row_id=number * 10 + i, date_text=d, hour_text=h, incidents_text=n)
