@@ -6,34 +6,53 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TERMS = ("workers", *(f"weekday_{d}" for d in range(2, 8)), *(f"month_{m}" for m in range(2, 13)))
 
 
+def whole_groups(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by ``keys``, regrouped so that no group is parted."""
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        if len(rows):
+            last = (rows[keys] == rows[keys].iloc[-1]).all(axis=1)
+            yield rows[~last]
+            held = rows[last]
+    if held is not None:
+        yield held
+
+
 def cross_products(staffed: DataFrame) -> tuple[np.ndarray, int, int]:
     """Sums of products of all terms and the load, less their means per team and hour; slots; teams' hours.
 
-    Each task adds up its own slots, so that only one small table per task is left to add.
+    Each task adds up its own slots, so that only one small table per task is left to add. Slots are
+    sorted as they are, and spread into terms a few at a time.
     """
-    group = Window.partitionBy("team_id", "hour")
-    terms = [F.col("workers"), *(F.weekday("date") == d - 1 for d in range(2, 8)), *(F.month("date") == m for m in range(2, 13)), F.col("incidents")]
-    columns = [f"x{i}" for i in range(len(terms))]
-    rows = staffed.select("team_id", "hour", *(t.cast("double").alias(c) for t, c in zip(terms, columns)))
-    first = (F.row_number().over(group.orderBy(F.lit(0))) == 1).cast("long").alias("first")
-    centred = rows.select(*((F.col(c) - F.avg(c).over(group)).alias(c) for c in columns), first)
+    keys, size = ["no_team", "team", "hour"], len(TERMS) + 1
+    rows = staffed.select(F.col("team_id").isNull().alias("no_team"), F.coalesce("team_id", F.lit(0)).alias("team"), "hour",
+                          F.col("workers").cast("double").alias("workers"), F.weekday("date").alias("weekday"),
+                          F.month("date").alias("month"), F.col("incidents").cast("double").alias("incidents"))
 
     def add(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, slots, groups = np.zeros((len(columns), len(columns))), 0, 0
-        for batch in batches:
-            values = batch[columns].to_numpy()
-            total, slots, groups = total + values.T @ values, slots + len(batch), groups + int(batch["first"].sum())
+        total, slots, groups = np.zeros((size, size)), 0, 0
+        for part in whole_groups(batches, keys):
+            weekday, month = part["weekday"].to_numpy(), part["month"].to_numpy()
+            values = np.column_stack([part["workers"], *(weekday == d - 1 for d in range(2, 8)),
+                                      *(month == m for m in range(2, 13)), part["incidents"]]).astype(float)
+            starts = np.flatnonzero(~part.duplicated(keys).to_numpy())
+            if len(starts):
+                counts = np.diff(np.append(starts, len(part)))
+                values -= np.repeat(np.add.reduceat(values, starts) / counts[:, None], counts, axis=0)
+            total, slots, groups = total + values.T @ values, slots + len(part), groups + len(starts)
         yield pd.DataFrame({"place": range(total.size + 2), "value": [*total.ravel(), slots, groups]})
 
-    sums = dict(centred.mapInPandas(add, "place int, value double").groupBy("place").agg(F.sum("value")).collect())
-    values = np.array([sums.get(i, 0.0) for i in range(len(columns) ** 2 + 2)])
-    return values[:-2].reshape(len(columns), -1), int(values[-2]), int(values[-1])
+    dealt = rows.repartition(*keys).sortWithinPartitions(*keys)
+    sums = dict(dealt.mapInPandas(add, "place int, value double").groupBy("place").agg(F.sum("value")).collect())
+    values = np.array([sums.get(i, 0.0) for i in range(size**2 + 2)])
+    return values[:-2].reshape(size, -1), int(values[-2]), int(values[-1])
 
 
 def fitted(products: np.ndarray, slots: int, groups: int) -> list[tuple[float | None, float | None]]:

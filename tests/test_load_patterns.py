@@ -8,6 +8,7 @@ from itertools import combinations
 from statistics import median
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from shiftmetrics.operators import level_shifts, load_drivers, storms
@@ -81,3 +82,11 @@ def test_drivers_equal_a_fit_with_all_constants(spark):
     assert np.allclose([found[t] for t in known], np.column_stack([effects, errors])[: len(known)])
     none = load_drivers.load_drivers(spark.createDataFrame([], schema)).collect()
     assert len(none) == 18 and all(r.effect is None and r.std_error is None for r in none)
+
+
+def test_groups_stay_whole_whatever_the_size_of_batches():
+    rows = pd.DataFrame({"team": [1, 1, 1, 1, 2, 3, 3], "hour": [8, 8, 8, 9, 9, 9, 9], "n": range(7)})
+    for size in (1, 2, 3, 7):
+        parts = list(load_drivers.whole_groups((rows[i : i + size] for i in range(0, 7, size)), ["team", "hour"]))
+        assert [n for part in parts for n in part["n"]] == list(range(7))
+        assert sum(len(part.groupby(["team", "hour"])) for part in parts) == 4
