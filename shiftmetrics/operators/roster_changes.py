@@ -72,11 +72,12 @@ def roster_change_results(slots: DataFrame, periods: DataFrame) -> DataFrame:
     nothing = F.lit(None)
     dated = (slots.where(F.col("own_date").isNotNull())
              .select("team_id", F.col("own_date").alias("date"), "hour", "incidents", "rows",
-                     nothing.cast("struct<since:date,workers:array<bigint>>").alias("change")))
+                     nothing.cast("struct<since:date,workers:array<bigint>,hours:bigint>").alias("change")))
+    worker_hours = F.aggregate("workers", F.lit(0).cast("bigint"), lambda total, n: total + n)
     timeline = staffing_timeline(periods).select(
         "team_id", F.col("since").alias("date"), nothing.cast("int").alias("hour"),
         nothing.cast("double").alias("incidents"), nothing.cast("bigint").alias("rows"),
-        F.struct("since", "workers").alias("change"))
+        F.struct("since", "workers", worker_hours.alias("hours")).alias("change"))
 
     team = Window.partitionBy("team_id")
     # A change sorts before the observations of its day, as it has no hour.
@@ -91,15 +92,19 @@ def roster_change_results(slots: DataFrame, periods: DataFrame) -> DataFrame:
         return snap(F.try_divide(F.sum(F.when(counted, F.col("load"))),
                                  F.sum(F.when(counted, F.col("rows"))))).alias(f"{band}_mean")
 
+    # Of the stage, rows keep only numbers: its 24 head counts would fill the memory of a task.
     stages = (dated.unionByName(timeline)
               .withColumn("stage", F.last("change", ignorenulls=True).over(until_now))
-              .withColumn("first_date", F.min(observed).over(team))
-              .withColumn("last_date", F.max(observed).over(team))
-              .where(F.col("first_date").isNotNull())
-              .withColumn("staff", staff).withColumn("load", load)
-              .groupBy("team_id", "first_date", "last_date", F.col("stage.since").alias("since"))
-              .agg(F.max("stage.workers").alias("workers"),
-                   F.coalesce(F.sum("rows"), F.lit(0)).alias("observations"), mean("day"), mean("night")))
+              .select("team_id", "date", "hour", "incidents", "rows", staff.alias("staff"),
+                      F.col("stage.since").alias("since"), F.col("stage.hours").alias("hours"))
+              .withColumn("load", load)
+              .groupBy("team_id", "since")
+              .agg(F.min(observed).alias("first_seen"), F.max(observed).alias("last_seen"),
+                   F.max("hours").alias("worker_hours"),
+                   F.coalesce(F.sum("rows"), F.lit(0)).alias("observations"), mean("day"), mean("night"))
+              .withColumn("first_date", F.min("first_seen").over(team))
+              .withColumn("last_date", F.max("last_seen").over(team))
+              .where(F.col("first_date").isNotNull()))
 
     in_order = team.orderBy(F.col("since").asc_nulls_first())
     last_day = F.date_sub(F.lead("since").over(in_order), 1)
@@ -113,8 +118,7 @@ def roster_change_results(slots: DataFrame, periods: DataFrame) -> DataFrame:
         before = F.lag(f"{band}_mean").over(by_date)
         return round2(snap(F.col(f"{band}_mean") - before)).alias(f"{band}_change")
 
-    hours = F.aggregate("workers", F.lit(0).cast("bigint"), lambda total, n: total + n)
     return within.select("team_id", "from_date", "to_date",
-                         F.coalesce(hours, F.lit(0)).alias("worker_hours"), "observations",
+                         F.coalesce("worker_hours", F.lit(0)).alias("worker_hours"), "observations",
                          round2("day_mean").alias("day_avg"), round2("night_mean").alias("night_avg"),
                          change("day"), change("night"))

@@ -118,3 +118,9 @@ def test_versions_are_dealt_out_before_they_are_sorted(spark):
     rows = current_rows(hourly_rows(spark, [("2025-02-01", "8", "5")]))
     above, below = rows._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)
     assert "Sort" in above and "Sort" not in below
+
+
+def test_stages_are_summed_without_sorting_observations_again(spark):
+    slots = TeamAnalysis(inputs(spark, hourly_rows(spark, [("2025-01-01", "8", "5")]))).slots
+    found = roster_changes.roster_change_results(slots, spark.createDataFrame([], PERIOD_SCHEMA))
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
