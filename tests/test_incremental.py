@@ -117,6 +117,30 @@ def test_batch_reads_its_rows_once_and_counts_only_when_complete(spark, small, m
     assert state.progress()["batch"] == 0 and state.current().count() == 3
 
 
+def test_correction_stopped_before_its_last_table_is_hidden_and_then_redone(spark, small, monkeypatch):
+    first = hourly_rows(spark, [("2025-02-01", "8", "5")])
+    second = hourly_rows(spark, [dict(row_id=2, date_text="2025-02-01", hour_text="8", incidents_text="6")],
+                         loaded_at=dt.datetime(2025, 3, 2))
+    state = fresh_state(spark, small)
+    state.apply(first, 0)
+    write = storage.write_batch
+
+    def stop_before_files(rows, path, batch):
+        if path.endswith("/files"):
+            raise InterruptedError
+        write(rows, path, batch)
+
+    monkeypatch.setattr(storage, "write_batch", stop_before_files)
+    with pytest.raises(InterruptedError):
+        state.apply(second, 1)
+    monkeypatch.undo()
+    assert [r.total_incidents for r in state.daily().collect()] == [5.0]
+    assert [r.incidents_text for r in state.current().collect()] == ["5"]
+    state.apply(second, 1)
+    assert [r.total_incidents for r in state.daily().collect()] == [6.0]
+    assert [r.incidents_text for r in state.current().collect()] == ["6"]
+
+
 def test_correction_moves_and_removes_dates(spark):
     def upload(day, number, *rows):
         return hourly_rows(spark, [dict(row_id=number * 10 + i, date_text=d, hour_text=h, incidents_text=n)
