@@ -10,8 +10,9 @@ times in 10,000 after two.
 
 A node that is still large holds documents that share much of their text: copies of one text, or texts
 around one boilerplate. Such crowded nodes are dealt at random into small ones, anew in every tree, which
-connects copies without comparing all pairs of them. An exact join of full sets then finds every link
-between documents of crowded nodes that are not connected yet, whatever the size of the node.
+connects copies without comparing all pairs of them. Then nodes of different trees that hold mostly the same
+documents are put together, and an exact join of full sets finds every link between documents there that are
+not connected yet. Only links leave a task, and no more than connect its documents.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ TREES, HASHES, SKETCH = 8, 160, 96
 NODE = 128
 #: Small nodes of a crowded one in which a document is compared on its full set before the exact join.
 DEALS = 3
-#: Counters of how frequent elements are. Elements that share one only make the exact join slower.
-COUNTERS = 1 << 20
+#: Elements of sets, and elements that a set counts for at least, in a slice of a crowded group.
+SLICE, LEAST = 1 << 20, 1 << 8
 #: Far below the threshold of similarity: estimates from a sketch miss by 0.04 on average.
 ROUGHLY = 0.62
 FACTORS = mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -115,17 +116,20 @@ def look_alikes(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray) -> np.
 
 
 def in_nodes(table: pa.Table, starts: np.ndarray, ends: np.ndarray, crowded: np.ndarray) -> pa.RecordBatch:
-    """(doc_id, label, crowded) of the documents in these ranges of rows that look like another one there."""
+    """(doc_id, n_shingles, label, node) of the documents in these ranges of rows that look like another one there, or are crowded."""
     ids, sizes, sketches = table.column("doc_id").to_numpy(), table.column("n_shingles").to_numpy(), matrix(table.column("sketch"), np.uint8, SKETCH)
+    nodes = mixed(mixed(table.column("k0").to_numpy().view(np.uint64)) + table.column("k1").to_numpy().view(np.uint64)).view(np.int64)
     chosen, labels, packed = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
     for a, b, full in zip(starts.tolist(), ends.tolist(), crowded.tolist()):
         found = look_alikes(ids[a:b], sizes[a:b], sketches[a:b])
         _, place, counts = np.unique(found, return_inverse=True, return_counts=True)
         keep = np.flatnonzero((counts[place] > 1) | full)
-        chosen.append(ids[a:b][keep])
+        chosen.append(a + keep)
         labels.append(found[keep])
         packed.append(np.full(len(keep), full))
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (chosen, labels, packed)], ["doc_id", "label", "crowded"])
+    rows = np.concatenate(chosen)
+    columns = [pa.array(c) for c in (ids[rows], sizes[rows], np.concatenate(labels))]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(nodes[rows], mask=~np.concatenate(packed))], ["doc_id", "n_shingles", "label", "node"])
 
 
 def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +139,7 @@ def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def tree_groups(signed: DataFrame) -> DataFrame:
-    """Documents that look like others in a node of some tree: doc_id, label (the same for what may be alike) and crowded.
+    """Documents that look like others in a node of some tree: doc_id, n_shingles, label (the same for what may be alike) and node, if it is crowded.
 
     Nodes are dealt out by range, which splits one that holds many rows over tasks.
     """
@@ -164,13 +168,13 @@ def tree_groups(signed: DataFrame) -> DataFrame:
 
     order = ["k0", "k1", "deal"]
     rows = signed.select("doc_id", "n_shingles", "least").mapInArrow(branch, "doc_id long, n_shingles long, sketch binary, k0 long, k1 long, deal long")
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, "doc_id long, label long, crowded boolean")
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, "doc_id long, n_shingles long, label long, node long")
 
 
 def candidate_groups(found: DataFrame) -> DataFrame:
     """(doc_id, labels) from `tree_groups`: under equal labels stand the documents to compare on their full sets."""
     labels = found.groupBy("doc_id").agg(
-        F.collect_set(F.when(~F.col("crowded"), F.col("label"))).alias("own"), F.collect_set(F.when(F.col("crowded"), F.col("label"))).alias("dealt"))
+        F.collect_set(F.when(F.col("node").isNull(), F.col("label"))).alias("own"), F.collect_set(F.when(F.col("node").isNotNull(), F.col("label"))).alias("dealt"))
     return labels.select("doc_id", F.array_union("own", F.slice(F.array_sort("dealt"), 1, DEALS)).alias("labels"))
 
 
@@ -201,55 +205,91 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, width: int, percent: int
     return rows.repartition("label").sortWithinPartitions("label", "doc_id").mapInArrow(confirm, "a long, b long").distinct()
 
 
-def links_between(docs: DataFrame, parts: DataFrame, width: int, percent: int) -> DataFrame:
-    """All pairs (a, b) of similar documents, of those in parts (asked_id, part), that are in different parts.
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, one range after another."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def joining_links(sets: list[np.ndarray], parts: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Places of similar sets in different parts: every two parts with such a pair get connected.
 
     Every set is put in the same order, rare elements first. If two sets are similar, the first element
-    they share stands near the start of both, and nearer in the smaller one. So documents meet by these
-    elements, which are seldom those of a boilerplate, and are compared on their full sets.
+    they share stands near the start of both, and nearer in the smaller one. So sets meet by these
+    elements, which are seldom those of a boilerplate, and are compared as a whole.
     """
-
-    def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(text.as_py() or b"", width).view(np.int64) for text in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "part", "elements"])
+    sizes, parts = np.array([len(s) for s in sets]), np.unique(parts, return_inverse=True)[1]
+    starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sets)), sizes)
+    _, elements, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(times), np.int64)
+    rank[np.argsort(times, kind="stable")] = np.arange(len(times))
+    elements = np.sort(owner * len(times) + rank[elements]) - owner * len(times)
+    size, left = sizes[owner], (starts + sizes)[owner] - np.arange(len(owner))  # a pair can't share more than is left from its first common element
+    shared = np.sort(times)[elements] > 1
+    small = np.flatnonzero(shared & ((100 + percent) * left >= 2 * percent * size))
+    small = small[np.argsort(elements[small], kind="stable")]
+    first = np.searchsorted(elements[small], np.arange(len(times) + 1))
+    asking = np.flatnonzero(shared & (100 * left >= percent * size) & (np.diff(first)[elements] > 0))
+    bounds = np.searchsorted(asking, np.append(starts, len(owner)))
+    links, marked = [], np.zeros(len(times), np.int64)
+    for x in np.flatnonzero(np.diff(bounds)).tolist():
+        asked = asking[bounds[x] : bounds[x + 1]]
+        low, high = first[elements[asked]], first[elements[asked] + 1]
+        met, at = small[ranges(low, high - low)], np.repeat(asked, high - low)
+        apart = parts[owner[met]] != parts[x]
+        met, at = met[apart], at[apart]
+        fits = (size[met] <= sizes[x]) & (100 * size[met] >= percent * sizes[x]) & ((100 + percent) * np.minimum(left[met], left[at]) >= percent * (size[met] + sizes[x]))
+        others = np.unique(owner[met[fits]])
+        if not len(others):
+            continue
+        own = elements[starts[x] : starts[x] + sizes[x]]
+        marked[own] = 1
+        both = np.add.reduceat(marked[elements[ranges(starts[others], sizes[others])]], np.cumsum(sizes[others]) - sizes[others])
+        marked[own] = 0
+        for y in others[100 * both >= percent * (sizes[others] + sizes[x] - both)].tolist():
+            if parts[y] != parts[x]:
+                links.append((x, y))
+                parts[parts == parts[y]] = parts[x]
+    return links
+
+
+def crowded_blocks(crowded: DataFrame, near: DataFrame) -> DataFrame:
+    """(asked_id, part, blocks): any two documents of a group of crowded nodes share a block, unless they are connected already.
+
+    crowded holds doc_id, n_shingles and node; near the components found so far. Nodes are in one group if at
+    least half of the larger one's documents are in both. A group is cut into slices of bounded size, and a
+    block is two slices. Documents of its largest part only meet the others.
+    """
+    sizes = crowded.groupBy("node").count()
+    nodes = crowded.groupBy("doc_id").agg(F.array_sort(F.collect_set("node")).alias("nodes"))
+    both = nodes.select(F.explode(F.expr("transform(slice(nodes, 2, size(nodes) - 1), (b, i) -> struct(nodes[i] a, b))")).alias("next")).groupBy("next.a", "next.b").agg(F.count("*").alias("both"))
+    alike = both.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b").where("2 * both >= greatest(size_a, size_b)")
+    groups = components(alike.select("a", "b")).toDF("grouped", "found_group")
+    docs = crowded.join(groups, F.col("node") == F.col("grouped"), "left").select(
+        "doc_id", F.greatest("n_shingles", F.lit(LEAST)).alias("weight"), F.coalesce("found_group", "node").alias("group")).distinct()
+    docs = docs.join(near.toDF("near_id", "found_part"), F.col("doc_id") == F.col("near_id"), "left").select("doc_id", "weight", F.coalesce("found_part", "doc_id").alias("part"), "group").checkpoint()
+    parts = docs.groupBy("group", "part").agg(F.sum("weight").alias("weight"))
+    core = parts.groupBy(F.col("group").alias("of_group")).agg(F.max(F.struct("weight", "part")).alias("core"), F.sum("weight").alias("total")).where("total > core.weight")
+    core = core.selectExpr("of_group", "core.part core", f"ceil(core.weight / {SLICE}) inner", f"ceil((total - core.weight) / {SLICE}) outer")
+    own = F.expr("if(part = core, outer + pmod(xxhash64(doc_id), inner), pmod(xxhash64(doc_id), outer))")
+    sliced = docs.join(core, F.col("group") == F.col("of_group")).withColumn("own", own)
+    others = "filter(sequence(0, if(part = core, outer, outer + inner) - 1), i -> i <> own)"
+    return sliced.selectExpr("doc_id asked_id", "part", f"transform({others}, i -> xxhash64(group, least(i, own), greatest(i, own))) blocks")
+
+
+def links_between(docs: DataFrame, asked: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of similar documents in different parts, of all that share one of the blocks in asked (asked_id, part, blocks)."""
+
+    def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_runs(batches, "block"):
+            ids, parts = table.column("doc_id").to_numpy(), table.column("part").to_numpy()
+            for a, b in zip(*runs(table.column("block").to_numpy())):
+                sets = [shingles(text.as_py() or b"", width) for text in table.column("text").slice(a, b - a)]
+                links = np.array(joining_links(sets, parts[a:b], percent), np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[a:b][side]) for side in links.T], ["a", "b"])
 
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as binary) text")
-    asked = texts.join(parts, F.col("doc_id") == F.col("asked_id")).select("doc_id", "part", "text")
-    sets = asked.mapInArrow(expand, "doc_id long, part long, elements array<long>").checkpoint()
-    counted = sets.select(F.explode("elements").alias("element")).groupBy(F.col("element").bitwiseAND(COUNTERS - 1).alias("counter")).count().toArrow()
-    times = np.zeros(COUNTERS, np.uint32)
-    times[counted.column("counter").to_numpy()] = np.minimum(counted.column("count").to_numpy(), 2**32 - 1)
-
-    def first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, part, elements in zip(*batch.columns):
-                own = elements.values.to_numpy()
-                size = len(own)
-                chosen = np.lexsort((own, times[own & (COUNTERS - 1)]))[: size + 1 + -percent * size // 100]
-                columns = [own[chosen], *(np.full(len(chosen), v) for v in (part.as_py(), doc.as_py(), size)), np.arange(len(chosen))]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["element", "part", "doc_id", "size", "place"])
-
-    rows = sets.mapInArrow(first, "element long, part long, doc_id long, size long, place long")
-    mixed_up = rows.groupBy("element").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("element")
-    rows = rows.join(mixed_up, "element", "left_semi").checkpoint()
-    # the smaller set of a pair, and the other one
-    small = rows.where(F.expr(f"(100 + {percent}) * (size - place) >= 2 * {percent} * size")).toDF("element", "part_a", "a", "size_a", "place_a")
-    large = rows.toDF("element", "part_b", "b", "size_b", "place_b")
-    meetings = small.select("element", "part_a").distinct().join(large.select("element", "part_b").distinct(), "element").where("part_a <> part_b")
-    both = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))  # can't share more if this is the first they share
-    pairs = small.join(meetings, ["element", "part_a"]).join(large, ["element", "part_b"]).where(
-        (F.col("size_a") <= F.col("size_b")) & (100 * F.col("size_a") >= percent * F.col("size_b")) & ((100 + percent) * both >= percent * (F.col("size_a") + F.col("size_b"))))
-
-    def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = [similar(x.values.to_numpy(), y.values.to_numpy(), percent) for x, y in zip(batch.column(2), batch.column(3))]
-            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
-
-    full = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    for side in ("a", "b"):
-        full = full.join(sets.select(F.col("doc_id").alias(side), F.col("elements").alias(f"set_{side}")), side)
-    return full.select("a", "b", "set_a", "set_b").mapInArrow(confirm, "a long, b long")
+    rows = texts.join(asked, F.col("doc_id") == F.col("asked_id")).select(F.explode("blocks").alias("block"), "doc_id", "part", "text")
+    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(meet, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -290,9 +330,8 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     leaders = full.join(firsts.select("first_id"), F.col("doc_id") == F.col("first_id"), "left_semi")
     found = tree_groups(leaders).checkpoint()
     near = components(confirmed_links(docs, candidate_groups(found), width, percent))
-    crowded = found.where("crowded").select(F.col("doc_id").alias("asked_id")).distinct()
-    parts = crowded.join(near, F.col("asked_id") == F.col("doc_id"), "left").select("asked_id", F.coalesce("component_id", "asked_id").alias("part"))
-    links = near.toDF("a", "b").union(links_between(docs, parts, width, percent))
+    blocks = crowded_blocks(found.where("node is not null"), near)
+    links = near.toDF("a", "b").union(links_between(docs, blocks, width, percent))
     groups = components(links).withColumnRenamed("doc_id", "linked_id")
     classes = firsts.join(groups, F.col("first_id") == F.col("linked_id"), "left").select(*digest, F.coalesce("component_id", "first_id").alias("component_id"))
     members = signed.select("doc_id", *digest).join(classes, digest, "left")

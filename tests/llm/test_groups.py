@@ -3,6 +3,8 @@
 import re
 from itertools import combinations
 
+import numpy as np
+
 from shiftmetrics.llm import fingerprints, mixing, near_duplicates, repeats
 
 
@@ -63,6 +65,32 @@ def test_no_link_is_lost_in_a_crowded_node(spark):
     assert dropped == {(i + 1, i) for i in range(0, 3000, 2)}
 
 
+def test_crowded_texts_are_joined_by_no_more_links_than_needed():
+    draw = np.random.default_rng(1)
+    sets = [np.unique(np.append(draw.choice(60, 53, replace=False), 100 * i + np.arange(100, 100 + i % 9))).astype(np.uint64) for i in range(300)]
+    whole = [set(s.tolist()) for s in sets]
+    linked = {(a, b) for a, b in combinations(range(300), 2) if 100 * len(whole[a] & whole[b]) >= 80 * len(whole[a] | whole[b])}
+    links = near_duplicates.joining_links(sets, np.arange(300) % 290, 80)
+    assert len(linked) > 290 > len(links) and {tuple(sorted(link)) for link in links} <= linked
+
+    def groups(pairs):
+        group = list(range(300))
+        for a, b in [*pairs, *((i, i + 290) for i in range(10))]:
+            group = [group[a] if g == group[b] else g for g in group]
+        return {frozenset(i for i in range(300) if group[i] == g) for g in group}
+
+    assert groups(links) == groups(linked)
+
+
+def test_all_parts_of_a_crowded_group_meet_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SLICE", 40 * near_duplicates.LEAST)
+    crowded = spark.createDataFrame([(i, 9, i, node) for i in range(400) for node in (-1, -2)], "doc_id long, n_shingles long, label long, node long")
+    near = spark.createDataFrame([(i, 0) for i in range(300)], "doc_id long, component_id long")
+    blocks = {r.asked_id: set(r.blocks) for r in near_duplicates.crowded_blocks(crowded, near).collect()}
+    assert all(blocks[a] & blocks[b] for a, b in combinations(range(400), 2) if b >= 300)
+    assert {len(blocks[i]) for i in range(300)} == {3} and {len(blocks[i]) for i in range(300, 400)} == {10}
+
+
 def test_odd_rows_group(odd_docs):
     found = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(odd_docs).collect()}
     assert found == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3, 5: 5, 6: 6, 7: 7}
