@@ -400,7 +400,7 @@ def ingest_workbooks_incremental(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_load_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Expected incidents and load per worker per team, date and hour, next two weeks."""
     a = _analysis(spark, folder)
-    return forecast.hourly_load_forecast(a.slots, a.lookup, targets=a.options.targets)
+    return forecast.hourly_load_forecast(a.slots_by_team, a.lookup, targets=a.options.targets)
 
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -409,7 +409,7 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     Each team's mean absolute errors are written next to the stored result, as ``errors``.
     """
     root = f"{storage.state_folder(spark, 'forecast_backtest', folder)}/{uuid.uuid4().hex}"
-    forecast.forecast_backtest(_analysis(spark, folder).slots).write.parquet(f"{root}/hours")
+    forecast.forecast_backtest(_analysis(spark, folder).slots_by_team).write.parquet(f"{root}/hours")
     tested = spark.read.parquet(f"{root}/hours")
     forecast.forecast_errors(tested).write.parquet(f"{root}/errors")
     return tested

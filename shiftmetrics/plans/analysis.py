@@ -21,7 +21,7 @@ from shiftmetrics.operators import calendar, daily, hourly, observations, restat
 from shiftmetrics.operators.current_rows import current_rows, first_and_current_rows
 from shiftmetrics.operators.staffing import team_lookup
 from shiftmetrics.sources.tables import (HOURLY_KEY, HOURLY_VALUES, HOURLY_VERSION, Inputs,
-                                         with_date_columns)
+                                         dealt_by, with_date_columns)
 
 # Columns of the raw count rows that cleaning needs; free text is left out.
 CLEANING_COLUMNS = HOURLY_VALUES
@@ -68,6 +68,11 @@ class TeamAnalysis:
             raise ValueError("no valid count rows: every row has a bad hour or count")
         return slots
 
+    @cached_property
+    def slots_by_team(self) -> DataFrame:
+        """``slots`` dealt out by team, for steps that go through a team's history."""
+        return dealt_by(self.slots, ["team_id"], self.inputs.hourly_counts)
+
     @cached_property
     def measured(self) -> DataFrame:
         """Slots with workers, load per worker, band and targets (own dates)."""

@@ -7,6 +7,7 @@ checked up front so that a missing required column fails before any work.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatch
 
@@ -27,6 +28,8 @@ HOURLY_VERSION = ("loaded_at", "row_id")
 DATE_COLUMNS = {"date_text": "string", "date_serial": "double"}
 HOURLY_VALUES = ("date_text", "date_serial", "hour_text", "incidents_text")
 HOURLY_REQUIRED = HOURLY_KEY + HOURLY_VERSION + ("hour_text", "incidents_text")
+#: Rows that one task sums or sorts at a time; a few hundred MB in memory, however well they are compressed.
+ROWS_PER_PART = 500_000
 ROSTER_REQUIRED = ("roster_id", "team_id", "shift", "starts", "ends", "headcount")
 TEAM_REQUIRED = ("team_id",)
 
@@ -56,6 +59,17 @@ def stream_source(spark: SparkSession, folder: str, file_glob: str) -> tuple[str
     return folder, file_glob
 
 
+def dealt_by(rows: DataFrame, keys: Sequence[str], bound: DataFrame | None = None) -> DataFrame:
+    """``rows`` dealt out by ``keys`` into parts of about ``ROWS_PER_PART`` rows, for steps that group by them.
+
+    Spark sizes parts by compressed bytes, and sums per hour compress so well that a task would get
+    millions of them. ``bound`` is a table with at least as many rows that is cheaper to count.
+    """
+    count = (rows if bound is None else bound).count()
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-count // ROWS_PER_PART))
+    return rows.repartition(parts, *keys)
+
+
 def require_columns(df: DataFrame, columns, what: str) -> None:
     """Raise ``ValueError`` naming the first required column that is absent."""
     present = set(df.columns)

@@ -8,6 +8,7 @@ from collections import defaultdict
 from shiftmetrics.config import AnalysisOptions
 from shiftmetrics.operators import forecast
 from shiftmetrics.plans.analysis import TeamAnalysis
+from shiftmetrics.sources import tables
 
 from conftest import hourly_rows, inputs
 
@@ -78,3 +79,13 @@ def test_backtest_uses_only_what_was_known(spark):
         assert actual == counts[d, h] and changed[d, h] == (actual + 5, predicted, baseline)
         assert abs(predicted - sum(w * n for w, n, _ in known) / sum(w for w, _, _ in known)) < 1e-8
         assert abs(baseline - sum(recent) / len(recent)) < 1e-8
+
+
+def test_history_is_dealt_out_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_PART", 10)
+    rows = hourly_rows(spark, [dict(team_id=1 + i % 40, date_text="2025-01-01", hour_text=str(i % 24),
+                                    incidents_text="3") for i in range(240)])
+    a = TeamAnalysis(inputs(spark, rows))
+    tested = forecast.forecast_backtest(a.slots_by_team)
+    assert tested.rdd.getNumPartitions() == 24
+    assert sorted(a.slots_by_team.collect()) == sorted(a.slots.collect())
