@@ -24,7 +24,7 @@ from shiftmetrics.operators import daily, hourly, observations
 from shiftmetrics.operators.current_rows import current_hourly_rows, current_rows
 from shiftmetrics.operators.staffing import team_lookup
 from shiftmetrics.plans import storage
-from shiftmetrics.sources.tables import HOURLY_KEY, HOURLY_VERSION
+from shiftmetrics.sources.tables import HOURLY_KEY, HOURLY_VERSION, dealt_by
 
 # Counts up to 16 whole digits are summed exactly, leaving 10 digits for the number of rows.
 EXACT = "decimal(28,12)"
@@ -56,14 +56,18 @@ def version_changes(latest: DataFrame, earlier: DataFrame) -> DataFrame:
             .where("sign <> 0").drop("is_earlier"))
 
 
-def signed_sums(changes: DataFrame) -> DataFrame:
-    """Changes summed per team, own date and hour; rejected rows are only counted, per team."""
+def signed_sums(changes: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+    """Changes summed per team, own date and hour; rejected rows are only counted, per team.
+
+    ``bound`` is a table of about as many rows that is cheaper to count.
+    """
     whole = F.col("hour") == F.floor("hour")
     valid = F.col("reject_reason").isNull()
-    return (observations.parse_rows(changes)
+    slim = (observations.parse_rows(changes)
             .select("team_id", valid.alias("valid"), F.when(valid, F.col("own_date")).alias("own_date"),
                     F.when(valid, F.floor("hour").cast("int")).alias("slot_hour"), "sign",
-                    F.when(valid, F.col("incidents")).alias("incidents"), (valid & whole).alias("whole"))
+                    F.when(valid, F.col("incidents")).alias("incidents"), (valid & whole).alias("whole")))
+    return (dealt_by(slim, ["team_id", "own_date", "slot_hour"], bound)
             .groupBy("team_id", "own_date", F.col("slot_hour").alias("hour"), "valid")
             .agg(F.sum("sign").alias("rows"), *_exact_sum(F.col("incidents"), "incidents"),
                  F.sum(F.when(F.col("whole"), F.col("sign")).otherwise(0)).alias("whole_rows"),
@@ -107,7 +111,7 @@ class HourlyState:
         files = latest.groupBy(*FILE_KEY).agg(F.max("loaded_at").alias("loaded_at"))
         earlier = self._earlier_versions(files.select(*FILE_KEY), batch)
         changes = latest.withColumn("sign", F.lit(1)) if earlier is None else version_changes(latest, earlier)
-        storage.write_batch(signed_sums(changes), f"{self.root}/sums", batch)
+        storage.write_batch(signed_sums(changes, latest), f"{self.root}/sums", batch)
         sums = self.spark.read.parquet(f"{self.root}/sums").where(F.col("batch") <= batch)
         changed = sums.where(F.col("batch") == batch).select("team_id").distinct()
         storage.write_team_results(self._daily(sums.join(changed, "team_id", "left_semi")), changed,
@@ -115,7 +119,7 @@ class HourlyState:
         storage.write_batch(files, f"{self.root}/files", batch)
 
     def _measured(self, sums: DataFrame) -> DataFrame:
-        slots = (sums.where("valid").groupBy("team_id", "own_date", "hour")
+        slots = (dealt_by(sums.where("valid"), ["team_id"]).groupBy("team_id", "own_date", "hour")
                  .agg(_total("incidents"), F.sum("rows").alias("rows"), _total("whole_incidents"),
                       F.sum("whole_rows").alias("whole_rows"))
                  .where("rows > 0"))

@@ -14,7 +14,7 @@ from shiftmetrics.operators import observations
 from shiftmetrics.operators.current_rows import current_hourly_rows
 from shiftmetrics.plans import incremental, refresh, storage
 from shiftmetrics.plans.analysis import TeamAnalysis
-from shiftmetrics.sources import workbooks
+from shiftmetrics.sources import tables, workbooks
 from shiftmetrics.sources.tables import load_inputs, read_table
 from shiftmetrics.streaming import hourly_stream, workbook_stream
 from shiftmetrics.testing import normalized_rows
@@ -53,6 +53,14 @@ def assert_equals_full_run(state, inputs):
     assert same_rows(current_hourly_rows(inputs.hourly_counts), state.current())
 
 
+def test_sums_are_made_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_PART", 10)
+    rows = hourly_rows(spark, [("2025-01-01", str(i % 24), "3") for i in range(240)])
+    sums = incremental.signed_sums(rows.withColumn("sign", F.lit(1)))
+    assert sums.rdd.getNumPartitions() == 24
+    assert sorted((r.hour, r.rows, r.incidents) for r in sums.collect()) == [(h, 10, 30) for h in range(24)]
+
+
 def test_batches_equal_a_full_run_and_replays_change_nothing(spark, small):
     state = fresh_state(spark, small)
     parts = in_ranges(small.hourly_counts, 3)
