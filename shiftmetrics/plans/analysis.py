@@ -141,9 +141,10 @@ class TeamAnalysis:
         return calendar.calendar_status(self.daily, "first")
 
     def persist_shared(self) -> "TeamAnalysis":
-        """Keep the cleaned rows and their hourly slots for reuse by several writes."""
-        for df in (self.parsed, self.measured):
-            df.persist()
+        """Keep the cleaned rows and their hourly slots, dealt out by team, for reuse by several writes."""
+        self.parsed.persist()
+        self.slots = dealt_by(self.slots, ["team_id"], self.parsed)
+        self.measured.persist()
         return self
 
     def unpersist_shared(self) -> None:

@@ -61,6 +61,17 @@ def test_sums_are_made_in_parts_of_bounded_size(spark, monkeypatch):
     assert sorted((r.hour, r.rows, r.incidents) for r in sums.collect()) == [(h, 10, 30) for h in range(24)]
 
 
+def test_shared_slots_are_kept_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_PART", 10)
+    rows = hourly_rows(spark, [("2025-01-01", str(i % 24), "3") for i in range(240)])
+    analysis = TeamAnalysis(inputs(spark, rows)).persist_shared()
+    try:
+        assert analysis.measured.rdd.getNumPartitions() == 24
+        assert analysis.measured.agg(F.sum("rows")).first()[0] == 240
+    finally:
+        analysis.unpersist_shared()
+
+
 def test_batches_equal_a_full_run_and_replays_change_nothing(spark, small):
     state = fresh_state(spark, small)
     parts = in_ranges(small.hourly_counts, 3)
