@@ -114,7 +114,7 @@ class HourlyState:
         storage.write_batch(signed_sums(changes, latest), f"{self.root}/sums", batch)
         sums = self.spark.read.parquet(f"{self.root}/sums").where(F.col("batch") <= batch)
         changed = sums.where(F.col("batch") == batch).select("team_id").distinct()
-        storage.write_team_results(self._daily(sums.join(changed, "team_id", "left_semi")), changed,
+        storage.write_team_results(self._daily(sums.join(F.broadcast(changed), "team_id", "left_semi")), changed,
                                    f"{self.root}/daily", batch)
         storage.write_batch(files, f"{self.root}/files", batch)
 
