Stored count rows: pick versions only in re-uploaded workbooks (merge_hourly_uploads)

Symptom: merge_hourly_uploads shuffled every stored row again for each batch and once more for its result, though few workbooks are uploaded twice.
Evidence: Over 4.4 million count rows 760 MB were shuffled, 0.31 GB of disk used and 1,869 CPU seconds a GB spent (78 MB and about 1,680 over 450,000 rows). The final pick of versions alone moved all 4.3 million rows.
Fix: Each batch stores the list of its workbooks that earlier batches brought too. Versions are compared in these workbooks only; all other rows are taken as they are. State is kept under a new layout version.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2074 -> 1804 s, shuffle 9.14 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 6.70 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 372 -> 372 MB; at 6 GB of input CPU 9801 -> 7206 s, shuffle 57.01 -> 26.77 GB, spill 0.00 -> 0.00 GB, read 39.01 -> 45.89 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 706 -> 706 MB; with hot keys, at 1 GB of input CPU 2211 -> 1708 s, shuffle 9.06 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 5.64 -> 6.68 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 372 -> 372 MB.

@@ -44,6 +44,12 @@ def _total(name: str) -> Column:
             + F.coalesce(F.sum(f"{name}_beyond"), F.lit(0.0))).alias(name)
 
 
+def of_workbooks(rows: DataFrame, workbooks: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of the listed workbooks, or with ``left_anti`` of all others; missing names count as equal."""
+    same = [rows[c].eqNullSafe(workbooks[c]) for c in FILE_KEY]
+    return rows.join(workbooks, same, how)
+
+
 def version_changes(latest: DataFrame, earlier: DataFrame) -> DataFrame:
     """Current rows gained (``sign`` 1) and lost (-1) when ``latest`` joins the ``earlier`` versions."""
     newest_first = Window.partitionBy(*HOURLY_KEY).orderBy(*[F.col(c).desc() for c in HOURLY_VERSION])
@@ -94,23 +100,31 @@ class HourlyState:
     def _finished(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}").where(F.col("batch") <= self.progress()["batch"])
 
-    def _earlier_versions(self, files: DataFrame, batch: int) -> DataFrame | None:
-        """Rows stored by earlier batches for these workbooks; None if no batch came before."""
+    def _store_reuploads(self, files: DataFrame, batch: int) -> DataFrame:
+        """Workbooks of this batch that earlier batches brought as well, each with those batches."""
         stored = storage.read_stored(self.spark, f"{self.root}/files")
-        before = [] if stored is None else [r.batch for r in stored.where(F.col("batch") < batch)
-                                            .join(files, FILE_KEY, "left_semi").select("batch").distinct().collect()]
+        earlier = files.withColumn("batch", F.lit(batch)) if stored is None else stored
+        reuploads = (of_workbooks(earlier.where(F.col("batch") < batch), files)
+                     .select(*FILE_KEY, F.col("batch").alias("earlier_batch")))
+        storage.write_batch(reuploads, f"{self.root}/reuploads", batch)
+        return self.spark.read.parquet(f"{self.root}/reuploads/batch={batch}")
+
+    def _changes(self, latest: DataFrame, reuploads: DataFrame) -> DataFrame:
+        """Current rows gained and lost; only the rows of re-uploaded workbooks are compared with earlier ones."""
+        before = [r.earlier_batch for r in reuploads.select("earlier_batch").distinct().collect()]
         if not before:
-            return None
-        rows = self.spark.read.parquet(f"{self.root}/rows").where(F.col("batch").isin(before)).drop("batch")
-        return rows.where(F.col("source_row").isNotNull()).join(files, FILE_KEY, "left_semi")
+            return latest.withColumn("sign", F.lit(1))
+        stored = self.spark.read.parquet(f"{self.root}/rows").where(F.col("batch").isin(before)).drop("batch")
+        earlier = stored.where(F.col("source_row").isNotNull()).join(reuploads, FILE_KEY, "left_semi")
+        changed = version_changes(latest.join(reuploads, FILE_KEY, "left_semi"), earlier)
+        return latest.join(reuploads, FILE_KEY, "left_anti").withColumn("sign", F.lit(1)).unionByName(changed)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Take in one batch of count rows; the same batch may be applied again at any time before the next."""
         storage.write_batch(current_rows(rows), f"{self.root}/rows", batch)
         latest = self.spark.read.schema(rows.schema).parquet(f"{self.root}/rows/batch={batch}")
         files = latest.groupBy(*FILE_KEY).agg(F.max("loaded_at").alias("loaded_at"))
-        earlier = self._earlier_versions(files.select(*FILE_KEY), batch)
-        changes = latest.withColumn("sign", F.lit(1)) if earlier is None else version_changes(latest, earlier)
+        changes = self._changes(latest, self._store_reuploads(files, batch))
         storage.write_batch(signed_sums(changes, latest), f"{self.root}/sums", batch)
         sums = self.spark.read.parquet(f"{self.root}/sums").where(F.col("batch") <= batch)
         changed = sums.where(F.col("batch") == batch).select("team_id").distinct()
@@ -131,8 +145,14 @@ class HourlyState:
         return daily.daily_stats(daily.daily_full(daily.dated_partials(partials, self.options.default_date)))
 
     def current(self) -> DataFrame:
-        """The current version of every sheet row taken in so far."""
-        return current_hourly_rows(self._finished("rows"))
+        """The current version of every sheet row taken in so far.
+
+        A batch is stored with one version of each row, so versions are picked only in
+        workbooks that came in several batches.
+        """
+        rows, reuploads = self._finished("rows"), self._finished("reuploads")
+        picked = current_hourly_rows(of_workbooks(rows, reuploads))
+        return of_workbooks(rows, reuploads, "left_anti").select(*picked.columns).unionByName(picked)
 
     def daily(self) -> DataFrame:
         """The stored daily results, with the rosters and targets of each team's latest change."""

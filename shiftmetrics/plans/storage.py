@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 # Layout version of stored state; a change starts new state folders.
-STATE_FORMAT = "4"
+STATE_FORMAT = "5"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -180,6 +180,43 @@ def test_correction_moves_and_removes_dates(spark):
                      [(FIXED_DAY, 6.0)]]
 
 
+def uploads(spark, day, *files):
+    """Two count rows for each workbook name, loaded on a day of March."""
+    return hourly_rows(spark, [dict(row_id=day * 100 + i * 2 + n, source_file=file, source_row=2 + n, date_text="2025-02-01",
+                                    hour_text="8", incidents_text=str(day)) for i, file in enumerate(files) for n in (0, 1)],
+                       loaded_at=dt.datetime(2025, 3, day))
+
+
+def test_versions_are_picked_only_in_workbooks_of_several_batches(spark, small, monkeypatch):
+    state, compared = fresh_state(spark, small), []
+
+    def noted(name):
+        function = getattr(incremental, name)
+
+        def note(rows, *others):
+            compared.append((name, sorted(r.source_file for r in rows.select("source_file").distinct().collect())))
+            return function(rows, *others)
+
+        monkeypatch.setattr(incremental, name, note)
+
+    noted("version_changes")
+    noted("current_hourly_rows")
+    parts = uploads(spark, 1, "a", "b"), uploads(spark, 2, "b", "c"), uploads(spark, 3, "d")
+    for number, rows in enumerate(parts):
+        state.apply(rows, number)
+    assert same_rows(current_hourly_rows(parts[0].union(parts[1]).union(parts[2])), state.current())
+    assert compared == [("version_changes", ["b"]), ("current_hourly_rows", ["b"])]
+
+
+def test_rows_without_a_workbook_name_have_one_current_version(spark, small):
+    state = fresh_state(spark, small)
+    parts = uploads(spark, 1, None, "a"), uploads(spark, 2, None)
+    for number, rows in enumerate(parts):
+        state.apply(rows, number)
+    assert sorted((r.source_file or "", r.row_id) for r in state.current().collect()) == [
+        ("", 200), ("", 201), ("a", 102), ("a", 103)]
+
+
 def test_no_count_rows_give_empty_results(spark, small):
     empty = type(small)(small.hourly_counts.limit(0), small.shift_rosters, small.teams)
     state = incremental.run_in_batches(fresh_state(spark, small), empty.hourly_counts)
