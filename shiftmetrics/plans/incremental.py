@@ -133,15 +133,15 @@ class HourlyState:
         storage.write_batch(files, f"{self.root}/files", batch)
 
     def _measured(self, sums: DataFrame) -> DataFrame:
-        slots = (dealt_by(sums.where("valid"), ["team_id"]).groupBy("team_id", "own_date", "hour")
+        slots = (sums.groupBy("team_id", "own_date", "hour")
                  .agg(_total("incidents"), F.sum("rows").alias("rows"), _total("whole_incidents"),
-                      F.sum("whole_rows").alias("whole_rows"))
-                 .where("rows > 0"))
+                      F.sum("whole_rows").alias("whole_rows")))
         lookup = team_lookup(self.rosters, self.teams, self.options.targets)
         return observations.measure(slots, lookup, self.options.targets)
 
     def _daily(self, sums: DataFrame) -> DataFrame:
-        partials = daily.date_partials(self._measured(sums))
+        slots = self._measured(dealt_by(sums.where("valid"), ["team_id"])).where("rows > 0")
+        partials = daily.date_partials(slots)
         return daily.daily_stats(daily.daily_full(daily.dated_partials(partials, self.options.default_date)))
 
     def current(self) -> DataFrame:
@@ -159,8 +159,14 @@ class HourlyState:
         return storage.newest_team_results(self._finished("daily"))
 
     def hourly(self) -> DataFrame:
-        """The hourly profile of every team."""
-        return hourly.hourly_profile(hourly.hourly_aggregate(self._measured(self._finished("sums"))))
+        """The hourly profile of every team.
+
+        Exact sums are added up over all dates at once. Counts too large for them stay with their
+        date, so that a replaced one is taken off before other dates are added.
+        """
+        own_date = F.when(F.col("whole_incidents_beyond").isNotNull(), F.col("own_date"))
+        sums = self._finished("sums").where("valid").withColumn("own_date", own_date)
+        return hourly.hourly_profile(hourly.hourly_aggregate(self._measured(sums)))
 
     def validation(self) -> DataFrame:
         """Rows loaded, kept, rejected and kept without a date, per team."""

@@ -217,6 +217,30 @@ def test_rows_without_a_workbook_name_have_one_current_version(spark, small):
         ("", 200), ("", 201), ("a", 102), ("a", 103)]
 
 
+def test_hourly_profile_adds_up_dates_before_rows_are_moved(spark, small):
+    state = fresh_state(spark, small)
+    state.apply(hourly_rows(spark, [(f"2025-02-{d:02d}", "8", "5") for d in range(1, 21)]), 0)
+    plan = state.hourly()._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION" not in plan
+    assert [(r.hour, r.avg_incidents, r.days_count) for r in state.hourly().collect()] == [(8, 5.0, 20)]
+
+
+def test_hourly_profile_takes_off_replaced_counts_of_any_size(spark, small):
+    def counts(day, *texts):
+        return hourly_rows(spark, [dict(row_id=day * 10 + i, date_text=f"2025-02-0{i + 1}", hour_text="8", incidents_text=n)
+                                   for i, n in enumerate(texts)], loaded_at=dt.datetime(2025, 3, day))
+
+    state, large = fresh_state(spark, small), "4" + "0" * 17
+    # The counts are made up; the first is mistyped by far, then corrected, then rejected.
+    parts = counts(1, "9" * 40, large, "6"), counts(2, "5", large, "7"), counts(3, "x", large, "8")
+    means = []
+    for number, rows in enumerate(parts):
+        state.apply(rows, number)
+        means.append([(r.avg_incidents, r.days_count) for r in state.hourly().collect()])
+        assert means[-1] == [(r.avg_incidents, r.days_count) for r in TeamAnalysis(inputs(spark, rows)).hourly.collect()]
+    assert [days for (_, days), in means] == [3, 3, 2]
+
+
 def test_no_count_rows_give_empty_results(spark, small):
     empty = type(small)(small.hourly_counts.limit(0), small.shift_rosters, small.teams)
     state = incremental.run_in_batches(fresh_state(spark, small), empty.hourly_counts)
