@@ -141,12 +141,16 @@ class TeamAnalysis:
         return calendar.calendar_status(self.daily, "first")
 
     def persist_shared(self) -> "TeamAnalysis":
-        """Keep the cleaned rows and their hourly slots, dealt out by team, for reuse by several writes."""
+        """Keep the cleaned rows, their hourly slots dealt out by team, and the results that others are made from."""
         self.parsed.persist()
         self.slots = dealt_by(self.slots, ["team_id"], self.parsed)
-        self.measured.persist()
+        for df in self._shared_results():
+            df.persist()
         return self
 
     def unpersist_shared(self) -> None:
-        for df in (self.parsed, self.measured):
+        for df in (self.parsed, *self._shared_results()):
             df.unpersist()
+
+    def _shared_results(self) -> tuple[DataFrame, ...]:
+        return self.measured, self.hourly_sums, self.daily, self.scorecard

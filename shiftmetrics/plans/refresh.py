@@ -1,7 +1,7 @@
 """The whole analysis for every team in one job, stored as result tables.
 
-The cleaned rows and their hourly sums are persisted once and feed every table, so the raw
-rows are read and cleaned once per refresh. Each run writes folders of its own,
+The cleaned rows, their hourly sums and the results that others are made from are persisted
+once and feed every table, so each is computed once per refresh. Each run writes folders of its own,
 which take the place of the earlier results of the teams in the run and of no
 others; running the refresh again on the same input leaves every table unchanged.
 """
@@ -29,7 +29,7 @@ def refresh_team_results(analysis: TeamAnalysis, root: str) -> DataFrame:
     run = time.time_ns()
     analysis.persist_shared()
     try:
-        counts = observations.validation_counts(analysis.parsed)
+        counts = observations.validation_counts(analysis.parsed).checkpoint(eager=True)
         run_teams = counts.select("team_id")
         tables = {
             "observations": analysis.observations,

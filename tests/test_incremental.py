@@ -283,6 +283,24 @@ def test_refresh_replaces_only_teams_in_the_run(spark, small):
     assert same_rows(everyone.scorecard, refresh.stored_results(spark, root, "scorecard"))
 
 
+def test_refresh_computes_shared_results_once(spark, monkeypatch):
+    plans, write = [], storage.write_team_results
+
+    def noted(results, teams, path, batch):
+        plans.append(teams._jdf.queryExecution().optimizedPlan().toString())
+        write(results, teams, path, batch)
+
+    monkeypatch.setattr(storage, "write_team_results", noted)
+    analysis = TeamAnalysis(inputs(spark, hourly_rows(spark, [("2025-02-01", "8", "5"), ("2025-02-01", "9", "x")])))
+    kept, unpersist = [], analysis.unpersist_shared
+    monkeypatch.setattr(analysis, "unpersist_shared", lambda: (
+        kept.extend(df.is_cached for df in (analysis.hourly_sums, analysis.daily, analysis.scorecard)), unpersist()))
+    summary = refresh.refresh_team_results(analysis, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert [(r.loaded_rows, r.valid_rows, r.total_days) for r in summary.collect()] == [(2, 1, 1)]
+    assert len(plans) == len(refresh.RESULT_TABLES) and not any("Aggregate" in plan for plan in plans)
+    assert kept == [True] * 3 and not analysis.daily.is_cached
+
+
 def test_workbook_stream_ingests_each_file_once(spark, data_dir):
     listing = read_table(spark, f"{data_dir}/sf0.001", "workbook_files")
     landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
